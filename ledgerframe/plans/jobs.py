@@ -11,9 +11,13 @@ stablecoin, one of its pools and one of its wallets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerframe.operators import dex
-from ledgerframe.session import use_utc
+from ledgerframe.operators import activity, audit, dex, pools, prices, tokens, wallets, yields
+from ledgerframe.plans import ingest, upsert
+from ledgerframe.session import new_work_dir, use_utc
+from ledgerframe.sources import csv_sink, decoders, payloads as plog
+from ledgerframe.sources.tables import chain_table_scan as _scan
 from ledgerframe.sources.tables import read_table
 
 # Default parameters of the packaged jobs.
@@ -26,6 +30,9 @@ TOKENS = (
 )
 POOL = "0x257e7c7137d3bec35843c02348e240781275cdac"
 WALLET = "0x0bfd4ffac938af1bdf85f6ca13de37be21b2d358"
+SYMBOLS = ("USDC", "WETH", "DAI")
+YIELD_POOL = "0d3fa3fd-e446-be3e-7345-fb7b60e7c8c3"
+SAVED_QUERY = "3000001"
 START = "2024-01-01 00:00:00"
 AS_OF = "2024-04-01 00:00:00"
 FREQ = "d"
@@ -54,3 +61,343 @@ def token_dex_usd_volume(spark: SparkSession, tables_dir: str, *, network=NETWOR
     """Daily USD buy and sell volume per token at hourly prices."""
     swaps, prices = _tables(spark, tables_dir, "dex_swaps", "prices_hourly")
     return dex.token_dex_usd_volume(swaps, prices, network)
+
+
+def active_addresses(spark, tables_dir, *, network=NETWORK, token=TOKEN, start=START,
+                     as_of=AS_OF, freq=FREQ) -> DataFrame:
+    """Daily distinct origin addresses touching one token, zero-filled."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return activity.active_addresses(t, token, start, as_of, freq, network=network)
+
+
+def active_addresses_all_tokens(spark, tables_dir, *, network=NETWORK, start=START,
+                                as_of=AS_OF, freq=FREQ) -> DataFrame:
+    """Daily distinct origin addresses of every token on a network, zero-filled."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return activity.active_addresses_all_tokens(t, network, start, as_of, freq)
+
+
+def active_addresses_approx(spark, tables_dir, *, network=NETWORK, start=START,
+                            as_of=AS_OF, freq=FREQ) -> DataFrame:
+    """Approximate daily distinct origin addresses of every token on a network."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return activity.active_addresses_all_tokens(t, network, start, as_of, freq, approximate=True)
+
+
+def transactions_overtime(spark, tables_dir, *, network=NETWORK, token=TOKEN, start=START,
+                          as_of=AS_OF, freq=FREQ) -> DataFrame:
+    """Per day, whether a token's sender and receiver counts agree (0, 1 or 2)."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return activity.transactions_overtime(t, token, start, as_of, freq, network=network)
+
+
+def transactions_per_period(spark, tables_dir, *, network=NETWORK, token=TOKEN, start=START,
+                            as_of=AS_OF, freq=FREQ) -> DataFrame:
+    """Daily distinct transactions moving one token, zero-filled."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return activity.transactions_per_period(t, token, start, as_of, freq, network=network)
+
+
+def network_daily_activity(spark, tables_dir) -> DataFrame:
+    """Daily transfers, senders and USD volume per network and token."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return activity.network_daily_activity(t)
+
+
+def exclude_swaps(spark, tables_dir, *, network=NETWORK) -> DataFrame:
+    """The network's transfers that are not part of any swap transaction."""
+    t, s = _tables(spark, tables_dir, "token_transfers", "dex_swaps")
+    return wallets.exclude_swaps(t, s, network)
+
+
+def chain_table_scan(spark, tables_dir, *, table="dex_swaps", network=NETWORK) -> DataFrame:
+    """One chain table's rows on one network, with its declared schema."""
+    use_utc(spark)
+    return _scan(spark, tables_dir, table, network)
+
+
+def distinct_keys(spark, tables_dir) -> DataFrame:
+    """Distinct (network, token, symbol) triples of transfers and prices."""
+    t, p = _tables(spark, tables_dir, "token_transfers", "prices_hourly")
+    return audit.distinct_keys(t, p)
+
+
+def symbol_price_grid(spark, tables_dir, *, network=NETWORK, symbols=SYMBOLS,
+                      start="2024-03-01 00:00:00", end="2024-03-31 23:00:00") -> DataFrame:
+    """Hour by symbol price grid of March 2024, to find price gaps."""
+    (p,) = _tables(spark, tables_dir, "prices_hourly")
+    return prices.symbol_price_grid(p, network, symbols, start, end)
+
+
+def bucket_balance(spark, tables_dir, *, network=NETWORK, freq=FREQ) -> DataFrame:
+    """Daily mean balance and decimals per holder and symbol."""
+    (b,) = _tables(spark, tables_dir, "balance_deltas")
+    return pools.bucket_balance(b, network, freq)
+
+
+def _payloads(spark, tables_dir):
+    (p,) = _tables(spark, tables_dir, "payloads")
+    return p
+
+
+def filter_pools(spark, tables_dir, *, pool=YIELD_POOL) -> DataFrame:
+    """One pool's APY series from the stored yield histories."""
+    return yields.filter_pools(_payloads(spark, tables_dir), pool)
+
+
+def query_result_rows(spark, tables_dir) -> DataFrame:
+    """Rows of every stored warehouse query run."""
+    return decoders.query_result_rows(_payloads(spark, tables_dir))
+
+
+def pool_snapshot(spark, tables_dir) -> DataFrame:
+    """Typed pools of every stored pool snapshot."""
+    return decoders.pool_snapshot(_payloads(spark, tables_dir))
+
+
+def pool_yield_history(spark, tables_dir) -> DataFrame:
+    """Stacked yield histories of every stored pool request."""
+    return decoders.pool_yield_history(_payloads(spark, tables_dir))
+
+
+def token_spot_price(spark, tables_dir) -> DataFrame:
+    """Spot price per stored lookup and quote currency."""
+    return decoders.token_spot_price(_payloads(spark, tables_dir))
+
+
+def coin_price_history(spark, tables_dir) -> DataFrame:
+    """Timestamped prices of every stored price-range response."""
+    return decoders.coin_price_history(_payloads(spark, tables_dir))
+
+
+def coin_price_daily_close(spark, tables_dir) -> DataFrame:
+    """Daily closing price per coin across overlapping stored histories."""
+    return decoders.coin_price_daily_close(_payloads(spark, tables_dir))
+
+
+def coin_markets(spark, tables_dir) -> DataFrame:
+    """Market rows of every stored market listing."""
+    return decoders.coin_markets(_payloads(spark, tables_dir))
+
+
+def coin_list(spark, tables_dir) -> DataFrame:
+    """The stored coin directory."""
+    return decoders.coin_list(_payloads(spark, tables_dir))
+
+
+def asset_platforms(spark, tables_dir) -> DataFrame:
+    """The stored directory of chains."""
+    return decoders.asset_platforms(_payloads(spark, tables_dir))
+
+
+def saved_query_latest(spark, tables_dir) -> DataFrame:
+    """Rows of each saved query's latest stored execution."""
+    return decoders.saved_query_latest(_payloads(spark, tables_dir))
+
+
+def vault_apy_history(spark, tables_dir) -> DataFrame:
+    """Vault APY histories, following page links."""
+    return decoders.vault_apy_history(_payloads(spark, tables_dir))
+
+
+def macro_observations(spark, tables_dir) -> DataFrame:
+    """Raw macro observations, range-limited when both bounds were requested."""
+    return decoders.macro_observations(_payloads(spark, tables_dir))
+
+
+def macro_series(spark, tables_dir) -> DataFrame:
+    """Typed macro series."""
+    return decoders.macro_series(_payloads(spark, tables_dir))
+
+
+def payload_rejects(spark, tables_dir) -> DataFrame:
+    """Stored responses that yield no data, with the reason."""
+    return plog.rejects(_payloads(spark, tables_dir))
+
+
+def payload_latest_attempts(spark, tables_dir) -> DataFrame:
+    """The latest successful attempt of each stored page."""
+    return plog.latest_attempts(_payloads(spark, tables_dir))
+
+
+def concat_pages(spark, tables_dir) -> DataFrame:
+    """Which pages form each paged request's result."""
+    return plog.concat_pages(_payloads(spark, tables_dir))
+
+
+def pool_screen(spark, tables_dir, *, threshold=yields.VOLUME_THRESHOLD, k=yields.TOP_K) -> DataFrame:
+    """Top stablecoin pools of every stored snapshot."""
+    return yields.pool_screen(_payloads(spark, tables_dir), threshold, k)
+
+
+def yield_research(spark, tables_dir, *, threshold=yields.VOLUME_THRESHOLD, k=yields.TOP_K) -> DataFrame:
+    """Yield histories of the pools the latest snapshot's screen picks."""
+    return yields.yield_research(_payloads(spark, tables_dir), threshold, k)
+
+
+def token_contracts(spark, tables_dir) -> DataFrame:
+    """Each coin's contract address per mapped network."""
+    p, cm = _tables(spark, tables_dir, "payloads", "chain_map")
+    return tokens.token_contracts(p, cm)
+
+
+def token_decimals(spark, tables_dir) -> DataFrame:
+    """Each coin's token decimals per mapped network."""
+    p, cm = _tables(spark, tables_dir, "payloads", "chain_map")
+    return tokens.token_decimals(p, cm)
+
+
+def token_usd_price(spark, tables_dir) -> DataFrame:
+    """Each coin's current USD price."""
+    return tokens.token_usd_price(_payloads(spark, tables_dir))
+
+
+def coin_list_contracts(spark, tables_dir) -> DataFrame:
+    """Contract addresses per mapped network from the coin directory."""
+    p, cm = _tables(spark, tables_dir, "payloads", "chain_map")
+    return tokens.coin_list_contracts(p, cm)
+
+
+def token_prices(spark, tables_dir, *, network=NETWORK, token_list=TOKENS, start=START, freq=FREQ) -> DataFrame:
+    """Daily mean price per symbol of the listed tokens."""
+    (p,) = _tables(spark, tables_dir, "prices_hourly")
+    return prices.token_prices(p, token_list, start, freq, network)
+
+
+def token_median_prices(spark, tables_dir, *, network=NETWORK, token_list=TOKENS, start=START,
+                        freq=FREQ) -> DataFrame:
+    """Daily median price per symbol of the listed tokens."""
+    (p,) = _tables(spark, tables_dir, "prices_hourly")
+    return prices.token_prices(p, token_list, start, freq, network, stat="median")
+
+
+def token_price_quantiles_approx(spark, tables_dir, *, network=NETWORK) -> DataFrame:
+    """Approximate daily price quartiles of every token on a network."""
+    (p,) = _tables(spark, tables_dir, "prices_hourly")
+    return prices.token_price_quantiles_approx(p, network)
+
+
+def _pool_inputs(spark, tables_dir):
+    return _tables(spark, tables_dir, "current_balances", "balance_deltas", "prices_hourly")
+
+
+def pool_tvl(spark, tables_dir, *, network=NETWORK, pool=POOL, start=START, as_of=AS_OF,
+             freq=FREQ) -> DataFrame:
+    """Daily value locked of one pool's two largest holdings."""
+    cb, bd, px = _pool_inputs(spark, tables_dir)
+    return pools.pool_tvl(cb, bd, px, network, pool, start, as_of, freq)
+
+
+def pool_tvl_seeded(spark, tables_dir, *, network=NETWORK, pool=POOL, start="2024-02-01 00:00:00",
+                    as_of=AS_OF, freq=FREQ) -> DataFrame:
+    """Pool value locked with balances held before the start carried in."""
+    cb, bd, px = _pool_inputs(spark, tables_dir)
+    return pools.pool_tvl(cb, bd, px, network, pool, start, as_of, freq, seed=True)
+
+
+def pool_tvl_by_contract(spark, tables_dir, *, network=NETWORK, pool=POOL, start=START,
+                         as_of=AS_OF, freq=FREQ) -> DataFrame:
+    """Pool value locked keyed by token contract."""
+    cb, bd, px = _pool_inputs(spark, tables_dir)
+    return pools.pool_tvl(cb, bd, px, network, pool, start, as_of, freq, key="contract")
+
+
+def pool_tvl_all_pools(spark, tables_dir, *, network=NETWORK, start=START, as_of=AS_OF,
+                       freq=FREQ) -> DataFrame:
+    """Daily value locked of every holder on a network."""
+    cb, bd, px = _pool_inputs(spark, tables_dir)
+    return pools.pool_tvl(cb, bd, px, network, None, start, as_of, freq)
+
+
+def top_holdings(spark, tables_dir, *, network=NETWORK, k=2) -> DataFrame:
+    """Each holder's largest holdings by USD value."""
+    (cb,) = _tables(spark, tables_dir, "current_balances")
+    return pools.top_holdings(cb, network, k)
+
+
+def balance_forward_fill(spark, tables_dir, *, network=NETWORK, start=START, as_of=AS_OF,
+                         freq=FREQ) -> DataFrame:
+    """Daily carried-forward balance of every holder and token."""
+    (bd,) = _tables(spark, tables_dir, "balance_deltas")
+    return pools.balance_forward_fill(bd, network, start, as_of, freq)
+
+
+def wallet_flows(spark, tables_dir, *, network=NETWORK, wallet=WALLET, token_list=TOKENS,
+                 freq=FREQ) -> DataFrame:
+    """Non-swap USD inflows and outflows of one wallet."""
+    t, s = _tables(spark, tables_dir, "token_transfers", "dex_swaps")
+    return wallets.wallet_flows(t, s, wallet, token_list, freq, network)
+
+
+def wallet_flows_all_wallets(spark, tables_dir, *, network=NETWORK, token_list=TOKENS,
+                             freq=FREQ) -> DataFrame:
+    """Non-swap USD inflows and outflows of every wallet."""
+    t, s = _tables(spark, tables_dir, "token_transfers", "dex_swaps")
+    return wallets.wallet_flows_all_wallets(t, s, token_list, freq, network)
+
+
+def wallet_flows_without_null_guard(spark, tables_dir, *, network=NETWORK, wallet=WALLET,
+                                    token_list=TOKENS, freq=FREQ) -> DataFrame:
+    """Wallet flows where NULL hashes never drop or empty anything."""
+    t, s = _tables(spark, tables_dir, "token_transfers", "dex_swaps")
+    return wallets.wallet_flows(t, s, wallet, token_list, freq, network, null_aware=False)
+
+
+def wallet_daily_net_flows(spark, tables_dir, *, network=NETWORK) -> DataFrame:
+    """Daily net non-swap USD flow per wallet and token."""
+    t, s = _tables(spark, tables_dir, "token_transfers", "dex_swaps")
+    return wallets.wallet_daily_net_flows(t, s, network)
+
+
+def address_case_audit(spark, tables_dir) -> DataFrame:
+    """Stored addresses that are not lower case."""
+    t, s = _tables(spark, tables_dir, "token_transfers", "dex_swaps")
+    return audit.address_case_audit(t, s)
+
+
+def _ingest(spark, tables_dir, table):
+    (raw,) = _tables(spark, tables_dir, table)
+    root = new_work_dir(spark, f"{table}_ingest")
+    return ingest.ingest(spark, raw, table, f"{root}/clean", f"{root}/quarantine")
+
+
+def transfers_ingest(spark, tables_dir) -> DataFrame:
+    """Clean, deduplicated token transfers, partitioned by network and day."""
+    return _ingest(spark, tables_dir, "token_transfers")
+
+
+def swaps_ingest(spark, tables_dir) -> DataFrame:
+    """Clean, deduplicated swaps, partitioned by network and day."""
+    return _ingest(spark, tables_dir, "dex_swaps")
+
+
+def prices_ingest(spark, tables_dir) -> DataFrame:
+    """Clean hourly prices, one per token and hour, partitioned by network."""
+    return _ingest(spark, tables_dir, "prices_hourly")
+
+
+def balance_deltas_ingest(spark, tables_dir) -> DataFrame:
+    """Clean balance changes without repeats, partitioned by network and day."""
+    return _ingest(spark, tables_dir, "balance_deltas")
+
+
+def current_balances_upsert(spark, tables_dir) -> DataFrame:
+    """The balance snapshot with the balance changes merged in."""
+    cb, bd = _tables(spark, tables_dir, "current_balances", "balance_deltas")
+    root = new_work_dir(spark, "current_balances")
+    return upsert.upsert_current_balances(spark, root, bd, initial=cb)
+
+
+def pool_yield_upsert(spark, tables_dir) -> DataFrame:
+    """A pool yield table kept current from the stored responses."""
+    p = _payloads(spark, tables_dir)
+    root = new_work_dir(spark, "pool_yields")
+    return upsert.upsert_pool_yields(spark, root, p)
+
+
+def csv_export(spark, tables_dir, *, query_num=SAVED_QUERY) -> DataFrame:
+    """Write a saved query's latest rows as CSV and return the rows written."""
+    rows = decoders.saved_query_latest(_payloads(spark, tables_dir)).where(F.col("query_num") == F.lit(query_num))
+    folder = new_work_dir(spark, "csv_export")
+    csv_sink.export_csv(rows, folder)
+    return csv_sink.read_csv(spark, folder, rows.schema)
