@@ -130,3 +130,65 @@ def network_daily_activity(transfers: DataFrame) -> DataFrame:
         F.count_distinct("origin_from_address").alias("senders"),
         F.sum("amount_usd").alias("usd_volume"),
     )
+
+
+# DuckDB statements of the activity series, for testing the operators.
+ACTIVE_ADDRESSES_SQL = """
+WITH t AS (
+  SELECT *, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt FROM token_transfers
+  WHERE network = '$network' AND contract_address = lower('$token')
+), addrs AS (
+  SELECT dt, origin_from_address AS a FROM t UNION ALL SELECT dt, origin_to_address FROM t
+), agg AS (SELECT dt, count(DISTINCT a) AS n FROM addrs GROUP BY dt),
+spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+)
+SELECT s.dt, coalesce(n, 0)::BIGINT AS active_addresses FROM spine s LEFT JOIN agg USING (dt) ORDER BY s.dt
+"""
+
+ACTIVE_ADDRESSES_ALL_TOKENS_SQL = """
+WITH net AS (SELECT * FROM token_transfers WHERE network = '$network'),
+tokens AS (SELECT DISTINCT contract_address AS address FROM net),
+t AS (SELECT *, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt FROM net),
+addrs AS (
+  SELECT contract_address AS address, dt, origin_from_address AS a FROM t
+  UNION ALL SELECT contract_address, dt, origin_to_address FROM t
+), agg AS (SELECT address, dt, count(DISTINCT a) AS n FROM addrs GROUP BY address, dt),
+spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+)
+SELECT k.address, s.dt, coalesce(n, 0)::BIGINT AS active_addresses
+FROM tokens k CROSS JOIN spine s LEFT JOIN agg g ON g.address = k.address AND g.dt = s.dt
+"""
+
+TRANSACTIONS_OVERTIME_SQL = """
+WITH t AS (
+  SELECT *, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt FROM token_transfers
+  WHERE network = '$network' AND contract_address = lower('$token')
+), agg AS (
+  SELECT dt, CASE WHEN count(DISTINCT origin_from_address) = count(DISTINCT origin_to_address) THEN 1 ELSE 2 END AS n
+  FROM t GROUP BY dt
+), spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+)
+SELECT s.dt, coalesce(n, 0)::BIGINT AS active_addresses FROM spine s LEFT JOIN agg USING (dt) ORDER BY s.dt
+"""
+
+TRANSACTIONS_PER_PERIOD_SQL = """
+WITH t AS (
+  SELECT *, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt FROM token_transfers
+  WHERE network = '$network' AND contract_address = lower('$token')
+), agg AS (SELECT dt, count(DISTINCT tx_hash) AS n FROM t GROUP BY dt),
+spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+)
+SELECT s.dt, coalesce(n, 0)::BIGINT AS transactions FROM spine s LEFT JOIN agg USING (dt) ORDER BY s.dt
+"""
+
+NETWORK_DAILY_ACTIVITY_SQL = """
+WITH u AS (SELECT DISTINCT ON (tx_hash, event_index) * FROM token_transfers)
+SELECT network, contract_address, date_trunc('day', block_timestamp AT TIME ZONE 'UTC') AS day,
+       count(*)::BIGINT AS transfers, count(DISTINCT origin_from_address)::BIGINT AS senders,
+       sum(amount_usd) AS usd_volume
+FROM u GROUP BY 1, 2, 3
+"""

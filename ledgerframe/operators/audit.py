@@ -60,3 +60,28 @@ def distinct_keys(transfers: DataFrame, prices: DataFrame) -> DataFrame:
     return t.unionByName(p).groupBy("network", "address", "symbol").agg(
         F.max("in_transfers").alias("in_transfers"), F.max("in_prices").alias("in_prices")
     )
+
+
+# DuckDB statements of the audits, for testing them.
+ADDRESS_CASE_AUDIT_SQL = """
+WITH cells AS (
+  SELECT 'token_transfers' AS table_name, 'contract_address' AS column_name, contract_address AS value FROM token_transfers
+  UNION ALL SELECT 'token_transfers', 'from_address', from_address FROM token_transfers
+  UNION ALL SELECT 'token_transfers', 'to_address', to_address FROM token_transfers
+  UNION ALL SELECT 'token_transfers', 'origin_from_address', origin_from_address FROM token_transfers
+  UNION ALL SELECT 'token_transfers', 'origin_to_address', origin_to_address FROM token_transfers
+  UNION ALL SELECT 'dex_swaps', 'token_in', token_in FROM dex_swaps
+  UNION ALL SELECT 'dex_swaps', 'token_out', token_out FROM dex_swaps
+)
+SELECT table_name, column_name, value, lower(value) AS lower_value, count(*)::BIGINT AS rows
+FROM cells WHERE value IS NOT NULL AND value <> lower(value) GROUP BY 1, 2, 3
+"""
+
+DISTINCT_KEYS_SQL = """
+WITH k AS (
+  SELECT network, contract_address AS address, symbol, TRUE AS t, FALSE AS p FROM token_transfers
+  UNION ALL
+  SELECT network, token_address, symbol, FALSE, TRUE FROM prices_hourly
+)
+SELECT network, address, symbol, bool_or(t) AS in_transfers, bool_or(p) AS in_prices FROM k GROUP BY 1, 2, 3
+"""

@@ -156,3 +156,87 @@ def token_dex_usd_volume(swaps: DataFrame, prices: DataFrame, network: str) -> D
             F.sum(F.col("legs") - priced_legs).cast("bigint").alias("unpriced_legs"),
         )
     )
+
+
+# DuckDB statement of the single-token series, for testing the operator.
+TOKEN_DEX_STATS_SQL = """
+WITH swaps AS (
+  SELECT *, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt
+  FROM dex_swaps WHERE network = '$network'
+), legs AS (
+  SELECT dt, TRUE AS is_buy, amount_out AS amount FROM swaps WHERE token_out = lower('$token')
+  UNION ALL
+  SELECT dt, FALSE AS is_buy, amount_in AS amount FROM swaps WHERE token_in = lower('$token')
+), agg AS (
+  SELECT dt,
+         sum(amount) FILTER (WHERE is_buy) AS buying_volume,
+         sum(amount) FILTER (WHERE NOT is_buy) AS selling_volume,
+         count(*) FILTER (WHERE is_buy) AS buy_orders,
+         count(*) FILTER (WHERE NOT is_buy) AS sell_orders,
+         avg(amount) FILTER (WHERE is_buy) AS average_buy,
+         avg(amount) FILTER (WHERE NOT is_buy) AS average_sold
+  FROM legs GROUP BY dt
+), spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+)
+SELECT s.dt,
+       coalesce(buying_volume, 0.0) AS buying_volume, coalesce(selling_volume, 0.0) AS selling_volume,
+       coalesce(buy_orders, 0)::BIGINT AS buy_orders, coalesce(sell_orders, 0)::BIGINT AS sell_orders,
+       coalesce(average_buy, 0.0) AS average_buy, coalesce(average_sold, 0.0) AS average_sold
+FROM spine s LEFT JOIN agg a ON a.dt = s.dt
+ORDER BY s.dt DESC
+"""
+
+# DuckDB statement of the all-tokens series.
+TOKEN_DEX_STATS_ALL_TOKENS_SQL = """
+WITH swaps AS (
+  SELECT *, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt
+  FROM dex_swaps WHERE network = '$network'
+), tokens AS (
+  SELECT token_in AS address FROM swaps UNION SELECT token_out FROM swaps
+), legs AS (
+  SELECT token_out AS address, dt, TRUE AS is_buy, amount_out AS amount FROM swaps
+  UNION ALL
+  SELECT token_in, dt, FALSE, amount_in FROM swaps
+), agg AS (
+  SELECT address, dt,
+         sum(amount) FILTER (WHERE is_buy) AS buying_volume,
+         sum(amount) FILTER (WHERE NOT is_buy) AS selling_volume,
+         count(*) FILTER (WHERE is_buy) AS buy_orders,
+         count(*) FILTER (WHERE NOT is_buy) AS sell_orders,
+         avg(amount) FILTER (WHERE is_buy) AS average_buy,
+         avg(amount) FILTER (WHERE NOT is_buy) AS average_sold
+  FROM legs GROUP BY address, dt
+), spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+)
+SELECT t.address, s.dt,
+       coalesce(buying_volume, 0.0) AS buying_volume, coalesce(selling_volume, 0.0) AS selling_volume,
+       coalesce(buy_orders, 0)::BIGINT AS buy_orders, coalesce(sell_orders, 0)::BIGINT AS sell_orders,
+       coalesce(average_buy, 0.0) AS average_buy, coalesce(average_sold, 0.0) AS average_sold
+FROM tokens t CROSS JOIN spine s LEFT JOIN agg a ON a.address = t.address AND a.dt = s.dt
+WHERE t.address IS NOT NULL
+"""
+
+# DuckDB statement of daily USD volume, valuing each leg on its own.
+TOKEN_DEX_USD_VOLUME_SQL = """
+WITH swaps AS (
+  SELECT DISTINCT ON (ez_dex_swaps_id) * FROM dex_swaps WHERE network = '$network'
+), legs AS (
+  SELECT token_out AS token, block_timestamp AT TIME ZONE 'UTC' AS ts, TRUE AS is_buy, amount_out AS amount FROM swaps
+  UNION ALL
+  SELECT token_in, block_timestamp AT TIME ZONE 'UTC', FALSE, amount_in FROM swaps
+), px AS (
+  SELECT token_address, hour AT TIME ZONE 'UTC' AS hour, avg(price) AS price
+  FROM prices_hourly WHERE network = '$network' GROUP BY 1, 2
+), valued AS (
+  SELECT l.token, date_trunc('day', l.ts) AS day, l.is_buy, l.amount * p.price AS usd
+  FROM legs l LEFT JOIN px p ON p.token_address = l.token AND p.hour = date_trunc('hour', l.ts)
+)
+SELECT token, day,
+       coalesce(sum(usd) FILTER (WHERE is_buy), 0.0) AS buy_usd,
+       coalesce(sum(usd) FILTER (WHERE NOT is_buy), 0.0) AS sell_usd,
+       count(usd)::BIGINT AS priced_legs,
+       (count(*) - count(usd))::BIGINT AS unpriced_legs
+FROM valued GROUP BY token, day
+"""

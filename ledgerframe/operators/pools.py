@@ -188,3 +188,147 @@ def _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, a
     priced = filled.join(px, ["dt", kc], "inner").withColumn("tvl", F.col("current_bal") * F.col("price"))
     total = F.sum("tvl").over(Window.partitionBy("address", "dt"))
     return priced.select("address", "dt", kc, "current_bal", "tvl", total.alias("total_tvl"))
+
+
+# DuckDB statements of the holdings and balance operators, for testing them.
+TOP_HOLDINGS_SQL = """
+SELECT user_address, rank::INTEGER AS rank, contract_address, symbol, current_bal, usd_value_now FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_address ORDER BY usd_value_now DESC, contract_address) AS rank
+  FROM current_balances WHERE network = '$network' AND usd_value_now IS NOT NULL
+) WHERE rank <= $k
+"""
+
+BUCKET_BALANCE_SQL = """
+SELECT user_address, symbol, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt,
+       avg(current_bal) AS current_bal, max(decimals) AS decimals
+FROM balance_deltas WHERE network = '$network' GROUP BY 1, 2, 3
+"""
+
+BALANCE_FORWARD_FILL_SQL = """
+WITH spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+), means AS (
+  SELECT user_address, contract_address, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt,
+         avg(current_bal) AS b
+  FROM balance_deltas WHERE network = '$network' AND current_bal IS NOT NULL GROUP BY 1, 2, 3
+), m AS (SELECT * FROM means WHERE dt IN (SELECT dt FROM spine)),
+firsts AS (SELECT user_address, contract_address, min(dt) AS first_dt FROM m GROUP BY 1, 2),
+grid AS (SELECT f.user_address, f.contract_address, s.dt FROM firsts f JOIN spine s ON s.dt >= f.first_dt)
+SELECT g.user_address, g.contract_address, g.dt,
+       last_value(m.b IGNORE NULLS) OVER (
+         PARTITION BY g.user_address, g.contract_address ORDER BY g.dt
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current_bal
+FROM grid g LEFT JOIN m ON m.user_address = g.user_address AND m.contract_address = g.contract_address AND m.dt = g.dt
+"""
+
+POOL_TVL_SQL = """
+WITH hold AS (
+  SELECT contract_address, symbol FROM current_balances
+  WHERE network = '$network' AND user_address = lower('$pool') AND usd_value_now IS NOT NULL
+  ORDER BY usd_value_now DESC, contract_address LIMIT 2
+), spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+), grid AS (
+  SELECT s.dt, h.symbol FROM spine s CROSS JOIN (SELECT DISTINCT symbol FROM hold WHERE symbol IS NOT NULL) h
+), bal AS (
+  SELECT date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt, symbol, avg(current_bal) AS b
+  FROM balance_deltas
+  WHERE network = '$network' AND user_address = lower('$pool') AND contract_address IN (SELECT contract_address FROM hold)
+  GROUP BY 1, 2
+), filled AS (
+  SELECT g.dt, g.symbol,
+         last_value(bal.b IGNORE NULLS) OVER (
+           PARTITION BY g.symbol ORDER BY g.dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current_bal
+  FROM grid g LEFT JOIN bal ON bal.dt = g.dt AND bal.symbol = g.symbol
+), priced AS (
+  SELECT f.dt, f.symbol, f.current_bal, f.current_bal * p.price AS tvl
+  FROM filled f JOIN prices_hourly p
+    ON p.network = '$network' AND p.hour AT TIME ZONE 'UTC' = f.dt AND p.symbol = f.symbol
+)
+SELECT dt, symbol, current_bal, tvl, sum(tvl) OVER (PARTITION BY dt) AS total_tvl FROM priced ORDER BY dt DESC
+"""
+
+POOL_TVL_SEEDED_SQL = """
+WITH hold AS (
+  SELECT contract_address, symbol FROM current_balances
+  WHERE network = '$network' AND user_address = lower('$pool') AND usd_value_now IS NOT NULL
+  ORDER BY usd_value_now DESC, contract_address LIMIT 2
+), spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+), grid AS (
+  SELECT s.dt, h.symbol FROM spine s CROSS JOIN (SELECT DISTINCT symbol FROM hold WHERE symbol IS NOT NULL) h
+), allbal AS (
+  SELECT date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt, symbol, avg(current_bal) AS b
+  FROM balance_deltas
+  WHERE network = '$network' AND user_address = lower('$pool') AND contract_address IN (SELECT contract_address FROM hold)
+  GROUP BY 1, 2
+), seed AS (
+  SELECT symbol, arg_max(b, dt) AS seed FROM allbal WHERE dt < TIMESTAMP '$start' AND b IS NOT NULL GROUP BY symbol
+), filled AS (
+  SELECT g.dt, g.symbol,
+         coalesce(last_value(allbal.b IGNORE NULLS) OVER (
+           PARTITION BY g.symbol ORDER BY g.dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), seed.seed) AS current_bal
+  FROM grid g LEFT JOIN allbal ON allbal.dt = g.dt AND allbal.symbol = g.symbol
+  LEFT JOIN seed ON seed.symbol = g.symbol
+), priced AS (
+  SELECT f.dt, f.symbol, f.current_bal, f.current_bal * p.price AS tvl
+  FROM filled f JOIN prices_hourly p
+    ON p.network = '$network' AND p.hour AT TIME ZONE 'UTC' = f.dt AND p.symbol = f.symbol
+)
+SELECT dt, symbol, current_bal, tvl, sum(tvl) OVER (PARTITION BY dt) AS total_tvl FROM priced ORDER BY dt DESC
+"""
+
+POOL_TVL_BY_CONTRACT_SQL = """
+WITH hold AS (
+  SELECT contract_address FROM current_balances
+  WHERE network = '$network' AND user_address = lower('$pool') AND usd_value_now IS NOT NULL
+  ORDER BY usd_value_now DESC, contract_address LIMIT 2
+), spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+), grid AS (SELECT s.dt, h.contract_address FROM spine s CROSS JOIN hold h),
+bal AS (
+  SELECT date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt, contract_address, avg(current_bal) AS b
+  FROM balance_deltas WHERE network = '$network' AND user_address = lower('$pool') GROUP BY 1, 2
+), filled AS (
+  SELECT g.dt, g.contract_address,
+         last_value(bal.b IGNORE NULLS) OVER (
+           PARTITION BY g.contract_address ORDER BY g.dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current_bal
+  FROM grid g LEFT JOIN bal ON bal.dt = g.dt AND bal.contract_address = g.contract_address
+), px AS (
+  SELECT DISTINCT hour AT TIME ZONE 'UTC' AS hour, token_address, price FROM prices_hourly WHERE network = '$network'
+), priced AS (
+  SELECT f.dt, f.contract_address, f.current_bal, f.current_bal * px.price AS tvl
+  FROM filled f JOIN px ON px.hour = f.dt AND px.token_address = f.contract_address
+)
+SELECT dt, contract_address, current_bal, tvl, sum(tvl) OVER (PARTITION BY dt) AS total_tvl
+FROM priced ORDER BY dt DESC
+"""
+
+POOL_TVL_ALL_POOLS_SQL = """
+WITH hold AS (
+  SELECT user_address AS address, contract_address, symbol FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_address ORDER BY usd_value_now DESC, contract_address) AS r
+    FROM current_balances WHERE network = '$network' AND usd_value_now IS NOT NULL
+  ) WHERE r <= 2
+), spine AS (
+  SELECT unnest(generate_series(TIMESTAMP '$start', greatest(TIMESTAMP '$start', TIMESTAMP '$as_of'), $step)) AS dt
+), grid AS (
+  SELECT k.address, k.symbol, s.dt FROM (SELECT DISTINCT address, symbol FROM hold WHERE symbol IS NOT NULL) k
+  CROSS JOIN spine s
+), bal AS (
+  SELECT b.user_address AS address, date_trunc('$unit', b.block_timestamp AT TIME ZONE 'UTC') AS dt, b.symbol,
+         avg(b.current_bal) AS v
+  FROM balance_deltas b JOIN hold h ON h.address = b.user_address AND h.contract_address = b.contract_address
+  WHERE b.network = '$network' GROUP BY 1, 2, 3
+), filled AS (
+  SELECT g.address, g.dt, g.symbol,
+         last_value(bal.v IGNORE NULLS) OVER (
+           PARTITION BY g.address, g.symbol ORDER BY g.dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS current_bal
+  FROM grid g LEFT JOIN bal ON bal.address = g.address AND bal.dt = g.dt AND bal.symbol = g.symbol
+), priced AS (
+  SELECT f.address, f.dt, f.symbol, f.current_bal, f.current_bal * p.price AS tvl
+  FROM filled f JOIN prices_hourly p
+    ON p.network = '$network' AND p.hour AT TIME ZONE 'UTC' = f.dt AND p.symbol = f.symbol
+)
+SELECT address, dt, symbol, current_bal, tvl, sum(tvl) OVER (PARTITION BY address, dt) AS total_tvl FROM priced
+"""

@@ -97,3 +97,34 @@ def symbol_price_grid(prices: DataFrame, network: str, symbols, start, end) -> D
     return grid.join(p, ["hour", "symbol"], "left").select(
         "hour", "symbol", "price", F.coalesce("rows", F.lit(0)).alias("rows")
     )
+
+
+# DuckDB statements of the price operators, for testing them.
+TOKEN_PRICES_SQL = """
+SELECT date_trunc('$unit', hour AT TIME ZONE 'UTC') AS time_period, symbol, avg(price) AS median_price
+FROM prices_hourly
+WHERE network = '$network' AND token_address IN ($token_list)
+  AND hour AT TIME ZONE 'UTC' >= date_trunc('$unit', TIMESTAMP '$start')
+GROUP BY 1, 2 ORDER BY 1 DESC, 2
+"""
+
+TOKEN_MEDIAN_PRICES_SQL = """
+SELECT date_trunc('$unit', hour AT TIME ZONE 'UTC') AS time_period, symbol, median(price) AS median_price
+FROM prices_hourly
+WHERE network = '$network' AND token_address IN ($token_list)
+  AND hour AT TIME ZONE 'UTC' >= date_trunc('$unit', TIMESTAMP '$start')
+GROUP BY 1, 2 ORDER BY 1 DESC, 2
+"""
+
+SYMBOL_PRICE_GRID_SQL = """
+WITH grid AS (
+  SELECT h.hour, s.symbol
+  FROM (SELECT unnest(generate_series(TIMESTAMP '$start', TIMESTAMP '$end', INTERVAL 1 HOUR)) AS hour) h
+  CROSS JOIN (SELECT DISTINCT unnest([$symbol_list]) AS symbol) s
+), p AS (
+  SELECT hour AT TIME ZONE 'UTC' AS hour, symbol, avg(price) AS price, count(*) AS n
+  FROM prices_hourly WHERE network = '$network' GROUP BY 1, 2
+)
+SELECT g.hour, g.symbol, p.price, coalesce(p.n, 0)::BIGINT AS rows
+FROM grid g LEFT JOIN p ON p.hour = g.hour AND p.symbol = g.symbol
+"""

@@ -152,3 +152,73 @@ def wallet_daily_net_flows(transfers: DataFrame, swaps: DataFrame, network: str)
             "transfers",
         )
     )
+
+
+_TRANSFER_COLUMNS = """tx_hash, event_index, block_timestamp AT TIME ZONE 'UTC' AS block_timestamp, contract_address,
+       symbol, from_address, to_address, origin_from_address, origin_to_address, amount_usd, network,
+       inserted_timestamp AT TIME ZONE 'UTC' AS inserted_timestamp"""
+
+# DuckDB statements of the wallet operators; DuckDB's NOT IN has the SQL NULL rules.
+EXCLUDE_SWAPS_SQL = f"""
+SELECT {_TRANSFER_COLUMNS}
+FROM token_transfers
+WHERE network = '$network' AND tx_hash NOT IN (SELECT tx_hash FROM dex_swaps WHERE network = '$network')
+"""
+
+WALLET_FLOWS_SQL = """
+WITH t AS (
+  SELECT * FROM token_transfers
+  WHERE network = '$network' AND amount_usd IS NOT NULL AND contract_address IN ($token_list)
+    AND tx_hash NOT IN (SELECT tx_hash FROM dex_swaps WHERE network = '$network')
+)
+SELECT date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt, symbol, amount_usd, 'inflow' AS transaction_type
+FROM t WHERE to_address = lower('$wallet')
+UNION ALL
+SELECT date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC'), symbol, -amount_usd, 'outflow'
+FROM t WHERE from_address = lower('$wallet')
+ORDER BY dt
+"""
+
+WALLET_FLOWS_WITHOUT_NULL_GUARD_SQL = """
+WITH t AS (
+  SELECT * FROM token_transfers x
+  WHERE network = '$network' AND amount_usd IS NOT NULL AND contract_address IN ($token_list)
+    AND NOT EXISTS (SELECT 1 FROM dex_swaps s WHERE s.network = '$network' AND s.tx_hash = x.tx_hash)
+)
+SELECT date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt, symbol, amount_usd, 'inflow' AS transaction_type
+FROM t WHERE to_address = lower('$wallet')
+UNION ALL
+SELECT date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC'), symbol, -amount_usd, 'outflow'
+FROM t WHERE from_address = lower('$wallet')
+ORDER BY dt
+"""
+
+WALLET_FLOWS_ALL_WALLETS_SQL = """
+WITH t AS (
+  SELECT * FROM token_transfers
+  WHERE network = '$network' AND amount_usd IS NOT NULL AND contract_address IN ($token_list)
+    AND tx_hash NOT IN (SELECT tx_hash FROM dex_swaps WHERE network = '$network')
+)
+SELECT to_address AS address, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC') AS dt, symbol, amount_usd,
+       'inflow' AS transaction_type FROM t
+UNION ALL
+SELECT from_address, date_trunc('$unit', block_timestamp AT TIME ZONE 'UTC'), symbol, -amount_usd, 'outflow' FROM t
+"""
+
+WALLET_DAILY_NET_FLOWS_SQL = """
+WITH u AS (
+  SELECT DISTINCT ON (tx_hash, event_index) * FROM token_transfers WHERE network = '$network'
+), k AS (
+  SELECT * FROM u WHERE amount_usd IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM dex_swaps s WHERE s.network = '$network' AND s.tx_hash = u.tx_hash)
+), legs AS (
+  SELECT to_address AS address, contract_address, date_trunc('day', block_timestamp AT TIME ZONE 'UTC') AS day,
+         amount_usd AS i, 0.0 AS o, tx_hash, event_index FROM k
+  UNION ALL
+  SELECT from_address, contract_address, date_trunc('day', block_timestamp AT TIME ZONE 'UTC'),
+         0.0, amount_usd, tx_hash, event_index FROM k
+)
+SELECT address, contract_address, day, sum(i) AS inflow_usd, sum(o) AS outflow_usd, sum(i) - sum(o) AS net_usd,
+       count(DISTINCT (tx_hash, event_index))::BIGINT AS transfers
+FROM legs GROUP BY 1, 2, 3
+"""

@@ -113,3 +113,40 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, clean_root: str, qua
     write_version(bad, quarantine_root)
     write_version(good.select(*schema.fieldNames()), clean_root, partition_by=parts)
     return read_latest(spark, clean_root, schema).select(*schema.fieldNames())
+
+
+# DuckDB statements of the clean tables, for testing the loads.
+TRANSFERS_INGEST_SQL = """
+SELECT tx_hash, event_index, block_timestamp AT TIME ZONE 'UTC' AS block_timestamp, contract_address, symbol,
+       from_address, to_address, origin_from_address, origin_to_address, amount_usd, network,
+       inserted_timestamp AT TIME ZONE 'UTC' AS inserted_timestamp,
+       CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS day
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY tx_hash, event_index ORDER BY inserted_timestamp) AS rn
+  FROM token_transfers
+  WHERE block_timestamp IS NOT NULL AND tx_hash IS NOT NULL AND contract_address IS NOT NULL
+    AND regexp_full_match(tx_hash, '0x[0-9a-f]{64}')
+) WHERE rn = 1
+"""
+
+SWAPS_INGEST_SQL = """
+SELECT ez_dex_swaps_id, tx_hash, block_timestamp AT TIME ZONE 'UTC' AS block_timestamp, token_in, token_out,
+       amount_in, amount_out, network, inserted_timestamp AT TIME ZONE 'UTC' AS inserted_timestamp,
+       CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS day
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ez_dex_swaps_id ORDER BY inserted_timestamp) AS rn
+  FROM dex_swaps
+  WHERE ez_dex_swaps_id IS NOT NULL AND block_timestamp IS NOT NULL AND token_in IS NOT NULL AND token_out IS NOT NULL
+) WHERE rn = 1
+"""
+
+PRICES_INGEST_SQL = """
+SELECT DISTINCT hour AT TIME ZONE 'UTC' AS hour, token_address, symbol, price, network
+FROM prices_hourly WHERE price IS NOT NULL AND hour = date_trunc('hour', hour)
+"""
+
+BALANCE_DELTAS_INGEST_SQL = """
+SELECT DISTINCT block_timestamp AT TIME ZONE 'UTC' AS block_timestamp, user_address, contract_address, symbol,
+       current_bal, decimals, network, CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS day
+FROM balance_deltas WHERE current_bal IS NOT NULL AND current_bal >= 0
+"""

@@ -17,6 +17,7 @@ from ledgerframe.operators import activity, audit, dex, pools, prices, tokens, w
 from ledgerframe.plans import ingest, upsert
 from ledgerframe.session import new_work_dir, use_utc
 from ledgerframe.sources import csv_sink, decoders, payloads as plog
+from ledgerframe.sources.tables import CHAIN_TABLE_SCAN_SQL
 from ledgerframe.sources.tables import chain_table_scan as _scan
 from ledgerframe.sources.tables import read_table
 
@@ -401,3 +402,86 @@ def csv_export(spark, tables_dir, *, query_num=SAVED_QUERY) -> DataFrame:
     folder = new_work_dir(spark, "csv_export")
     csv_sink.export_csv(rows, folder)
     return csv_sink.read_csv(spark, folder, rows.schema)
+
+
+# DuckDB interval of one period per truncation unit, for the reference statements.
+_DUCKDB_STEPS = {
+    "hour": "INTERVAL 1 HOUR",
+    "day": "INTERVAL 1 DAY",
+    "week": "INTERVAL 7 DAY",
+    "month": "INTERVAL 1 MONTH",
+    "quarter": "INTERVAL 3 MONTH",
+    "year": "INTERVAL 1 YEAR",
+}
+
+
+def _quoted(values) -> str:
+    return ", ".join("'" + str(v).replace("'", "''") + "'" for v in values)
+
+
+def _sql_params(overrides: dict) -> dict:
+    from ledgerframe.functions.time import period_unit
+
+    unit = period_unit(overrides.get("freq", FREQ))
+    params = {
+        "network": NETWORK,
+        "token": TOKEN,
+        "pool": POOL,
+        "wallet": WALLET,
+        "start": START,
+        "as_of": AS_OF,
+        "unit": unit,
+        "step": _DUCKDB_STEPS[unit],
+        "token_list": _quoted(t.lower() for t in TOKENS),
+        "symbol_list": _quoted(SYMBOLS),
+        "k": 2,
+    }
+    params.update({k: v for k, v in overrides.items() if k != "freq"})
+    return params
+
+
+# Reference statements per query, with the parameters that differ from the defaults.
+REFERENCE_SQL = {
+    "token_dex_stats": (dex.TOKEN_DEX_STATS_SQL, {}),
+    "token_dex_stats_all_tokens": (dex.TOKEN_DEX_STATS_ALL_TOKENS_SQL, {}),
+    "token_dex_usd_volume": (dex.TOKEN_DEX_USD_VOLUME_SQL, {}),
+    "active_addresses": (activity.ACTIVE_ADDRESSES_SQL, {}),
+    "active_addresses_all_tokens": (activity.ACTIVE_ADDRESSES_ALL_TOKENS_SQL, {}),
+    "transactions_overtime": (activity.TRANSACTIONS_OVERTIME_SQL, {}),
+    "transactions_per_period": (activity.TRANSACTIONS_PER_PERIOD_SQL, {}),
+    "network_daily_activity": (activity.NETWORK_DAILY_ACTIVITY_SQL, {}),
+    "token_prices": (prices.TOKEN_PRICES_SQL, {}),
+    "token_median_prices": (prices.TOKEN_MEDIAN_PRICES_SQL, {}),
+    "symbol_price_grid": (
+        prices.SYMBOL_PRICE_GRID_SQL,
+        {"start": "2024-03-01 00:00:00", "end": "2024-03-31 23:00:00"},
+    ),
+    "top_holdings": (pools.TOP_HOLDINGS_SQL, {}),
+    "bucket_balance": (pools.BUCKET_BALANCE_SQL, {}),
+    "balance_forward_fill": (pools.BALANCE_FORWARD_FILL_SQL, {}),
+    "pool_tvl": (pools.POOL_TVL_SQL, {}),
+    "pool_tvl_seeded": (pools.POOL_TVL_SEEDED_SQL, {"start": "2024-02-01 00:00:00"}),
+    "pool_tvl_by_contract": (pools.POOL_TVL_BY_CONTRACT_SQL, {}),
+    "pool_tvl_all_pools": (pools.POOL_TVL_ALL_POOLS_SQL, {}),
+    "exclude_swaps": (wallets.EXCLUDE_SWAPS_SQL, {}),
+    "wallet_flows": (wallets.WALLET_FLOWS_SQL, {}),
+    "wallet_flows_all_wallets": (wallets.WALLET_FLOWS_ALL_WALLETS_SQL, {}),
+    "wallet_flows_without_null_guard": (wallets.WALLET_FLOWS_WITHOUT_NULL_GUARD_SQL, {}),
+    "wallet_daily_net_flows": (wallets.WALLET_DAILY_NET_FLOWS_SQL, {}),
+    "address_case_audit": (audit.ADDRESS_CASE_AUDIT_SQL, {}),
+    "distinct_keys": (audit.DISTINCT_KEYS_SQL, {}),
+    "chain_table_scan": (CHAIN_TABLE_SCAN_SQL, {}),
+    "transfers_ingest": (ingest.TRANSFERS_INGEST_SQL, {}),
+    "swaps_ingest": (ingest.SWAPS_INGEST_SQL, {}),
+    "prices_ingest": (ingest.PRICES_INGEST_SQL, {}),
+    "balance_deltas_ingest": (ingest.BALANCE_DELTAS_INGEST_SQL, {}),
+    "current_balances_upsert": (upsert.CURRENT_BALANCES_UPSERT_SQL, {}),
+}
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement of a packaged query with the job's default parameters."""
+    from string import Template
+
+    sql, overrides = REFERENCE_SQL[name]
+    return Template(sql).substitute(_sql_params(overrides))

@@ -110,3 +110,22 @@ def upsert_pool_yields(spark: SparkSession, root: str, payloads: DataFrame) -> D
     write_version(newest_pool_yields(rows), root)
     table = read_latest(spark, root, POOL_YIELD_TABLE)
     return table.select("pool", "timestamp", "apy", "tvlUsd", "fetched_at")
+
+
+# DuckDB statement of the merged balance snapshot, for testing the merge.
+CURRENT_BALANCES_UPSERT_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY network, user_address, contract_address ORDER BY block_timestamp DESC, current_bal DESC) AS rn
+  FROM balance_deltas WHERE current_bal IS NOT NULL
+), n AS (SELECT * FROM r WHERE rn = 1)
+SELECT coalesce(c.user_address, n.user_address) AS user_address,
+       coalesce(c.contract_address, n.contract_address) AS contract_address,
+       CASE WHEN n.user_address IS NOT NULL THEN n.symbol ELSE c.symbol END AS symbol,
+       CASE WHEN n.user_address IS NOT NULL THEN n.current_bal ELSE c.current_bal END AS current_bal,
+       CASE WHEN n.user_address IS NOT NULL THEN n.decimals ELSE c.decimals END AS decimals,
+       c.usd_value_now,
+       coalesce(c.network, n.network) AS network
+FROM current_balances c FULL OUTER JOIN n
+  ON c.network = n.network AND c.user_address = n.user_address AND c.contract_address = n.contract_address
+"""

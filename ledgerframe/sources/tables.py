@@ -72,3 +72,11 @@ def in_list(col: Column | str, addresses) -> Column:
     if not values:
         return F.lit(False)
     return c.isin(values)
+
+
+# DuckDB statement of the swap table scan, for testing it.
+CHAIN_TABLE_SCAN_SQL = """
+SELECT ez_dex_swaps_id, tx_hash, block_timestamp AT TIME ZONE 'UTC' AS block_timestamp, token_in, token_out,
+       amount_in, amount_out, network, inserted_timestamp AT TIME ZONE 'UTC' AS inserted_timestamp
+FROM dex_swaps WHERE network = '$network'
+"""
