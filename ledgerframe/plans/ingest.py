@@ -97,21 +97,37 @@ def _with(schema: T.StructType, *extra: T.StructField) -> T.StructType:
 _DAY = T.StructField("day", T.DateType(), True)
 _REASON = T.StructField("reason", T.StringType(), True)
 
-# Clean-table schemas (the source schema plus the partition day where there is one).
+# Per table: cleaner, clean-table schema (the source schema plus the partition
+# day where there is one), partition columns, and the columns that order rows
+# inside a partition folder.
 CLEAN = {
-    "token_transfers": (clean_transfers, _with(schemas.TOKEN_TRANSFERS, _DAY), ("network", "day")),
-    "dex_swaps": (clean_swaps, _with(schemas.DEX_SWAPS, _DAY), ("network", "day")),
-    "prices_hourly": (clean_prices, schemas.PRICES_HOURLY, ("network",)),
-    "balance_deltas": (clean_balance_deltas, _with(schemas.BALANCE_DELTAS, _DAY), ("network", "day")),
+    "token_transfers": (clean_transfers, _with(schemas.TOKEN_TRANSFERS, _DAY), ("network", "day"),
+                        ("block_timestamp", "tx_hash", "event_index")),
+    "dex_swaps": (clean_swaps, _with(schemas.DEX_SWAPS, _DAY), ("network", "day"),
+                  ("block_timestamp", "ez_dex_swaps_id")),
+    "prices_hourly": (clean_prices, schemas.PRICES_HOURLY, ("network",), ("hour", "token_address")),
+    "balance_deltas": (clean_balance_deltas, _with(schemas.BALANCE_DELTAS, _DAY), ("network", "day"),
+                       ("block_timestamp", "user_address", "contract_address")),
 }
 
 
-def ingest(spark: SparkSession, raw: DataFrame, table: str, clean_root: str, quarantine_root: str) -> DataFrame:
-    """Clean ``raw`` rows of ``table``, write both outputs as new versions, return the clean table."""
-    cleaner, schema, parts = CLEAN[table]
+def ingest(spark: SparkSession, raw: DataFrame, table: str, clean_root: str, quarantine_root: str,
+           files: int | None = None) -> DataFrame:
+    """Clean ``raw`` rows of ``table``, write both outputs as new versions, return the clean table.
+
+    Rows are range-partitioned on the partition columns followed by the
+    in-folder order columns before the write.  Each task then holds one
+    contiguous slice and writes to one or two partition folders, so the file
+    count stays near ``files`` instead of tasks times folders, and a busy day
+    is still split across tasks by its later sort columns.  ``files``
+    defaults to ``spark.sql.shuffle.partitions``.
+    """
+    cleaner, schema, parts, order = CLEAN[table]
     good, bad = cleaner(raw)
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_version(bad, quarantine_root)
-    write_version(good.select(*schema.fieldNames()), clean_root, partition_by=parts)
+    laid_out = good.select(*schema.fieldNames()).repartitionByRange(n, *parts, *order)
+    write_version(laid_out, clean_root, partition_by=parts)
     return read_latest(spark, clean_root, schema).select(*schema.fieldNames())
 
 

@@ -82,7 +82,7 @@ def active_addresses_approx(spark, tables_dir, *, network=NETWORK, start=START,
                             as_of=AS_OF, freq=FREQ) -> DataFrame:
     """Approximate daily distinct origin addresses of every token on a network."""
     (t,) = _tables(spark, tables_dir, "token_transfers")
-    return activity.active_addresses_all_tokens(t, network, start, as_of, freq, approximate=True)
+    return activity.active_addresses_all_tokens(t, network, start, as_of, freq, approximate=True, rsd=0.02)
 
 
 def transactions_overtime(spark, tables_dir, *, network=NETWORK, token=TOKEN, start=START,
@@ -211,6 +211,11 @@ def macro_series(spark, tables_dir) -> DataFrame:
     return decoders.macro_series(_payloads(spark, tables_dir))
 
 
+def macro_series_rejects(spark, tables_dir) -> DataFrame:
+    """Macro observations the typed series drops, with the reason."""
+    return decoders.macro_series_rejects(_payloads(spark, tables_dir))
+
+
 def payload_rejects(spark, tables_dir) -> DataFrame:
     """Stored responses that yield no data, with the reason."""
     return plog.rejects(_payloads(spark, tables_dir))

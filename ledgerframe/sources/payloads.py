@@ -131,17 +131,19 @@ def rejects(payloads: DataFrame) -> DataFrame:
     )
 
 
-def contiguous_pages(pages: DataFrame, first: int, terminal: str | None = None) -> DataFrame:
+def contiguous_pages(pages: DataFrame, first, terminal: str | None = None) -> DataFrame:
     """Pages that form each request's result under a stop-at-first-gap rule.
 
     ``pages`` has one row per usable page (``request_id``, ``page`` and
-    optionally a boolean ``terminal`` column).  Pages count from ``first`` up
+    optionally a boolean ``terminal`` column).  Pages count from ``first`` (a
+    number, or the name of a column holding each request's first page) up
     to, but excluding, the first page number that is absent; with
     ``terminal``, counting also stops after the first terminal page.  Gaps are
     found by an anti join of each page's successor against the pages, so no
     request's page list is ever gathered into one task.
     """
-    g = pages.where(F.col("page") >= F.lit(first))
+    first_col = F.col(first) if isinstance(first, str) else F.lit(first)
+    g = pages.where(F.col("page") >= first_col)
     present = g.select("request_id", "page")
     gaps = (
         present.select("request_id", (F.col("page") + 1).alias("page"))
@@ -149,15 +151,15 @@ def contiguous_pages(pages: DataFrame, first: int, terminal: str | None = None)
         .groupBy("request_id")
         .agg(F.min("page").alias("_gap"))
     )
-    aggs = [F.min("page").alias("_lo")]
+    aggs = [F.min("page").alias("_lo"), F.min(first_col).alias("_begin")]
     if terminal:
         aggs.append(F.min(F.when(F.col(terminal), F.col("page"))).alias("_term"))
     bounds = g.groupBy("request_id").agg(*aggs).join(gaps, "request_id")
-    stop = F.when(F.col("_lo") > F.lit(first), F.lit(first)).otherwise(F.col("_gap"))
+    stop = F.when(F.col("_lo") > F.col("_begin"), F.col("_begin")).otherwise(F.col("_gap"))
     keep = F.col("page") < stop
     if terminal:
         keep = keep & (F.col("_term").isNull() | (F.col("page") <= F.col("_term")))
-    return g.join(bounds, "request_id").where(keep).drop("_lo", "_gap", "_term")
+    return g.join(bounds, "request_id").where(keep).drop("_lo", "_gap", "_term", "_begin")
 
 
 def concat_pages(payloads: DataFrame) -> DataFrame:
@@ -168,24 +170,30 @@ def concat_pages(payloads: DataFrame) -> DataFrame:
     (empty: does not parse, lacks its list, or the list is empty); vault
     histories count from page 0, include a page whose ``next_page`` is absent,
     null or 0 and stop after it, and stop before a missing or unparseable page.
+    All three sources go through one pass, with each source's first page and
+    stopping flags as columns.
     """
     la = latest_attempts(payloads.where(F.col("source").isin(list(FIRST_PAGE)))).withColumn("_v", parsed())
-    out = []
-    for source, first in FIRST_PAGE.items():
-        s = la.where(F.col("source") == F.lit(source))
-        items = typed(F.col("_v"), CONTAINERS[source], "array<variant>")
-        s = s.select("source", "request_id", "page", "_v", F.coalesce(F.size(items), F.lit(0)).alias("elements"))
-        if source == "vault_apy":
-            nxt = typed(F.col("_v"), "$.next_page", "bigint")
-            usable = s.where(F.col("_v").isNotNull()).withColumn(
-                "_terminal", nxt.isNull() | (nxt == F.lit(0))
-            )
-            counted = contiguous_pages(usable, first, terminal="_terminal")
-        else:
-            counted = contiguous_pages(s.where(F.col("elements") > 0), first)
-        out.append(counted.select("source", "request_id", "page", "elements"))
-    pages = out[0].unionByName(out[1]).unionByName(out[2])
-    totals = pages.groupBy("request_id").agg(F.sum("elements").alias("request_elements"))
-    return pages.join(totals, "request_id").select(
+    v, src = F.col("_v"), F.col("source")
+    items = None
+    for source in FIRST_PAGE:
+        got = typed(v, CONTAINERS[source], "array<variant>")
+        items = F.when(src == F.lit(source), got) if items is None else items.when(src == F.lit(source), got)
+    elements = F.coalesce(F.size(items), F.lit(0))
+    vault = src == F.lit("vault_apy")
+    nxt = typed(v, "$.next_page", "bigint")
+    first = F.when(vault, F.lit(FIRST_PAGE["vault_apy"])).otherwise(F.lit(FIRST_PAGE["warehouse_query"]))
+    pages = la.select(
+        "source",
+        "request_id",
+        "page",
+        elements.alias("elements"),
+        first.alias("_first"),
+        F.when(vault, v.isNotNull()).otherwise(elements > 0).alias("_usable"),
+        (vault & (nxt.isNull() | (nxt == F.lit(0)))).alias("_terminal"),
+    )
+    counted = contiguous_pages(pages.where("_usable"), "_first", terminal="_terminal")
+    totals = counted.groupBy("request_id").agg(F.sum("elements").alias("request_elements"))
+    return counted.join(totals, "request_id").select(
         "source", "request_id", "page", "elements", "request_elements"
     )
