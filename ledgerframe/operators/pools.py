@@ -159,21 +159,41 @@ def _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, a
             F.try_divide(F.sum("_s"), F.sum("_n")).alias("_bal")
         )
 
-    means = bucket_means(bd.where(scan_bounds("block_timestamp", start, as_of, freq)))
-    grid = grid_keys.select("address", kc, F.explode(spine_column(start, as_of, freq)).alias("dt"))
-    w = Window.partitionBy("address", kc).orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
-    filled = grid.join(means, ["address", kc, "dt"], "left").withColumn(
-        "current_bal", F.last("_bal", ignorenulls=True).over(w)
+    spark = balance_deltas.sparkSession
+    spine = F.broadcast(time_spine(spark, start, as_of, freq))
+    # Observed means count only on spine periods (an off-spine bucket matches no cell).
+    observed = bucket_means(bd.where(scan_bounds("block_timestamp", start, as_of, freq))).join(
+        spine, "dt", "left_semi"
+    )
+    grid = grid_keys.select(
+        "address", kc, F.explode(spine_column(start, as_of, freq)).alias("dt"),
+        F.lit(None).cast("double").alias("_bal"),
     )
+    parts = [grid.withColumn("_cell", F.lit(True)), observed.withColumn("_cell", F.lit(False))]
     if seed:
         unit = period_unit(freq)
         s = to_ts(start)
         earlier = bd.where(F.col("block_timestamp") < F.date_trunc(unit, s) + period_step(freq))
         earlier = bucket_means(earlier).where((F.col("dt") < s) & F.col("_bal").isNotNull())
-        seeds = earlier.groupBy("address", kc).agg(F.max_by("_bal", "dt").alias("_seed"))
-        filled = filled.join(seeds, ["address", kc], "left").withColumn(
-            "current_bal", F.coalesce("current_bal", "_seed")
-        )
+        seeds = earlier.groupBy("address", kc).agg(F.max_by(F.struct("dt", "_bal"), "dt").alias("_x"))
+        parts.append(seeds.select("address", kc, "_x.dt", "_x._bal", F.lit(False).alias("_cell")))
+    # Grid cells and observations meet in one window instead of a join: within
+    # a key, an observation sorts just before the cell of its period, and each
+    # cell takes the latest non-NULL value up to itself.  One shuffle, on
+    # (address, key); each group holds at most a few rows per period.
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    w = (
+        Window.partitionBy("address", kc)
+        .orderBy("dt", "_cell")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    filled = (
+        rows.withColumn("current_bal", F.last("_bal", ignorenulls=True).over(w))
+        .where(F.col("_cell"))
+        .select("address", kc, "dt", "current_bal")
+    )
 
     hi = F.greatest(to_ts(start), to_ts(as_of))
     px = on_network(prices, network).where((F.col("hour") >= to_ts(start)) & (F.col("hour") <= hi))

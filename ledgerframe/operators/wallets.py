@@ -39,11 +39,18 @@ def not_in_swaps(transfers: DataFrame, swaps: DataFrame, null_aware: bool = True
     kept = transfers.join(hashes, "tx_hash", "left_anti")
     if not null_aware:
         return kept
-    stats = swaps.select(
-        F.struct(F.count(F.lit(1)).alias("n"), F.count("tx_hash").alias("hashed")).alias("s")
+    # One scalar over the swaps says which kept rows survive NOT IN:
+    # 'all' when there are no swaps, 'hashed' (rows with a hash) when no swap
+    # hash is NULL, and 'none' otherwise.  It is referenced once, so it is
+    # planned as a single subquery.
+    n = F.count(F.lit(1))
+    guard = swaps.select(
+        F.when(n == 0, F.lit("all")).when(n == F.count("tx_hash"), F.lit("hashed")).otherwise(F.lit("none"))
     ).scalar()
-    keep = (stats["n"] == 0) | ((stats["n"] == stats["hashed"]) & F.col("tx_hash").isNotNull())
-    return kept.where(keep)
+    allowed = F.when(F.col("tx_hash").isNull(), F.array(F.lit("all"))).otherwise(
+        F.array(F.lit("all"), F.lit("hashed"))
+    )
+    return kept.where(F.array_contains(allowed, guard))
 
 
 def exclude_swaps(transfers: DataFrame, swaps: DataFrame, network: str,
