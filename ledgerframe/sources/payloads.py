@@ -68,14 +68,15 @@ def of_source(payloads: DataFrame, source: str, ok_only: bool = True) -> DataFra
 def latest_attempts(payloads: DataFrame) -> DataFrame:
     """The response that counts for each (request_id, page): its latest status-200 attempt.
 
-    Ties on ``fetched_at`` go to the greatest body text.  ``attempts`` counts
+    Ties on ``fetched_at`` go to the greatest body text, then the greatest
+    source name, so the choice never depends on row order.  ``attempts`` counts
     every stored attempt of the page, whatever its status.  Pages whose
     attempts all failed give no row.
     """
     ok = F.col("status") == F.lit(OK)
     winner = F.max_by(
         F.struct("source", "request", "fetched_at", "body"),
-        F.when(ok, F.struct("fetched_at", "body")),
+        F.when(ok, F.struct("fetched_at", "body", "source")),
     )
     return (
         payloads.groupBy("request_id", "page")
