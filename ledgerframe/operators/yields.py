@@ -50,3 +50,35 @@ def yield_research(payloads: DataFrame, threshold: float = VOLUME_THRESHOLD, k:
     picks = F.broadcast(screen.select(F.col("rank").alias("screen_rank"), "pool"))
     history = pool_yield_records(payloads)
     return history.join(picks, "pool", "inner").select("screen_rank", "pool", "timestamp", "apy")
+
+
+# DuckDB statements of the screens, for testing them.
+POOL_SCREEN_SQL = """
+WITH p AS (
+  SELECT request_id, unnest(json_extract(body, '$.data[*]')) AS e FROM payloads
+  WHERE source = 'pool_snapshot' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.data')) = 'ARRAY'
+), q AS (
+  SELECT request_id, e->>'pool' AS pool, TRY_CAST(e->>'apyPct7D' AS DOUBLE) AS chg FROM p
+  WHERE TRY_CAST(e->>'stablecoin' AS BOOLEAN) AND TRY_CAST(e->>'volumeUsd7d' AS DOUBLE) > $threshold
+), r AS (
+  SELECT request_id, pool,
+         row_number() OVER (PARTITION BY request_id ORDER BY chg DESC NULLS LAST, pool ASC NULLS FIRST) AS rank
+  FROM q
+)
+SELECT request_id, rank::INTEGER AS rank, pool FROM r WHERE rank <= $k_screen
+"""
+
+FILTER_POOLS_SQL = """
+WITH chosen AS (
+  SELECT * FROM payloads
+  WHERE source = 'pool_yield' AND status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), e AS (
+  SELECT request['pool'] AS pool, unnest(json_extract(body, '$.data[*]')) AS r FROM chosen
+  WHERE json_type(json_extract(body, '$.data')) = 'ARRAY'
+)
+SELECT TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp, TRY_CAST(r->>'apy' AS DOUBLE) AS apy
+FROM e WHERE pool = '$yield_pool'
+ORDER BY 1 NULLS LAST
+"""

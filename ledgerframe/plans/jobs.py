@@ -440,6 +440,9 @@ def _sql_params(overrides: dict) -> dict:
         "token_list": _quoted(t.lower() for t in TOKENS),
         "symbol_list": _quoted(SYMBOLS),
         "k": 2,
+        "k_screen": yields.TOP_K,
+        "threshold": repr(float(yields.VOLUME_THRESHOLD)),
+        "yield_pool": YIELD_POOL,
     }
     params.update({k: v for k, v in overrides.items() if k != "freq"})
     return params
@@ -481,6 +484,12 @@ REFERENCE_SQL = {
     "prices_ingest": (ingest.PRICES_INGEST_SQL, {}),
     "balance_deltas_ingest": (ingest.BALANCE_DELTAS_INGEST_SQL, {}),
     "current_balances_upsert": (upsert.CURRENT_BALANCES_UPSERT_SQL, {}),
+    "pool_snapshot": (decoders.POOL_SNAPSHOT_SQL, {}),
+    "pool_yield_history": (decoders.POOL_YIELD_HISTORY_SQL, {}),
+    "coin_price_history": (decoders.COIN_PRICE_HISTORY_SQL, {}),
+    "asset_platforms": (decoders.ASSET_PLATFORMS_SQL, {}),
+    "pool_screen": (yields.POOL_SCREEN_SQL, {}),
+    "filter_pools": (yields.FILTER_POOLS_SQL, {}),
 }
 
 
@@ -489,4 +498,4 @@ def reference_sql(name: str) -> str:
     from string import Template
 
     sql, overrides = REFERENCE_SQL[name]
-    return Template(sql).substitute(_sql_params(overrides))
+    return Template(sql).safe_substitute(_sql_params(overrides))

@@ -359,3 +359,59 @@ def coin_documents(payloads: DataFrame) -> DataFrame:
     p = _parsing(of_source(payloads, "coin_detail"))
     p = p.select(F.col("request")["coin"].alias("coin"), "fetched_at", "request_id", "body")
     return latest(p, ["coin"], ["fetched_at", "request_id"])
+
+
+# DuckDB statements of some decoders, for testing them.
+POOL_SNAPSHOT_SQL = """
+WITH p AS (
+  SELECT request_id, fetched_at, unnest(json_extract(body, '$.data[*]')) AS e
+  FROM payloads
+  WHERE source = 'pool_snapshot' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.data')) = 'ARRAY'
+)
+SELECT request_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, e->>'pool' AS pool, e->>'chain' AS chain,
+       e->>'project' AS project, e->>'symbol' AS symbol, TRY_CAST(e->>'stablecoin' AS BOOLEAN) AS stablecoin,
+       TRY_CAST(e->>'volumeUsd7d' AS DOUBLE) AS volumeUsd7d, TRY_CAST(e->>'apyPct7D' AS DOUBLE) AS apyPct7D,
+       TRY_CAST(e->>'apy' AS DOUBLE) AS apy, TRY_CAST(e->>'tvlUsd' AS DOUBLE) AS tvlUsd
+FROM p
+"""
+
+POOL_YIELD_HISTORY_SQL = """
+WITH chosen AS (
+  SELECT * FROM payloads
+  WHERE source = 'pool_yield' AND status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), e AS (
+  SELECT request['pool'] AS pool, unnest(json_extract(body, '$.data[*]')) AS r FROM chosen
+  WHERE json_type(json_extract(body, '$.data')) = 'ARRAY'
+)
+SELECT pool, TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp,
+       TRY_CAST(r->>'apy' AS DOUBLE) AS apy, TRY_CAST(r->>'tvlUsd' AS DOUBLE) AS tvlUsd
+FROM e
+"""
+
+COIN_PRICE_HISTORY_SQL = """
+WITH chosen AS (
+  SELECT * FROM payloads
+  WHERE source = 'coin_prices' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.prices')) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), pairs AS (
+  SELECT request['coin'] AS coin, request['quote_currency'] AS quote_currency,
+         unnest(json_extract(body, '$.prices[*]')) AS pr FROM chosen
+)
+SELECT coin, quote_currency,
+       make_timestamp(CAST(CAST(pr->>0 AS DOUBLE) AS BIGINT) * 1000) AS timestamp,
+       CAST(pr->>1 AS DOUBLE) AS price
+FROM pairs
+"""
+
+ASSET_PLATFORMS_SQL = """
+WITH p AS (
+  SELECT request_id, unnest(json_extract(body, '$[*]')) AS e FROM payloads
+  WHERE source = 'asset_platforms' AND status = 200 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+)
+SELECT request_id, e->>'id' AS id, TRY_CAST(e->>'chain_identifier' AS BIGINT) AS chain_identifier,
+       e->>'name' AS name, e->>'shortname' AS shortname
+FROM p
+"""
