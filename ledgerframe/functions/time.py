@@ -8,6 +8,7 @@ and to a step interval used to build a spine of periods.
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,3 +95,56 @@ def scan_bounds(ts: Column | str, start, as_of, freq: str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     upper = F.date_trunc(period_unit(freq), F.greatest(to_ts(start), to_ts(as_of))) + period_step(freq)
     return (c >= to_ts(start)) & (c < upper)
+
+
+def _parse_start(start) -> _dt.datetime | None:
+    if isinstance(start, _dt.datetime):
+        return start.replace(tzinfo=None)
+    if isinstance(start, str):
+        try:
+            return _dt.datetime.fromisoformat(start.strip())
+        except ValueError:
+            return None
+    return None
+
+
+def truncate_start(start: _dt.datetime, freq: str) -> _dt.datetime:
+    """Start of the period holding ``start`` (Monday weeks, 3-month quarters)."""
+    unit = period_unit(freq)
+    t = start.replace(minute=0, second=0, microsecond=0)
+    if unit == "hour":
+        return t
+    t = t.replace(hour=0)
+    if unit == "day":
+        return t
+    if unit == "week":
+        return t - _dt.timedelta(days=t.weekday())
+    if unit == "month":
+        return t.replace(day=1)
+    if unit == "quarter":
+        return t.replace(day=1, month=3 * ((t.month - 1) // 3) + 1)
+    return t.replace(day=1, month=1)
+
+
+def resolve_start(start, freq: str, align: bool = False):
+    """The spine start for ``start``.
+
+    A start that is not on a period boundary matches no period (periods are
+    truncated times), so its series is all zeros.  With ``align=True`` it is
+    moved back to the start of its period; otherwise a warning says so.
+    Starts given as columns are passed through unchanged.
+    """
+    parsed = _parse_start(start)
+    if parsed is None:
+        return start
+    aligned = truncate_start(parsed, freq)
+    if aligned == parsed:
+        return start
+    if align:
+        return aligned.strftime("%Y-%m-%d %H:%M:%S")
+    warnings.warn(
+        f"start {start!s} is not at the start of a {period_unit(freq)}; no rows fall on its periods "
+        "(pass align=True to start at the period holding it)",
+        stacklevel=3,
+    )
+    return start

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.time import period_unit, scan_bounds, time_bucket
+from ledgerframe.functions.time import period_unit, resolve_start, scan_bounds, time_bucket
 from ledgerframe.operators._series import fill_over_spine
 from ledgerframe.sources.tables import address_list, on_network
 
 
 def _token_window(transfers, token, network, start, as_of, freq):
-    period_unit(freq)
     tokens = address_list(token)
     t = on_network(transfers, network).where(scan_bounds("block_timestamp", start, as_of, freq))
     t = t.where(F.col("contract_address").isin(tokens) if tokens else F.lit(False))
@@ -40,13 +39,14 @@ def _finish(agg, measures, token, tokens, transfers, start, as_of, freq, ascendi
 
 
 def active_addresses(transfers: DataFrame, token, start, as_of=None, freq: str = "h",
-                     network: str | None = None) -> DataFrame:
+                     network: str | None = None, align: bool = False) -> DataFrame:
     """Distinct origin addresses (senders and contracts called) touching a token per period.
 
     An address seen in both roles counts once; NULLs are ignored; periods with
     no transfers give 0.  One token gives ``dt, active_addresses`` ordered by
     ``dt``; a list of tokens adds a leading ``address`` column.
     """
+    start = resolve_start(start, freq, align)
     t, tokens = _token_window(transfers, token, network, start, as_of, freq)
     key = ["dt"] if isinstance(token, str) else [F.col("contract_address").alias("address"), "dt"]
     addrs = _origin_addresses(t, *key)
@@ -58,7 +58,7 @@ def active_addresses(transfers: DataFrame, token, start, as_of=None, freq: str =
 
 def active_addresses_all_tokens(transfers: DataFrame, network: str, start, as_of=None,
                                 freq: str = "h", approximate: bool = False,
-                                rsd: float = 0.01) -> DataFrame:
+                                rsd: float = 0.01, align: bool = False) -> DataFrame:
     """Distinct origin addresses per period for every token of a network, zero-filled.
 
     Tokens are every distinct ``contract_address`` of the network's transfers.
@@ -67,7 +67,7 @@ def active_addresses_all_tokens(transfers: DataFrame, network: str, start, as_of
     merged after the shuffle, so no (period, address) pairs are shuffled.
     Small counts are exact (the sketch starts in a sparse, exact mode).
     """
-    period_unit(freq)
+    start = resolve_start(start, freq, align)
     net = on_network(transfers, network)
     tokens = net.select(F.col("contract_address").alias("address")).distinct()
     t = net.where(scan_bounds("block_timestamp", start, as_of, freq)).withColumn(
@@ -83,7 +83,7 @@ def active_addresses_all_tokens(transfers: DataFrame, network: str, start, as_of
 
 
 def transactions_overtime(transfers: DataFrame, token, start, as_of=None, freq: str = "h",
-                          network: str | None = None) -> DataFrame:
+                          network: str | None = None, align: bool = False) -> DataFrame:
     """How many distinct values the period's sender count and receiver count take.
 
     With ``a`` distinct ``origin_from_address`` and ``b`` distinct
@@ -92,6 +92,7 @@ def transactions_overtime(transfers: DataFrame, token, start, as_of=None, freq:
     series has always had; it is not a transaction count (see
     :func:`transactions_per_period` for that).
     """
+    start = resolve_start(start, freq, align)
     t, tokens = _token_window(transfers, token, network, start, as_of, freq)
     single = isinstance(token, str)
     keys = ["dt"] if single else [F.col("contract_address").alias("address"), "dt"]
@@ -107,8 +108,9 @@ def transactions_overtime(transfers: DataFrame, token, start, as_of=None, freq:
 
 
 def transactions_per_period(transfers: DataFrame, token, start, as_of=None, freq: str = "h",
-                            network: str | None = None) -> DataFrame:
+                            network: str | None = None, align: bool = False) -> DataFrame:
     """Distinct transactions (``tx_hash``) moving a token per period, zero-filled."""
+    start = resolve_start(start, freq, align)
     t, tokens = _token_window(transfers, token, network, start, as_of, freq)
     single = isinstance(token, str)
     keys = ["dt"] if single else [F.col("contract_address").alias("address"), "dt"]

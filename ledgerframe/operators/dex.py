@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.time import period_unit, scan_bounds, time_bucket
+from ledgerframe.functions.time import period_unit, resolve_start, scan_bounds, time_bucket
 from ledgerframe.operators._series import fill_over_spine
 from ledgerframe.sources.tables import address_list, on_network
 
@@ -65,15 +65,17 @@ def token_dex_stats(
     as_of=None,
     freq: str = "h",
     network: str | None = None,
+    align: bool = False,
 ) -> DataFrame:
     """Buy and sell volume, order counts and mean sizes per period, zero-filled.
 
     ``token`` is one address (result columns ``dt`` plus the six measures,
     ordered by ``dt`` descending) or a list of addresses (a leading ``address``
     column, one series per listed token).  Addresses given are lower-cased;
-    stored values are compared as they are.
+    stored values are compared as they are.  ``align=True`` moves a start
+    that is not on a period boundary back to the start of its period.
     """
-    period_unit(freq)
+    start = resolve_start(start, freq, align)
     single = isinstance(token, str)
     tokens = address_list(token)
     s = on_network(swaps, network).where(scan_bounds("block_timestamp", start, as_of, freq))
@@ -98,6 +100,7 @@ def token_dex_stats_all_tokens(
     start,
     as_of=None,
     freq: str = "h",
+    align: bool = False,
 ) -> DataFrame:
     """The token DEX stats series of every token seen on a network, in one job.
 
@@ -105,7 +108,7 @@ def token_dex_stats_all_tokens(
     swaps, as stored.  Partial aggregation runs before the shuffle, so a hot
     token adds at most one row per period per input partition to it.
     """
-    period_unit(freq)
+    start = resolve_start(start, freq, align)
     net = on_network(swaps, network)
     tokens = (
         net.select(F.explode(F.array("token_in", "token_out")).alias("address"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerframe.functions.time import (
     period_step,
     period_unit,
+    resolve_start,
     scan_bounds,
     spine_column,
     time_bucket,
@@ -54,7 +55,7 @@ def bucket_balance(balance_deltas: DataFrame, network: str | None = None, freq:
 
 
 def balance_forward_fill(balance_deltas: DataFrame, network: str | None, start, as_of=None,
-                         freq: str = "h") -> DataFrame:
+                         freq: str = "h", align: bool = False) -> DataFrame:
     """Balance of every holder and token at every spine period, carried forward.
 
     Each (holder, token) pair starts at the first spine period in which it has
@@ -64,7 +65,7 @@ def balance_forward_fill(balance_deltas: DataFrame, network: str | None, start,
     periods up to the pair's next observation, so only the output is produced
     and no grid is shuffled.
     """
-    period_unit(freq)
+    start = resolve_start(start, freq, align)
     spark = balance_deltas.sparkSession
     means = (
         on_network(balance_deltas, network)
@@ -94,7 +95,7 @@ def _price_key(key: str) -> str:
 
 def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: DataFrame,
              network: str, pool, start, as_of=None, freq: str = "h", *,
-             key: str = "symbol", seed: bool = False) -> DataFrame:
+             key: str = "symbol", seed: bool = False, align: bool = False) -> DataFrame:
     """Balance and value locked of a pool's two largest holdings per period.
 
     1. The holdings are the pool's two rows of ``current_balances`` with the
@@ -115,9 +116,10 @@ def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: Dat
     ``pool`` is one address (columns ``dt, symbol|contract_address,
     current_bal, tvl, total_tvl`` ordered by ``dt`` descending), a list of
     addresses, or ``None`` for every holder with a valued holding; the last two
-    add a leading ``address`` column.
+    add a leading ``address`` column.  ``align=True`` moves an off-boundary
+    start back to the start of its period.
     """
-    period_unit(freq)
+    start = resolve_start(start, freq, align)
     single = isinstance(pool, str)
     out = _pool_tvl(current_balances, balance_deltas, prices, network,
                     None if pool is None else address_list(pool), start, as_of, freq, key, seed)

@@ -290,3 +290,28 @@ def test_wallet_daily_net_flows_self_transfer_counts_once(spark):
     w1 = rows[("0xw", "0xt", D1)]
     assert (w1.inflow_usd, w1.outflow_usd, w1.net_usd, w1.transfers) == (10.0, 4.0, 6.0, 2)
     assert ("0xw", "0xt", D3) in rows
+
+
+def test_align_moves_start_to_its_period(spark):
+    s = _dex_case(spark)
+    with pytest.warns(UserWarning):
+        zero = dex.token_dex_stats(s, "0xt", "2024-01-01 06:00:00", AS_OF, "d", network="eth").collect()
+    assert all(r.buy_orders == 0 for r in zero)
+    aligned = dex.token_dex_stats(s, "0xt", "2024-01-01 06:00:00", AS_OF, "d", network="eth", align=True).collect()
+    assert [tuple(r) for r in aligned] == [tuple(r) for r in dex.token_dex_stats(s, "0xt", START, AS_OF, "d", network="eth").collect()]
+
+
+@pytest.mark.parametrize("freq,text,want", [
+    ("h", "2024-05-08 13:45:10", "2024-05-08 13:00:00"),
+    ("d", "2024-05-08 13:45:10", "2024-05-08 00:00:00"),
+    ("w", "2024-05-08 13:45:10", "2024-05-06 00:00:00"),
+    ("m", "2024-05-08 13:45:10", "2024-05-01 00:00:00"),
+    ("q", "2024-05-08 13:45:10", "2024-04-01 00:00:00"),
+    ("y", "2024-05-08 13:45:10", "2024-01-01 00:00:00"),
+])
+def test_start_truncation_matches_spark(spark, freq, text, want):
+    from ledgerframe.functions.time import resolve_start, time_bucket, to_ts
+
+    assert resolve_start(text, freq, align=True) == want
+    got = spark.range(1).select(time_bucket(to_ts(text), freq).alias("t")).first().t
+    assert got == ts(want)
