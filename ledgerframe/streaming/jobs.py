@@ -11,6 +11,8 @@ dropped so it stays bounded.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +36,34 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return r.parquet(folder)
 
 
-def _start(writer, checkpoint: str, available_now: bool):
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions while a streaming query is being started.
+
+    A stateful stream fixes its number of state partitions when its
+    checkpoint is first started (later starts keep it), so it is sized for the
+    stream's volume rather than for batch jobs.  The session setting is
+    restored once the query has taken its own copy.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def _start(writer, checkpoint: str, available_now: bool, spark: SparkSession | None = None,
+           state_partitions: int | None = None):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if spark is None:
+        return writer.start()
+    with _shuffle_partitions(spark, state_partitions):
+        return writer.start()
 
 
 # -- transfers -----------------------------------------------------------------
@@ -54,7 +80,8 @@ def unique_transfers(transfers: DataFrame, lateness: str = LATENESS) -> DataFram
 
 
 def start_transfers_ingest(transfers: DataFrame, output: str, checkpoint: str,
-                           lateness: str = LATENESS, available_now: bool = False):
+                           lateness: str = LATENESS, available_now: bool = False,
+                           state_partitions: int | None = None):
     """Continuously append unique transfers to the Parquet table at ``output``.
 
     The file sink commits each batch in its own log, so readers of
@@ -63,7 +90,7 @@ def start_transfers_ingest(transfers: DataFrame, output: str, checkpoint: str,
     cols = schemas.TOKEN_TRANSFERS.fieldNames()
     stream = unique_transfers(transfers.select(*cols), lateness)
     writer = stream.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, transfers.sparkSession, state_partitions)
 
 
 # -- hourly DEX volume -----------------------------------------------------------
@@ -94,7 +121,7 @@ def hourly_volume_deltas(swaps: DataFrame) -> DataFrame:
 
 
 def start_dex_volume(swaps: DataFrame, changes: str, checkpoint: str, lateness: str = LATENESS,
-                     available_now: bool = False):
+                     available_now: bool = False, state_partitions: int | None = None):
     """Continuously maintain hourly buy and sell volume per token.
 
     Swaps are de-duplicated on ``ez_dex_swaps_id`` in the stream's state;
@@ -110,7 +137,7 @@ def start_dex_volume(swaps: DataFrame, changes: str, checkpoint: str, lateness:
         write_batch(hourly_volume_deltas(batch), changes, batch_id)
 
     writer = unique.writeStream.foreachBatch(add).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, swaps.sparkSession, state_partitions)
 
 
 def hourly_dex_volume(spark: SparkSession, changes: str) -> DataFrame:
@@ -137,7 +164,8 @@ ADDRESS_CHANGES = T.StructType(
 
 
 def start_active_addresses(transfers: DataFrame, changes: str, checkpoint: str,
-                           lateness: str = "31 days", available_now: bool = False):
+                           lateness: str = "31 days", available_now: bool = False,
+                           state_partitions: int | None = None):
     """Continuously maintain daily distinct origin addresses per token.
 
     Each (network, token, day, address) is kept once by the stream's state,
@@ -164,7 +192,7 @@ def start_active_addresses(transfers: DataFrame, changes: str, checkpoint: str,
         write_batch(counts, changes, batch_id)
 
     writer = addrs.writeStream.foreachBatch(add).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, transfers.sparkSession, state_partitions)
 
 
 def daily_active_addresses(spark: SparkSession, changes: str) -> DataFrame:
@@ -249,8 +277,9 @@ def wallet_flows_stream(transfers: DataFrame, swaps: DataFrame, wallets, tokens,
 
 
 def start_wallet_flows(transfers: DataFrame, swaps: DataFrame, wallets, tokens, output: str,
-                       checkpoint: str, freq: str = "d", available_now: bool = False, **kw):
+                       checkpoint: str, freq: str = "d", available_now: bool = False,
+                       state_partitions: int | None = None, **kw):
     """Continuously append tracked wallets' non-swap flows to the table at ``output``."""
     flows = wallet_flows_stream(transfers, swaps, wallets, tokens, freq, **kw)
     writer = flows.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, transfers.sparkSession, state_partitions)
