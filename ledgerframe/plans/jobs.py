@@ -17,6 +17,7 @@ from ledgerframe.operators import activity, audit, dex, pools, prices, tokens, w
 from ledgerframe.plans import ingest, upsert
 from ledgerframe.session import new_work_dir, use_utc
 from ledgerframe.sources import csv_sink, decoders, payloads as plog
+from ledgerframe.sources.snapshots import read_latest, write_version
 from ledgerframe.sources.tables import CHAIN_TABLE_SCAN_SQL
 from ledgerframe.sources.tables import chain_table_scan as _scan
 from ledgerframe.sources.tables import read_table
@@ -45,10 +46,18 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str):
 
 
 def token_dex_stats(spark: SparkSession, tables_dir: str, *, network=NETWORK, token=TOKEN,
-                    start=START, as_of=AS_OF, freq=FREQ) -> DataFrame:
-    """Daily buy/sell statistics of one token, zero-filled, newest first."""
+                    start=START, as_of=AS_OF, freq=FREQ, output: str | None = None) -> DataFrame:
+    """Daily buy/sell statistics of one token, zero-filled, newest first.
+
+    The series is written as a new version of the table at ``output``
+    (default: a fresh folder under the shared checkpoint folder) and the
+    written table is returned.
+    """
     (swaps,) = _tables(spark, tables_dir, "dex_swaps")
-    return dex.token_dex_stats(swaps, token, start, as_of, freq, network=network)
+    series = dex.token_dex_stats(swaps, token, start, as_of, freq, network=network)
+    root = output or new_work_dir(spark, "token_dex_stats")
+    write_version(series, root)
+    return read_latest(spark, root, series.schema).orderBy(F.col("dt").desc())
 
 
 def token_dex_stats_all_tokens(spark: SparkSession, tables_dir: str, *, network=NETWORK,

@@ -115,3 +115,38 @@ def test_no_python_or_cartesian_nodes(spark, name):
     text = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name}: {bad}"
+
+
+def test_token_series_is_written_as_a_table(spark, scratch):
+    from ledgerframe.sources.snapshots import versions
+
+    out = jobs.token_dex_stats(spark, data_dir("sf0.001"), output=f"{scratch}/series")
+    rows = out.collect()
+    assert len(versions(spark, f"{scratch}/series")) == 1
+    assert [r.dt for r in rows] == sorted((r.dt for r in rows), reverse=True)
+    with pytest.raises(ValueError):
+        jobs.token_dex_stats(spark, data_dir("sf0.001"), freq="minute", output=f"{scratch}/bad")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_quartiles_are_within_one_rank(spark, scale):
+    import math
+
+    import pyarrow.parquet as pq
+
+    est = {(r.token_address, r.day): (r.p25, r.p50, r.p75)
+           for r in jobs.token_price_quantiles_approx(spark, data_dir(scale)).collect()}
+    groups = {}
+    for r in pq.read_table(f"{data_dir(scale)}/prices_hourly.parquet").to_pylist():
+        if r["network"] == jobs.NETWORK and r["price"] is not None:
+            day = r["hour"].astimezone(dt.timezone.utc).replace(tzinfo=None, hour=0, minute=0, second=0, microsecond=0)
+            groups.setdefault((r["token_address"], day), []).append(r["price"])
+    assert set(est) == set(groups)
+    for key, prices in groups.items():
+        prices.sort()
+        n = len(prices)
+        slack = max(1, math.ceil(0.01 * n))
+        for q, got in zip((0.25, 0.5, 0.75), est[key]):
+            exact = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, p in enumerate(prices) if p == got]
+            assert ranks and min(abs(k - exact) for k in ranks) <= slack, (key, q, got)
