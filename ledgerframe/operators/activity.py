@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.time import period_unit, resolve_start, scan_bounds, time_bucket
 from ledgerframe.operators._series import fill_over_spine
-from ledgerframe.sources.tables import address_list, on_network
+from ledgerframe.sources.tables import address_keys, on_network, restrict
 
 
 def _token_window(transfers, token, network, start, as_of, freq):
-    tokens = address_list(token)
     t = on_network(transfers, network).where(scan_bounds("block_timestamp", start, as_of, freq))
-    t = t.where(F.col("contract_address").isin(tokens) if tokens else F.lit(False))
-    return t.withColumn("dt", time_bucket("block_timestamp", freq)), tokens
+    t = restrict(t, "contract_address", token)
+    return t.withColumn("dt", time_bucket("block_timestamp", freq)), token
 
 
 def _origin_addresses(df: DataFrame, *keys: str) -> DataFrame:
@@ -34,7 +33,7 @@ def _finish(agg, measures, token, tokens, transfers, start, as_of, freq, ascendi
     if isinstance(token, str):
         out = fill_over_spine(agg, measures, start, as_of, freq)
         return out.orderBy(F.col("dt").asc() if ascending else F.col("dt").desc())
-    keys = transfers.sparkSession.createDataFrame([(t,) for t in tokens], "address string")
+    keys = address_keys(transfers.sparkSession, tokens)
     return fill_over_spine(agg, measures, start, as_of, freq, keys=keys)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.time import period_unit, resolve_start, scan_bounds, time_bucket
 from ledgerframe.operators._series import fill_over_spine
-from ledgerframe.sources.tables import address_list, on_network
+from ledgerframe.sources.tables import address_keys, address_list, on_network, restrict
 
 DEX_STATS_COLUMNS = [
     "buying_volume",
@@ -70,27 +70,25 @@ def token_dex_stats(
     """Buy and sell volume, order counts and mean sizes per period, zero-filled.
 
     ``token`` is one address (result columns ``dt`` plus the six measures,
-    ordered by ``dt`` descending) or a list of addresses (a leading ``address``
-    column, one series per listed token).  Addresses given are lower-cased;
+    ordered by ``dt`` descending), or a list or one-column DataFrame of
+    addresses (a leading ``address`` column, one series per listed token).  Addresses given are lower-cased;
     stored values are compared as they are.  ``align=True`` moves a start
     that is not on a period boundary back to the start of its period.
     """
     start = resolve_start(start, freq, align)
     single = isinstance(token, str)
-    tokens = address_list(token)
     s = on_network(swaps, network).where(scan_bounds("block_timestamp", start, as_of, freq))
-    if not tokens:
-        s = s.where(F.lit(False))
-    else:
-        s = s.where(F.col("token_in").isin(tokens) | F.col("token_out").isin(tokens))
-    legs = swap_legs(s).where(F.col("address").isin(tokens) if tokens else F.lit(False))
+    if not isinstance(token, DataFrame):
+        tokens = address_list(token)
+        s = s.where((F.col("token_in").isin(tokens) | F.col("token_out").isin(tokens)) if tokens else F.lit(False))
+    legs = restrict(swap_legs(s), "address", token)
     legs = legs.withColumn("dt", time_bucket("block_timestamp", freq))
     if single:
         agg = legs.groupBy("dt").agg(*_leg_measures())
         out = fill_over_spine(agg, _ZERO, start, as_of, freq)
         return out.orderBy(F.col("dt").desc())
     agg = legs.groupBy("address", "dt").agg(*_leg_measures())
-    keys = swaps.sparkSession.createDataFrame([(t,) for t in tokens], "address string")
+    keys = address_keys(swaps.sparkSession, token)
     return fill_over_spine(agg, _ZERO, start, as_of, freq, keys=keys)
 
 

@@ -19,7 +19,7 @@ from ledgerframe.functions.time import (
     time_spine,
     to_ts,
 )
-from ledgerframe.sources.tables import address_list, on_network
+from ledgerframe.sources.tables import address_list, on_network, restrict
 
 
 def top_holdings(balances: DataFrame, network: str | None = None, k: int = 2,
@@ -33,8 +33,7 @@ def top_holdings(balances: DataFrame, network: str | None = None, k: int = 2,
     """
     b = on_network(balances, network).where(F.col("usd_value_now").isNotNull())
     if holders is not None:
-        listed = address_list(holders)
-        b = b.where(F.col("user_address").isin(listed) if listed else F.lit(False))
+        b = restrict(b, "user_address", holders)
     w = Window.partitionBy("user_address").orderBy(
         F.col("usd_value_now").desc(), F.col("contract_address").asc()
     )
@@ -114,15 +113,15 @@ def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: Dat
        of the period.
 
     ``pool`` is one address (columns ``dt, symbol|contract_address,
-    current_bal, tvl, total_tvl`` ordered by ``dt`` descending), a list of
-    addresses, or ``None`` for every holder with a valued holding; the last two
-    add a leading ``address`` column.  ``align=True`` moves an off-boundary
+    current_bal, tvl, total_tvl`` ordered by ``dt`` descending), a list or
+    one-column DataFrame of addresses, or ``None`` for every holder with a
+    valued holding; the last three add a leading ``address`` column.  ``align=True`` moves an off-boundary
     start back to the start of its period.
     """
     start = resolve_start(start, freq, align)
     single = isinstance(pool, str)
-    out = _pool_tvl(current_balances, balance_deltas, prices, network,
-                    None if pool is None else address_list(pool), start, as_of, freq, key, seed)
+    pools = pool if pool is None or isinstance(pool, DataFrame) else address_list(pool)
+    out = _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, as_of, freq, key, seed)
     if single:
         kc = _price_key(key)
         return out.select("dt", kc, "current_bal", "tvl", "total_tvl").orderBy(
@@ -134,7 +133,7 @@ def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: Dat
 def _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, as_of, freq,
               key, seed):
     kc = _price_key(key)
-    listed = pools is not None
+    listed = pools is not None and not isinstance(pools, DataFrame)
     hold = top_holdings(current_balances, network, k=2, holders=pools).select(
         F.col("user_address").alias("address"), "contract_address", "symbol"
     )
@@ -145,8 +144,8 @@ def _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, a
     contracts = hold.select("address", "contract_address")
 
     bd = on_network(balance_deltas, network)
-    if listed:
-        bd = bd.where(F.col("user_address").isin(pools) if pools else F.lit(False))
+    if pools is not None:
+        bd = restrict(bd, "user_address", pools)
 
     def bucket_means(rows: DataFrame) -> DataFrame:
         # Pre-aggregate per holder, contract and period before any join, so a

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.time import period_unit, time_bucket, to_ts
-from ledgerframe.sources.tables import address_list, on_network
+from ledgerframe.sources.tables import on_network, restrict
 
 START_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -38,10 +38,7 @@ def token_prices(prices: DataFrame, tokens, start: str, freq: str = "h",
     check_start(start)
     if stat not in ("mean", "median"):
         raise ValueError("stat must be 'mean' or 'median'")
-    listed = address_list(tokens)
-    p = on_network(prices, network).where(
-        F.col("token_address").isin(listed) if listed else F.lit(False)
-    )
+    p = restrict(on_network(prices, network), "token_address", tokens)
     p = p.where(F.col("hour") >= F.date_trunc(unit, to_ts(start)))
     measure = F.avg("price") if stat == "mean" else F.median("price")
     return (

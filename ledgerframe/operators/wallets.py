@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.time import period_unit, time_bucket
-from ledgerframe.sources.tables import address_list, on_network
+from ledgerframe.sources.tables import address_list, on_network, restrict
 
 
 def swap_hashes(swaps: DataFrame) -> DataFrame:
@@ -88,15 +88,18 @@ def wallet_flows(transfers: DataFrame, swaps: DataFrame, wallet, tokens, freq: s
     not part of a swap transaction.  An inflow is a transfer to the wallet; an
     outflow is a transfer from it, negated; a transfer to oneself gives both.
     Nothing is aggregated.  One wallet gives ``dt, symbol, amount_usd,
-    transaction_type`` ordered by ``dt``; a list adds a leading ``address``.
+    transaction_type`` ordered by ``dt``; a list or a one-column DataFrame of
+    wallets adds a leading ``address``.
     An empty token list gives an empty, typed result.
     """
     period_unit(freq)
+    if isinstance(wallet, DataFrame):
+        flows = wallet_flows_all_wallets(transfers, swaps, tokens, freq, network, null_aware)
+        return restrict(flows, "address", wallet)
     single = isinstance(wallet, str)
     wallets = address_list(wallet)
-    listed = address_list(tokens)
     t = on_network(transfers, network).where(F.col("amount_usd").isNotNull())
-    t = t.where(F.col("contract_address").isin(listed) if listed else F.lit(False))
+    t = restrict(t, "contract_address", tokens)
     t = t.where(
         (F.col("to_address").isin(wallets) | F.col("from_address").isin(wallets)) if wallets else F.lit(False)
     )
@@ -111,9 +114,8 @@ def wallet_flows_all_wallets(transfers: DataFrame, swaps: DataFrame, tokens, fre
                              network: str | None = None, null_aware: bool = True) -> DataFrame:
     """Non-swap USD inflows and outflows of every wallet in the listed tokens."""
     period_unit(freq)
-    listed = address_list(tokens)
     t = on_network(transfers, network).where(F.col("amount_usd").isNotNull())
-    t = t.where(F.col("contract_address").isin(listed) if listed else F.lit(False))
+    t = restrict(t, "contract_address", tokens)
     t = not_in_swaps(t, on_network(swaps, network), null_aware)
     return _flows(t, F.col("to_address"), F.col("from_address"), freq, with_address=True)
 

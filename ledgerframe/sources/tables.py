@@ -80,3 +80,28 @@ SELECT ez_dex_swaps_id, tx_hash, block_timestamp AT TIME ZONE 'UTC' AS block_tim
        amount_in, amount_out, network, inserted_timestamp AT TIME ZONE 'UTC' AS inserted_timestamp
 FROM dex_swaps WHERE network = '$network'
 """
+
+
+def address_keys(spark: SparkSession, addresses, name: str = "address") -> DataFrame:
+    """Distinct lower-cased addresses as a one-column relation.
+
+    ``addresses`` is one address, a list, or a DataFrame whose first column
+    holds addresses (for sets too large to pass as a literal list).
+    """
+    if isinstance(addresses, DataFrame):
+        c = F.lower(F.col(addresses.columns[0]))
+        return addresses.select(c.alias(name)).where(F.col(name).isNotNull()).distinct()
+    return address_set(spark, addresses, name)
+
+
+def restrict(df: DataFrame, col: str, addresses) -> DataFrame:
+    """Rows whose ``col`` is one of ``addresses`` (compared with the lower-cased set).
+
+    A list becomes an ``IN`` filter that reaches the Parquet scan; a
+    DataFrame becomes a semi join, which adaptive execution broadcasts when
+    its measured size is small and shuffles otherwise.
+    """
+    if isinstance(addresses, DataFrame):
+        keys = address_keys(df.sparkSession, addresses, "_key")
+        return df.join(keys, F.col(col) == F.col("_key"), "left_semi")
+    return df.where(in_list(col, addresses))

@@ -315,3 +315,27 @@ def test_start_truncation_matches_spark(spark, freq, text, want):
     assert resolve_start(text, freq, align=True) == want
     got = spark.range(1).select(time_bucket(to_ts(text), freq).alias("t")).first().t
     assert got == ts(want)
+
+
+def test_address_frames_equal_address_lists(spark):
+    s = _dex_case(spark)
+    keys = spark.createDataFrame([("0xT",), ("0xu",), (None,)], "a string")
+    as_list = dex.token_dex_stats(s, ["0xt", "0xu"], START, AS_OF, "d", network="eth")
+    as_frame = dex.token_dex_stats(s, keys, START, AS_OF, "d", network="eth")
+    assert sorted(map(tuple, as_frame.collect())) == sorted(map(tuple, as_list.collect()))
+
+    t = _origin_case(spark)
+    one = spark.createDataFrame([("0xt",)], "a string")
+    assert sorted(map(tuple, activity.active_addresses(t, one, START, AS_OF, "d", network="eth").collect())) == \
+        sorted(map(tuple, activity.active_addresses(t, ["0xt"], START, AS_OF, "d", network="eth").collect()))
+
+    cb, bd, px = _pool_case(spark)
+    pf = spark.createDataFrame([("0xPOOL",)], "a string")
+    assert sorted(map(tuple, pools.pool_tvl(cb, bd, px, "eth", pf, START, AS_OF, "d").collect()), key=str) == \
+        sorted(map(tuple, pools.pool_tvl(cb, bd, px, "eth", ["0xpool"], START, AS_OF, "d").collect()), key=str)
+
+    tw, sw = _wallet_case(spark)
+    wf = spark.createDataFrame([("0xW",)], "a string")
+    got = wallets.wallet_flows(tw, sw, wf, spark.createDataFrame([("0xt",)], "a string"), "d", "eth")
+    want = wallets.wallet_flows(tw, sw, ["0xw"], ["0xt"], "d", "eth")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
