@@ -107,3 +107,32 @@ def coin_list_contracts(payloads: DataFrame, chain_map: DataFrame) -> DataFrame:
         .select("coin", "symbol", "network", F.when(address != F.lit(""), address).alias("contract_address"))
         .distinct()
     )
+
+
+# DuckDB statements of the coin document lookups, for testing them.
+_COIN_DOCS = """
+WITH c AS (
+  SELECT request['coin'] AS coin, body FROM payloads
+  WHERE source = 'coin_detail' AND status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request['coin'] ORDER BY fetched_at DESC, request_id DESC) = 1
+)"""
+
+TOKEN_USD_PRICE_SQL = _COIN_DOCS + """
+SELECT coin,
+       CASE WHEN json_extract(body, '$.market_data.current_price.usd') IS NULL THEN 1.0
+            WHEN json_type(json_extract(body, '$.market_data.current_price.usd')) = 'NULL' THEN NULL
+            ELSE TRY_CAST(json_extract_string(body, '$.market_data.current_price.usd') AS DOUBLE) END AS usd_price
+FROM c
+"""
+
+TOKEN_CONTRACTS_SQL = _COIN_DOCS + """
+, p AS (
+  SELECT coin, TRY_CAST(json_extract(body, '$.platforms') AS MAP(VARCHAR, VARCHAR)) AS pl FROM c
+  WHERE json_type(json_extract(body, '$.platforms')) = 'OBJECT'
+), k AS (
+  SELECT coin, unnest(map_keys(pl)) AS k, unnest(map_values(pl)) AS v, generate_subscripts(map_keys(pl), 1) AS pos
+  FROM p
+), m AS (SELECT coin, network, v AS contract_address, pos FROM k JOIN chain_map ON platform = k)
+SELECT coin, network, contract_address FROM m
+QUALIFY row_number() OVER (PARTITION BY coin, network ORDER BY pos DESC) = 1
+"""

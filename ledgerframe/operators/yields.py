@@ -82,3 +82,27 @@ SELECT TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp,
 FROM e WHERE pool = '$yield_pool'
 ORDER BY 1 NULLS LAST
 """
+
+YIELD_RESEARCH_SQL = """
+WITH snaps AS (
+  SELECT request_id, fetched_at, body FROM payloads
+  WHERE source = 'pool_snapshot' AND status = 200 AND json_valid(body)
+), newest AS (SELECT request_id, body FROM snaps ORDER BY fetched_at DESC, request_id DESC LIMIT 1),
+p AS (
+  SELECT unnest(json_extract(body, '$.data[*]')) AS e FROM newest
+  WHERE json_type(json_extract(body, '$.data')) = 'ARRAY'
+), screen AS (
+  SELECT e->>'pool' AS pool,
+         row_number() OVER (ORDER BY TRY_CAST(e->>'apyPct7D' AS DOUBLE) DESC NULLS LAST, e->>'pool' ASC NULLS FIRST) AS rank
+  FROM p WHERE TRY_CAST(e->>'stablecoin' AS BOOLEAN) AND TRY_CAST(e->>'volumeUsd7d' AS DOUBLE) > $threshold
+), chosen AS (
+  SELECT * FROM payloads WHERE source = 'pool_yield' AND status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), h AS (
+  SELECT request['pool'] AS pool, unnest(json_extract(body, '$.data[*]')) AS r FROM chosen
+  WHERE json_type(json_extract(body, '$.data')) = 'ARRAY'
+)
+SELECT s.rank::INTEGER AS screen_rank, h.pool, TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp,
+       TRY_CAST(r->>'apy' AS DOUBLE) AS apy
+FROM h JOIN screen s ON s.pool = h.pool WHERE s.rank <= $k_screen
+"""

@@ -452,6 +452,7 @@ def _sql_params(overrides: dict) -> dict:
         "k_screen": yields.TOP_K,
         "threshold": repr(float(yields.VOLUME_THRESHOLD)),
         "yield_pool": YIELD_POOL,
+        "saved_query": SAVED_QUERY,
     }
     params.update({k: v for k, v in overrides.items() if k != "freq"})
     return params
@@ -499,6 +500,18 @@ REFERENCE_SQL = {
     "asset_platforms": (decoders.ASSET_PLATFORMS_SQL, {}),
     "pool_screen": (yields.POOL_SCREEN_SQL, {}),
     "filter_pools": (yields.FILTER_POOLS_SQL, {}),
+    "saved_query_latest": (decoders.SAVED_QUERY_LATEST_SQL, {}),
+    "csv_export": (decoders.SAVED_QUERY_LATEST_SQL.rstrip() + "\nWHERE query_num = '$saved_query'\n", {}),
+    "query_result_rows": (decoders.QUERY_RESULT_ROWS_SQL, {}),
+    "coin_markets": (decoders.COIN_MARKETS_SQL, {}),
+    "vault_apy_history": (decoders.VAULT_APY_HISTORY_SQL, {}),
+    "macro_observations": (decoders.MACRO_OBSERVATIONS_SQL, {}),
+    "macro_series": (decoders.MACRO_SERIES_SQL, {}),
+    "coin_price_daily_close": (decoders.COIN_PRICE_DAILY_CLOSE_SQL, {}),
+    "token_usd_price": (tokens.TOKEN_USD_PRICE_SQL, {}),
+    "token_contracts": (tokens.TOKEN_CONTRACTS_SQL, {}),
+    "yield_research": (yields.YIELD_RESEARCH_SQL, {}),
+    "pool_yield_upsert": (upsert.POOL_YIELD_UPSERT_SQL, {}),
 }
 
 

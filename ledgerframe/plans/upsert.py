@@ -129,3 +129,22 @@ SELECT coalesce(c.user_address, n.user_address) AS user_address,
 FROM current_balances c FULL OUTER JOIN n
   ON c.network = n.network AND c.user_address = n.user_address AND c.contract_address = n.contract_address
 """
+
+# DuckDB statement of a pool yield table built in one merge.
+POOL_YIELD_UPSERT_SQL = """
+WITH chosen AS (
+  SELECT * FROM payloads WHERE source = 'pool_yield' AND status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), e AS (
+  SELECT request['pool'] AS pool, request_id, fetched_at,
+         unnest(json_extract(body, '$.data[*]')) AS r, generate_subscripts(json_extract(body, '$.data[*]'), 1) AS pos
+  FROM chosen WHERE json_type(json_extract(body, '$.data')) = 'ARRAY'
+), x AS (
+  SELECT pool, TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp,
+         TRY_CAST(r->>'apy' AS DOUBLE) AS apy, TRY_CAST(r->>'tvlUsd' AS DOUBLE) AS tvlUsd,
+         fetched_at AT TIME ZONE 'UTC' AS fetched_at, request_id, pos
+  FROM e
+)
+SELECT pool, timestamp, apy, tvlUsd, fetched_at FROM x WHERE timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pool, timestamp ORDER BY fetched_at DESC, request_id DESC, pos DESC) = 1
+"""

@@ -415,3 +415,132 @@ SELECT request_id, e->>'id' AS id, TRY_CAST(e->>'chain_identifier' AS BIGINT) AS
        e->>'name' AS name, e->>'shortname' AS shortname
 FROM p
 """
+
+SAVED_QUERY_LATEST_SQL = """
+WITH c AS (
+  SELECT request['query_num'] AS query_num, request_id, fetched_at, body FROM payloads
+  WHERE source = 'saved_query' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.result.rows')) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY request['query_num'] ORDER BY fetched_at DESC, request_id DESC) = 1
+), r AS (
+  SELECT query_num, json_extract_string(body, '$.execution_id') AS execution_id,
+         unnest(json_extract(body, '$.result.rows[*]')) AS e,
+         generate_subscripts(json_extract(body, '$.result.rows[*]'), 1) AS i
+  FROM c
+)
+SELECT query_num, execution_id, i::INTEGER AS row_number, TRY_CAST(e->>'day' AS DATE) AS day,
+       e->>'protocol' AS protocol, TRY_CAST(e->>'volume_usd' AS DOUBLE) AS volume_usd, e->>'note' AS note
+FROM r
+"""
+
+QUERY_RESULT_ROWS_SQL = """
+WITH c AS (
+  SELECT * FROM payloads
+  WHERE source = 'warehouse_query' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.result.rows')) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY request_id, page ORDER BY fetched_at DESC) = 1
+), g AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY page) AS k FROM c
+  WHERE page >= 1 AND json_array_length(json_extract(body, '$.result.rows')) > 0
+), r AS (
+  SELECT request['query_run_id'] AS query_run_id, page,
+         unnest(json_extract(body, '$.result.rows[*]')) AS e,
+         generate_subscripts(json_extract(body, '$.result.rows[*]'), 1) AS i
+  FROM g WHERE page = k
+)
+SELECT query_run_id, page, i::INTEGER AS row_number, TRY_CAST(e->>'DT' AS TIMESTAMP) AS dt,
+       TRY_CAST(e->>'BUYING_VOLUME' AS DOUBLE) AS buying_volume, TRY_CAST(e->>'SELLING_VOLUME' AS DOUBLE) AS selling_volume,
+       TRY_CAST(e->>'BUY_ORDERS' AS BIGINT) AS buy_orders, TRY_CAST(e->>'SELL_ORDERS' AS BIGINT) AS sell_orders
+FROM r
+"""
+
+COIN_MARKETS_SQL = """
+WITH c AS (
+  SELECT * FROM payloads WHERE source = 'coin_markets' AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY request_id, page ORDER BY fetched_at DESC, body DESC) = 1
+), g AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY page) AS k FROM c
+  WHERE page >= 1 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY' AND json_array_length(body::JSON) > 0
+), r AS (
+  SELECT request_id, request, page, unnest(json_extract(body, '$[*]')) AS e FROM g WHERE page = k
+)
+SELECT request_id,
+       CASE WHEN request['ids'] IS NOT NULL THEN 'ids' WHEN cardinality(request) = 0 THEN 'all' ELSE 'category' END AS mode,
+       page, e->>'id' AS id, e->>'symbol' AS symbol, TRY_CAST(e->>'current_price' AS DOUBLE) AS current_price,
+       TRY_CAST(e->>'market_cap' AS DOUBLE) AS market_cap,
+       TRY_CAST(e->>'fully_diluted_valuation' AS DOUBLE) AS fully_diluted_valuation,
+       TRY_CAST(e->>'total_volume' AS DOUBLE) AS total_volume
+FROM r
+"""
+
+VAULT_APY_HISTORY_SQL = """
+WITH c AS (
+  SELECT * FROM payloads WHERE source = 'vault_apy' AND status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_id, page ORDER BY fetched_at DESC) = 1
+), p AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY page) - 1 AS k,
+         coalesce(TRY_CAST(json_extract_string(body, '$.next_page') AS BIGINT), 0) = 0 AS term
+  FROM c WHERE page >= 0
+), q AS (
+  SELECT *, min(CASE WHEN term THEN page END) OVER (PARTITION BY request_id) AS last_page FROM p WHERE page = k
+), r AS (
+  SELECT request, page, unnest(json_extract(body, '$.data[*]')) AS e FROM q
+  WHERE (last_page IS NULL OR page <= last_page) AND json_type(json_extract(body, '$.data')) = 'ARRAY'
+)
+SELECT request['network'] AS network, request['address'] AS address, request['interval'] AS interval,
+       request['granularity'] AS granularity, page,
+       to_timestamp(TRY_CAST(e->>'timestamp' AS BIGINT)) AT TIME ZONE 'UTC' AS timestamp,
+       TRY_CAST(e->>'apy' AS DOUBLE) AS apy
+FROM r
+"""
+
+_MACRO_ROWS = """
+WITH c AS (
+  SELECT * FROM payloads
+  WHERE source = 'macro_series' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.observations')) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), o AS (SELECT request, unnest(json_extract(body, '$.observations[*]')) AS e FROM c),
+x AS (
+  SELECT request['series'] AS series, e->>'date' AS date, e->>'value' AS value,
+         CASE WHEN regexp_full_match(coalesce(e->>'date', ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(e->>'date' AS DATE) END AS d,
+         TRY_CAST(request['start_date'] AS DATE) AS lo, TRY_CAST(request['end_date'] AS DATE) AS hi,
+         request['start_date'] IS NOT NULL AND request['end_date'] IS NOT NULL AS ranged
+  FROM o
+), kept AS (SELECT * FROM x WHERE NOT ranged OR coalesce(d BETWEEN lo AND hi, FALSE))
+"""
+
+MACRO_OBSERVATIONS_SQL = _MACRO_ROWS + """
+SELECT series, date, value FROM kept
+"""
+
+MACRO_SERIES_SQL = _MACRO_ROWS + """
+SELECT series, CAST(d AS TIMESTAMP) AS date,
+       CASE WHEN regexp_full_match(trim(value), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(value) AS DOUBLE) END AS value
+FROM kept WHERE d IS NOT NULL
+"""
+
+COIN_PRICE_DAILY_CLOSE_SQL = """
+WITH chosen AS (
+  SELECT * FROM payloads
+  WHERE source = 'coin_prices' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.prices')) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), pairs AS (
+  SELECT request['coin'] AS coin, request['quote_currency'] AS quote_currency, fetched_at,
+         unnest(json_extract(body, '$.prices[*]')) AS pr FROM chosen
+), x AS (
+  SELECT coin, quote_currency, fetched_at, make_timestamp(CAST(CAST(pr->>0 AS DOUBLE) AS BIGINT) * 1000) AS ts,
+         CAST(pr->>1 AS DOUBLE) AS price FROM pairs
+), closes AS (
+  SELECT coin, quote_currency, date_trunc('day', ts) AS day, price FROM x
+  QUALIFY row_number() OVER (PARTITION BY coin, quote_currency, date_trunc('day', ts)
+                             ORDER BY ts DESC, fetched_at DESC, price DESC) = 1
+), points AS (
+  SELECT coin, quote_currency, date_trunc('day', ts) AS day, count(DISTINCT ts) AS n FROM x GROUP BY 1, 2, 3
+)
+SELECT c.coin, c.quote_currency, c.day, c.price AS close, p.n AS points
+FROM closes c JOIN points p USING (coin, quote_currency, day)
+"""
