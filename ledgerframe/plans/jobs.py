@@ -512,6 +512,8 @@ REFERENCE_SQL = {
     "token_contracts": (tokens.TOKEN_CONTRACTS_SQL, {}),
     "yield_research": (yields.YIELD_RESEARCH_SQL, {}),
     "pool_yield_upsert": (upsert.POOL_YIELD_UPSERT_SQL, {}),
+    "payload_rejects": (plog.PAYLOAD_REJECTS_SQL, {}),
+    "concat_pages": (plog.CONCAT_PAGES_SQL, {}),
 }
 
 

@@ -198,3 +198,61 @@ def concat_pages(payloads: DataFrame) -> DataFrame:
     return counted.join(totals, "request_id").select(
         "source", "request_id", "page", "elements", "request_elements"
     )
+
+
+# DuckDB statements of the response-log checks, for testing them.
+PAYLOAD_REJECTS_SQL = """
+WITH x AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM payloads
+), r AS (
+  SELECT source, request_id, page, status, fetched_at,
+    CASE
+      WHEN status <> 200 THEN 'status'
+      WHEN doc IS NULL THEN 'unparseable'
+      WHEN coalesce(json_type(json_extract(doc, '$.error')), '') = 'OBJECT' THEN 'error'
+      WHEN source IN ('warehouse_query', 'saved_query')
+           AND coalesce(json_type(json_extract(doc, '$.result.rows')), 'NULL') = 'NULL' THEN 'missing_key'
+      WHEN source IN ('pool_snapshot', 'pool_yield', 'vault_apy')
+           AND coalesce(json_type(json_extract(doc, '$.data')), 'NULL') = 'NULL' THEN 'missing_key'
+      WHEN source = 'coin_prices' AND coalesce(json_type(json_extract(doc, '$.prices')), 'NULL') = 'NULL' THEN 'missing_key'
+      WHEN source = 'macro_series'
+           AND coalesce(json_type(json_extract(doc, '$.observations')), 'NULL') = 'NULL' THEN 'missing_key'
+      WHEN source = 'spot_price' AND json_type(doc::JSON) = 'OBJECT' AND len(json_keys(doc::JSON)) = 0 THEN 'empty'
+    END AS reason
+  FROM x
+)
+SELECT source, request_id, page, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at, reason FROM r
+WHERE reason IS NOT NULL
+"""
+
+CONCAT_PAGES_SQL = """
+WITH la AS (
+  SELECT * FROM payloads
+  WHERE source IN ('warehouse_query', 'coin_markets', 'vault_apy') AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY request_id, page ORDER BY fetched_at DESC, body DESC, source DESC) = 1
+), x AS (
+  SELECT source, request_id, page, CASE WHEN json_valid(body) THEN body END AS doc,
+         CASE WHEN source = 'vault_apy' THEN 0 ELSE 1 END AS first_page
+  FROM la
+), y AS (
+  SELECT *,
+    coalesce(CASE
+      WHEN source = 'warehouse_query' AND json_type(json_extract(doc, '$.result.rows')) = 'ARRAY'
+        THEN json_array_length(json_extract(doc, '$.result.rows'))
+      WHEN source = 'coin_markets' AND json_type(json_extract(doc, '$')) = 'ARRAY'
+        THEN json_array_length(json_extract(doc, '$'))
+      WHEN source = 'vault_apy' AND json_type(json_extract(doc, '$.data')) = 'ARRAY'
+        THEN json_array_length(json_extract(doc, '$.data'))
+    END, 0) AS elements,
+    source = 'vault_apy' AND coalesce(TRY_CAST(json_extract_string(doc, '$.next_page') AS BIGINT), 0) = 0 AS term
+  FROM x
+), u AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY page) - 1 + first_page AS k FROM y
+  WHERE page >= first_page AND CASE WHEN source = 'vault_apy' THEN doc IS NOT NULL ELSE elements > 0 END
+), v AS (
+  SELECT *, min(CASE WHEN term THEN page END) OVER (PARTITION BY request_id) AS last_page FROM u WHERE page = k
+), w AS (SELECT * FROM v WHERE last_page IS NULL OR page <= last_page)
+SELECT source, request_id, page, elements::BIGINT AS elements,
+       sum(elements) OVER (PARTITION BY request_id)::BIGINT AS request_elements
+FROM w
+"""
