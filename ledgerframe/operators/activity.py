@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.time import period_unit, resolve_start, scan_bounds, time_bucket
+from ledgerframe.functions.time import resolve_start, scan_bounds, time_bucket
 from ledgerframe.operators._series import fill_over_spine
 from ledgerframe.sources.tables import address_keys, on_network, restrict
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions.values import lenient_number
 from ledgerframe.sources.payloads import (
-    OK,
     contiguous_pages,
     latest,
     of_source,

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerframe import schemas
 from ledgerframe.plans import ingest, jobs, upsert

@@ -1,11 +1,10 @@
 """Streaming jobs on small built batches: dedup across batches, late rows, restarts."""
 
-import datetime as dt
 import json
 
 from ledgerframe import schemas
 from ledgerframe.streaming import jobs as stream
-from tests.builders import frame, payloads, swaps, transfers, ts
+from tests.builders import payloads, swaps, transfers, ts
 
 H = "0x" + "b" * 64
 
