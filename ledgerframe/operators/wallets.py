@@ -126,10 +126,14 @@ def wallet_daily_net_flows(transfers: DataFrame, swaps: DataFrame, network: str)
     Copies of a transfer count once.  NULL swap hashes are ignored.  A
     self-transfer adds to both sides of one wallet, nets to 0 and counts once.
     """
+    # Hash on tx_hash once: that layout serves both the de-duplication on
+    # (tx_hash, event_index) and the anti join on tx_hash, so the transfers
+    # are shuffled once.  One transaction holds a bounded number of transfers.
     t = (
         on_network(transfers, network)
-        .dropDuplicates(["tx_hash", "event_index"])
         .where(F.col("amount_usd").isNotNull())
+        .repartition("tx_hash")
+        .dropDuplicates(["tx_hash", "event_index"])
     )
     t = not_in_swaps(t, on_network(swaps, network), null_aware=False)
     amt = F.col("amount_usd")
