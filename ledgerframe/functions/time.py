@@ -71,13 +71,39 @@ def to_ts(value) -> Column:
     return F.to_timestamp(F.lit(str(value)))
 
 
+# Months per step of the calendar units.
+_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
 def spine_column(start, as_of, freq: str) -> Column:
     """Array of period starts: ``start``, then one period later while not after ``as_of``.
 
-    ``start`` is always present, even when it is later than ``as_of``.
+    ``start`` is always present, even when it is later than ``as_of``.  Steps
+    are cumulative: a monthly spine from January 31 runs January 31,
+    February 29, March 29, because each step adds one month to the previous
+    element and a day past the month's end is clamped to it.
     """
     s = to_ts(start)
-    return F.sequence(s, F.greatest(s, to_ts(as_of)), period_step(freq))
+    stop = F.greatest(s, to_ts(as_of))
+    unit = period_unit(freq)
+    if unit not in _MONTHS:
+        return F.sequence(s, stop, period_step(freq))
+    k = _MONTHS[unit]
+    # Element i lies in the month i*k after the start's month; its day is the
+    # start's day clamped by the shortest month met so far.
+    first = F.date_trunc("month", s)
+    n = F.floor(F.months_between(stop, first) / F.lit(k)).cast("int")
+    months = F.transform(F.sequence(F.lit(0), n), lambda i: F.add_months(first.cast("date"), i * k))
+    lengths = F.transform(months, lambda m: F.dayofmonth(F.last_day(m)))
+    offset = s.cast("double") - F.date_trunc("day", s).cast("double")
+    elements = F.transform(
+        months,
+        lambda m, i: (
+            F.make_date(F.year(m), F.month(m), F.least(F.dayofmonth(s), F.array_min(F.slice(lengths, 1, i + 1))))
+            .cast("timestamp").cast("double") + offset
+        ).cast("timestamp"),
+    )
+    return F.filter(elements, lambda t: t <= stop)
 
 
 def time_spine(spark: SparkSession, start, as_of, freq: str, name: str = "dt") -> DataFrame:

@@ -339,3 +339,29 @@ def test_address_frames_equal_address_lists(spark):
     got = wallets.wallet_flows(tw, sw, wf, spark.createDataFrame([("0xt",)], "a string"), "d", "eth")
     want = wallets.wallet_flows(tw, sw, ["0xw"], ["0xt"], "d", "eth")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def _cumulative(start, months, end):
+    import calendar
+
+    out, t, day = [], start, start.day
+    while t <= end:
+        out.append(t)
+        y, m = divmod(t.month - 1 + months, 12)
+        y, m = t.year + y, m + 1
+        day = min(day, calendar.monthrange(y, m)[1])
+        t = t.replace(year=y, month=m, day=day)
+    return out
+
+
+@pytest.mark.parametrize("freq,months,start,end", [
+    ("m", 1, "2024-01-31 06:30:00", "2024-07-01 00:00:00"),
+    ("q", 3, "2023-11-30 00:00:00", "2025-01-01 00:00:00"),
+    ("y", 12, "2020-02-29 12:00:00", "2025-03-01 00:00:00"),
+    ("m", 1, "2024-01-01 00:00:00", "2024-12-01 00:00:00"),
+    ("m", 1, "2024-03-15 00:00:00", "2024-03-01 00:00:00"),
+])
+def test_calendar_spines_step_cumulatively(spark, freq, months, start, end):
+    got = [r.dt for r in time_spine(spark, start, end, freq).collect()]
+    want = _cumulative(ts(start), months, ts(end)) or [ts(start)]
+    assert got == want
