@@ -156,3 +156,16 @@ def test_price_quartiles_are_within_one_rank(spark, scale):
             exact = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, p in enumerate(prices) if p == got]
             assert ranks and min(abs(k - exact) for k in ranks) <= slack, (key, q, got)
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from ledgerframe.__main__ import job_names, main, parse_params
+    from ledgerframe.sources.snapshots import latest_version
+
+    assert "pool_tvl" in job_names() and "reference_sql" not in job_names()
+    assert parse_params(jobs.wallet_flows, ["token_list=0xa,0xb", "freq=h"]) == {"token_list": ("0xa", "0xb"), "freq": "h"}
+    with pytest.raises(SystemExit):
+        parse_params(jobs.wallet_flows, ["nope=1"])
+    main(["top_holdings", "--tables", data_dir("sf0.001"), "--output", f"{scratch}/top", "--param", "k=1"])
+    out = spark.read.parquet(latest_version(spark, f"{scratch}/top"))
+    assert out.columns[:2] == ["user_address", "rank"] and {r.rank for r in out.collect()} <= {1}
