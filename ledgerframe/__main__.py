@@ -1,6 +1,6 @@
 """Run a packaged job and write its result as a table.
 
-    spark-submit --py-files ledgerframe.zip -m ledgerframe token_dex_stats \\
+    spark-submit --py-files ledgerframe.zip ledgerframe/__main__.py token_dex_stats \\
         --tables /data/chain --output /data/out/token_dex_stats \\
         --param token=0x... --param freq=h
 
