@@ -180,7 +180,7 @@ def concat_pages(payloads: DataFrame) -> DataFrame:
     for source in FIRST_PAGE:
         got = typed(v, CONTAINERS[source], "array<variant>")
         items = F.when(src == F.lit(source), got) if items is None else items.when(src == F.lit(source), got)
-    elements = F.coalesce(F.size(items), F.lit(0))
+    elements = F.coalesce(F.size(items), F.lit(0)).cast("bigint")
     vault = src == F.lit("vault_apy")
     nxt = typed(v, "$.next_page", "bigint")
     first = F.when(vault, F.lit(FIRST_PAGE["vault_apy"])).otherwise(F.lit(FIRST_PAGE["warehouse_query"]))
