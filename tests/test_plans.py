@@ -169,3 +169,15 @@ def test_command_line_runs_a_job(spark, scratch):
     main(["top_holdings", "--tables", data_dir("sf0.001"), "--output", f"{scratch}/top", "--param", "k=1"])
     out = spark.read.parquet(latest_version(spark, f"{scratch}/top"))
     assert out.columns[:2] == ["user_address", "rank"] and {r.rank for r in out.collect()} <= {1}
+
+
+def test_approximate_addresses_within_ten_percent(spark):
+    tables = data_dir("sf0.1")
+    approx = {(r.address, r.dt): r.active_addresses for r in jobs.active_addresses_approx(spark, tables).collect()}
+    exact = {(r.address, r.dt): r.active_addresses for r in jobs.active_addresses_all_tokens(spark, tables).collect()}
+    assert set(approx) == set(exact)
+    for key, n in exact.items():
+        if n <= 1:
+            assert approx[key] == n, key
+        else:
+            assert abs(approx[key] - n) <= 0.1 * n, (key, n, approx[key])
