@@ -23,7 +23,7 @@ from ledgerframe.operators.dex import swap_legs
 from ledgerframe.sources.decoders import YIELD_RECORD
 from ledgerframe.sources.payloads import OK, parsed, typed
 from ledgerframe.sources.tables import address_list
-from ledgerframe.streaming.batch_log import read_batches, write_batch
+from ledgerframe.streaming.batch_log import compact, rollup, write_batch
 
 LATENESS = "30 days"
 
@@ -140,15 +140,22 @@ def start_dex_volume(swaps: DataFrame, changes: str, checkpoint: str, lateness:
     return _start(writer, checkpoint, available_now, swaps.sparkSession, state_partitions)
 
 
-def hourly_dex_volume(spark: SparkSession, changes: str) -> DataFrame:
-    """The current hourly volume series: the change log summed per key."""
-    d = read_batches(spark, changes, VOLUME_CHANGES)
-    return d.groupBy("network", "token", "hour").agg(
-        F.sum("buying_volume").alias("buying_volume"),
-        F.sum("selling_volume").alias("selling_volume"),
-        F.sum("buy_orders").alias("buy_orders"),
-        F.sum("sell_orders").alias("sell_orders"),
-    )
+_VOLUME_KEYS = ["network", "token", "hour"]
+_VOLUME_SUMS = ["buying_volume", "selling_volume", "buy_orders", "sell_orders"]
+
+
+def hourly_dex_volume(spark: SparkSession, changes: str, compacted: str | None = None) -> DataFrame:
+    """The current hourly volume series: the change log summed per key.
+
+    Pass the folder used by :func:`compact_dex_volume` as ``compacted`` to
+    read only the batches written since the last compaction.
+    """
+    return rollup(spark, changes, VOLUME_CHANGES, _VOLUME_KEYS, _VOLUME_SUMS, compacted)
+
+
+def compact_dex_volume(spark: SparkSession, changes: str, compacted: str) -> str:
+    """Fold the change log into a snapshot of the hourly series (run periodically)."""
+    return compact(spark, changes, compacted, VOLUME_CHANGES, _VOLUME_KEYS, _VOLUME_SUMS)
 
 
 # -- daily active addresses ------------------------------------------------------
@@ -195,12 +202,18 @@ def start_active_addresses(transfers: DataFrame, changes: str, checkpoint: str,
     return _start(writer, checkpoint, available_now, transfers.sparkSession, state_partitions)
 
 
-def daily_active_addresses(spark: SparkSession, changes: str) -> DataFrame:
+_ADDRESS_KEYS = ["network", "contract_address", "day"]
+
+
+def daily_active_addresses(spark: SparkSession, changes: str, compacted: str | None = None) -> DataFrame:
     """The current daily distinct-address series from the change log."""
-    d = read_batches(spark, changes, ADDRESS_CHANGES)
-    return d.groupBy("network", "contract_address", "day").agg(
-        F.sum("new_addresses").alias("active_addresses")
-    )
+    totals = rollup(spark, changes, ADDRESS_CHANGES, _ADDRESS_KEYS, ["new_addresses"], compacted)
+    return totals.withColumnRenamed("new_addresses", "active_addresses")
+
+
+def compact_active_addresses(spark: SparkSession, changes: str, compacted: str) -> str:
+    """Fold the change log into a snapshot of the daily series (run periodically)."""
+    return compact(spark, changes, compacted, ADDRESS_CHANGES, _ADDRESS_KEYS, ["new_addresses"])
 
 
 # -- pool yield responses --------------------------------------------------------

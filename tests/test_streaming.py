@@ -93,3 +93,22 @@ def test_batch_log_skips_a_batch_written_before(spark, scratch):
     write_batch(df, f"{scratch}/log", 1)
     assert len(complete_attempts(spark, f"{scratch}/log")) == 2
     assert read_batches(spark, f"{scratch}/log", "x int").count() == 2
+
+
+def test_compaction_keeps_totals_and_reads_only_new_batches(spark, scratch):
+    from ledgerframe.streaming.batch_log import complete_attempts, write_batch
+
+    schema = stream.VOLUME_CHANGES
+    row = lambda v: ("eth", "t", ts("2024-01-01 01:00:00"), v, 0.0, 1, 0)
+    log, snap = f"{scratch}/log", f"{scratch}/snap"
+    write_batch(spark.createDataFrame([row(1.0)], schema), log, 0)
+    write_batch(spark.createDataFrame([row(2.0)], schema), log, 1)
+    stream.compact_dex_volume(spark, log, snap)
+    write_batch(spark.createDataFrame([row(4.0)], schema), log, 2)
+    (a,) = stream.hourly_dex_volume(spark, log, compacted=snap).collect()
+    (b,) = stream.hourly_dex_volume(spark, log).collect()
+    assert tuple(a) == tuple(b) and a.buying_volume == 7.0 and a.buy_orders == 3
+    assert len(complete_attempts(spark, log, after=1)) == 1
+    stream.compact_dex_volume(spark, log, snap)
+    (c,) = stream.hourly_dex_volume(spark, log, compacted=snap).collect()
+    assert tuple(c) == tuple(a)
