@@ -113,14 +113,22 @@ def test_single_token_series_scans_once_with_pushed_filters(spark):
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
         assert text.count(f"{table}.parquet") == 1, name
         assert "PushedFilters" in text and "EqualTo(network,ethereum)" in text, name
+        assert jobs.TOKEN in text.split("PushedFilters", 1)[1].split("\n", 1)[0], name
+        assert "GreaterThanOrEqual(block_timestamp" in text and "LessThan(block_timestamp" in text, name
 
 
-@pytest.mark.parametrize("name", sorted(n for n in dir(jobs) if n in jobs.REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(n for n in dir(jobs) if n in jobs.REFERENCE_SQL or n in (
+    "active_addresses_approx", "token_price_quantiles_approx", "token_spot_price", "coin_list",
+    "coin_list_contracts", "token_decimals", "payload_latest_attempts", "macro_series_rejects")))
 def test_no_python_or_cartesian_nodes(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name}: {bad}"
+    # A window without partition keys would gather every row into one task.
+    nodes = json.loads(df._jdf.queryExecution().sparkPlan().toJSON())
+    windows = [n for n in nodes if n["class"].endswith(("WindowExec", "WindowGroupLimitExec"))]
+    assert all(n.get("partitionSpec") for n in windows), name
 
 
 def test_token_series_is_written_as_a_table(spark, scratch):
