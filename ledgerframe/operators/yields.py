@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.sources.decoders import pool_snapshot, pool_yield_records
+from ledgerframe.sources.decoders import newest_pool_yields, pool_snapshot, pool_yield_records
 from ledgerframe.sources.payloads import of_source, parsed
 
 VOLUME_THRESHOLD = 1_000_000.0
@@ -18,6 +18,26 @@ def filter_pools(payloads: DataFrame, pool: str) -> DataFrame:
     return h.select("timestamp", "apy").orderBy(F.col("timestamp").asc_nulls_last())
 
 
+def pool_yield_summary(payloads: DataFrame) -> DataFrame:
+    """Per pool, the span and shape of its stored yield history, for screening.
+
+    Histories of all stored requests are merged first (per pool and day the
+    newest response wins), then summarised: first and last day, number of
+    days, mean, lowest and highest APY, and the value locked on the last day.
+    """
+    rows = pool_yield_records(payloads).where(F.col("timestamp").isNotNull())
+    daily = newest_pool_yields(rows)
+    return daily.groupBy("pool").agg(
+        F.min("timestamp").alias("first_day"),
+        F.max("timestamp").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.avg("apy").alias("apy_mean"),
+        F.min("apy").alias("apy_min"),
+        F.max("apy").alias("apy_max"),
+        F.max_by("tvlUsd", "timestamp").alias("last_tvl_usd"),
+    )
+
+
 def pool_screen(payloads: DataFrame, threshold: float = VOLUME_THRESHOLD, k: int = TOP_K) -> DataFrame:
     """Per snapshot, the top ``k`` stablecoin pools by 7-day APY change.
 
@@ -106,3 +126,25 @@ SELECT s.rank::INTEGER AS screen_rank, h.pool, TRY_CAST(r->>'timestamp' AS TIMES
        TRY_CAST(r->>'apy' AS DOUBLE) AS apy
 FROM h JOIN screen s ON s.pool = h.pool WHERE s.rank <= $k_screen
 """
+
+POOL_YIELD_SUMMARY_SQL = """
+WITH chosen AS (
+  SELECT * FROM payloads WHERE source = 'pool_yield' AND status = 200 AND json_valid(body)
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), e AS (
+  SELECT request['pool'] AS pool, request_id, fetched_at,
+         unnest(json_extract(body, '$.data[*]')) AS r, generate_subscripts(json_extract(body, '$.data[*]'), 1) AS pos
+  FROM chosen WHERE json_type(json_extract(body, '$.data')) = 'ARRAY'
+), d AS (
+  SELECT pool, TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts,
+         TRY_CAST(r->>'apy' AS DOUBLE) AS apy, TRY_CAST(r->>'tvlUsd' AS DOUBLE) AS tvl, fetched_at, request_id, pos
+  FROM e
+  WHERE TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pool, ts ORDER BY fetched_at DESC, request_id DESC, pos DESC) = 1
+), lastday AS (
+  SELECT pool, tvl FROM d QUALIFY row_number() OVER (PARTITION BY pool ORDER BY ts DESC) = 1
+)
+SELECT d.pool, min(ts) AS first_day, max(ts) AS last_day, count(*) AS days, avg(apy) AS apy_mean,
+       min(apy) AS apy_min, max(apy) AS apy_max, any_value(l.tvl) AS last_tvl_usd
+FROM d JOIN lastday l ON l.pool = d.pool GROUP BY d.pool
+"""

@@ -240,6 +240,11 @@ def concat_pages(spark, tables_dir) -> DataFrame:
     return plog.concat_pages(_payloads(spark, tables_dir))
 
 
+def pool_yield_summary(spark, tables_dir) -> DataFrame:
+    """Span, day count, APY range and latest value locked of every pool's yield history."""
+    return yields.pool_yield_summary(_payloads(spark, tables_dir))
+
+
 def pool_screen(spark, tables_dir, *, threshold=yields.VOLUME_THRESHOLD, k=yields.TOP_K) -> DataFrame:
     """Top stablecoin pools of every stored snapshot."""
     return yields.pool_screen(_payloads(spark, tables_dir), threshold, k)
@@ -514,6 +519,7 @@ REFERENCE_SQL = {
     "pool_yield_upsert": (upsert.POOL_YIELD_UPSERT_SQL, {}),
     "payload_rejects": (plog.PAYLOAD_REJECTS_SQL, {}),
     "concat_pages": (plog.CONCAT_PAGES_SQL, {}),
+    "pool_yield_summary": (yields.POOL_YIELD_SUMMARY_SQL, {}),
 }
 
 

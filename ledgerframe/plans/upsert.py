@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe import schemas
-from ledgerframe.sources.decoders import pool_yield_records
+from ledgerframe.sources.decoders import newest_pool_yields, pool_yield_records
 from ledgerframe.sources.snapshots import read_latest, write_version
 
 BALANCE_KEY = ["network", "user_address", "contract_address"]
@@ -84,17 +84,6 @@ POOL_YIELD_TABLE = T.StructType(
 )
 
 
-def newest_pool_yields(rows: DataFrame) -> DataFrame:
-    """One row per (pool, timestamp): the newest response wins, then the greatest
-    ``request_id``, then the last record."""
-    order = F.struct("fetched_at", "request_id", "pos")
-    return (
-        rows.groupBy("pool", "timestamp")
-        .agg(F.max_by(F.struct("apy", "tvlUsd", "fetched_at", "request_id", "pos"), order).alias("_w"))
-        .select("pool", "timestamp", "_w.*")
-    )
-
-
 def upsert_pool_yields(spark: SparkSession, root: str, payloads: DataFrame) -> DataFrame:
     """Merge newly stored pool yield responses into the table at ``root``.
 
