@@ -3,6 +3,7 @@
 import json
 
 from ledgerframe import schemas
+from ledgerframe.operators import dex
 from ledgerframe.streaming import jobs as stream
 from tests.builders import payloads, swaps, transfers, ts
 
@@ -112,3 +113,39 @@ def test_compaction_keeps_totals_and_reads_only_new_batches(spark, scratch):
     stream.compact_dex_volume(spark, log, snap)
     (c,) = stream.hourly_dex_volume(spark, log, compacted=snap).collect()
     assert tuple(c) == tuple(a)
+
+
+def test_wallet_flow_stream_waits_for_late_swaps(spark, scratch):
+    tl, sl, out, ck = f"{scratch}/t", f"{scratch}/s", f"{scratch}/out", f"{scratch}/ck"
+    W, T = "0xw", "0xt"
+    t0 = ts("2024-01-01 01:00:00")
+    first = transfers(spark, [
+        dict(tx_hash="0xswap", to_address=W, from_address="a", contract_address=T, amount_usd=5.0, block_timestamp=t0),
+        dict(tx_hash="0xplain", to_address="a", from_address=W, contract_address=T, amount_usd=3.0, block_timestamp=t0),
+    ])
+    _land(first, tl, 0)
+    _land(swaps(spark, [dict(tx_hash="0xother", block_timestamp=t0, token_in="x", token_out="y")]), sl, 0)
+    start = lambda: stream.start_wallet_flows(
+        stream.read_stream(spark, tl, _with_batch(schemas.TOKEN_TRANSFERS)),
+        stream.read_stream(spark, sl, _with_batch(schemas.DEX_SWAPS)),
+        [W], [T], out, ck, available_now=True, state_partitions=2)
+    start().awaitTermination()
+    # The swap of the first transfer arrives in a later batch, and time moves on by two days.
+    later = ts("2024-01-03 01:00:00")
+    _land(swaps(spark, [dict(tx_hash="0xswap", block_timestamp=t0, token_in="x", token_out="y"),
+                        dict(tx_hash="0xlate", block_timestamp=later, token_in="x", token_out="y")]), sl, 1)
+    _land(transfers(spark, [dict(tx_hash="0xnew", to_address=W, from_address="b", contract_address=T,
+                                 amount_usd=1.0, block_timestamp=later)]), tl, 1)
+    start().awaitTermination()
+    start().awaitTermination()
+    got = sorted((r.tx_hash, r.amount_usd, r.transaction_type) for r in spark.read.parquet(out).collect())
+    assert got == [("0xplain", -3.0, "outflow")]
+
+
+def test_repartitioning_changes_nothing(spark):
+    from tests.test_series import AS_OF, START, _dex_case
+
+    s = _dex_case(spark)
+    one = dex.token_dex_stats_all_tokens(s.repartition(1), "eth", START, AS_OF, "h").collect()
+    many = dex.token_dex_stats_all_tokens(s.repartition(7, "token_in"), "eth", START, AS_OF, "h").collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
