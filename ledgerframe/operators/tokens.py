@@ -136,3 +136,38 @@ TOKEN_CONTRACTS_SQL = _COIN_DOCS + """
 SELECT coin, network, contract_address FROM m
 QUALIFY row_number() OVER (PARTITION BY coin, network ORDER BY pos DESC) = 1
 """
+
+COIN_LIST_CONTRACTS_SQL = """
+WITH c AS (
+  SELECT * FROM payloads
+  WHERE source = 'coin_list' AND status = 200 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
+), e AS (SELECT unnest(json_extract(body, '$[*]')) AS e FROM c),
+p AS (
+  SELECT e->>'id' AS coin, e->>'symbol' AS symbol, TRY_CAST(e->'platforms' AS MAP(VARCHAR, VARCHAR)) AS pl FROM e
+  WHERE json_type(e->'platforms') = 'OBJECT'
+), k AS (SELECT coin, symbol, unnest(map_keys(pl)) AS k, unnest(map_values(pl)) AS v FROM p)
+SELECT DISTINCT coin, symbol, network, nullif(lower(trim(v)), '') AS contract_address
+FROM k JOIN chain_map ON platform = k WHERE k <> ''
+"""
+
+TOKEN_DECIMALS_SQL = _COIN_DOCS + """
+, d AS (
+  SELECT coin, CASE WHEN json_type(json_extract(body, '$.detail_platforms')) = 'OBJECT'
+                    THEN TRY_CAST(json_extract(body, '$.detail_platforms') AS MAP(VARCHAR, JSON)) END AS dp
+  FROM c
+), listed AS (
+  SELECT coin, unnest(map_keys(dp)) AS k, unnest(map_values(dp)) AS v, generate_subscripts(map_keys(dp), 1) AS pos
+  FROM d WHERE cardinality(dp) > 0
+), chosen AS (
+  SELECT coin, network,
+         CASE WHEN json_exists(v, '$.decimal_place') THEN TRY_CAST(json_extract_string(v, '$.decimal_place') AS INTEGER)
+              ELSE 6 END AS decimals
+  FROM listed JOIN chain_map ON platform = k
+  QUALIFY row_number() OVER (PARTITION BY coin, network ORDER BY pos DESC) = 1
+)
+SELECT coin, network, decimals FROM chosen
+UNION ALL
+SELECT d.coin, n.network, 6 AS decimals FROM d CROSS JOIN (SELECT DISTINCT network FROM chain_map) n
+WHERE coalesce(cardinality(d.dp), 0) = 0
+"""

@@ -520,6 +520,9 @@ REFERENCE_SQL = {
     "payload_rejects": (plog.PAYLOAD_REJECTS_SQL, {}),
     "concat_pages": (plog.CONCAT_PAGES_SQL, {}),
     "pool_yield_summary": (yields.POOL_YIELD_SUMMARY_SQL, {}),
+    "token_spot_price": (decoders.TOKEN_SPOT_PRICE_SQL, {}),
+    "coin_list_contracts": (tokens.COIN_LIST_CONTRACTS_SQL, {}),
+    "token_decimals": (tokens.TOKEN_DECIMALS_SQL, {}),
 }
 
 

@@ -554,3 +554,23 @@ WITH chosen AS (
 SELECT c.coin, c.quote_currency, c.day, c.price AS close, p.n AS points
 FROM closes c JOIN points p USING (coin, quote_currency, day)
 """
+
+TOKEN_SPOT_PRICE_SQL = """
+WITH c AS (
+  SELECT * FROM payloads WHERE source = 'spot_price' AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, body DESC) = 1
+), m AS (
+  SELECT request_id, request, fetched_at,
+         CASE WHEN json_valid(body) THEN TRY_CAST(body::JSON AS MAP(VARCHAR, MAP(VARCHAR, DOUBLE))) END AS prices
+  FROM c
+), q AS (
+  SELECT request_id, request['network'] AS network, request['token'] AS token, fetched_at,
+         CASE WHEN map_contains(prices, request['token']) THEN prices[request['token']]
+              ELSE prices[lower(request['token'])] END AS quotes,
+         unnest(list_distinct(list_filter(list_transform(string_split(request['quote_currency'], ','),
+                                                          lambda x: lower(trim(x))), lambda x: x <> ''))) AS currency
+  FROM m
+)
+SELECT request_id, network, token, currency, fetched_at AT TIME ZONE 'UTC' AS fetched_at, quotes[currency] AS price
+FROM q
+"""
