@@ -523,6 +523,7 @@ REFERENCE_SQL = {
     "token_spot_price": (decoders.TOKEN_SPOT_PRICE_SQL, {}),
     "coin_list_contracts": (tokens.COIN_LIST_CONTRACTS_SQL, {}),
     "token_decimals": (tokens.TOKEN_DECIMALS_SQL, {}),
+    "macro_series_rejects": (decoders.MACRO_SERIES_REJECTS_SQL, {}),
 }
 
 

@@ -510,9 +510,9 @@ WITH c AS (
   WHERE source = 'macro_series' AND status = 200 AND json_valid(body)
     AND json_type(json_extract(body, '$.observations')) = 'ARRAY'
   QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC) = 1
-), o AS (SELECT request, unnest(json_extract(body, '$.observations[*]')) AS e FROM c),
+), o AS (SELECT request_id, request, unnest(json_extract(body, '$.observations[*]')) AS e FROM c),
 x AS (
-  SELECT request['series'] AS series, e->>'date' AS date, e->>'value' AS value,
+  SELECT request_id, request['series'] AS series, e->>'date' AS date, e->>'value' AS value,
          CASE WHEN regexp_full_match(coalesce(e->>'date', ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN TRY_CAST(e->>'date' AS DATE) END AS d,
          TRY_CAST(request['start_date'] AS DATE) AS lo, TRY_CAST(request['end_date'] AS DATE) AS hi,
@@ -574,3 +574,9 @@ WITH c AS (
 SELECT request_id, network, token, currency, fetched_at AT TIME ZONE 'UTC' AS fetched_at, quotes[currency] AS price
 FROM q
 """
+
+MACRO_SERIES_REJECTS_SQL = _MACRO_ROWS + """
+SELECT request_id, series, date, value,
+       CASE WHEN d IS NULL THEN 'bad_date' ELSE 'out_of_range' END AS reason
+FROM x WHERE d IS NULL OR NOT (NOT ranged OR coalesce(d BETWEEN lo AND hi, FALSE))
+"""
