@@ -189,3 +189,11 @@ def test_approximate_addresses_within_ten_percent(spark):
             assert approx[key] == n, key
         else:
             assert abs(approx[key] - n) <= 0.1 * n, (key, n, approx[key])
+
+
+@pytest.mark.parametrize("name", ["token_dex_stats_all_tokens", "active_addresses_approx", "pool_tvl_all_pools",
+                                  "wallet_daily_net_flows", "query_result_rows", "coin_markets", "token_decimals",
+                                  "balance_forward_fill", "macro_series", "pool_yield_summary"])
+def test_schema_is_the_same_at_every_scale(spark, name):
+    schemas_seen = {getattr(jobs, name)(spark, data_dir(s)).schema.simpleString() for s in ("sf0.001", "sf0.01", "odd")}
+    assert len(schemas_seen) == 1, schemas_seen
