@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -197,3 +198,13 @@ def test_approximate_addresses_within_ten_percent(spark):
 def test_schema_is_the_same_at_every_scale(spark, name):
     schemas_seen = {getattr(jobs, name)(spark, data_dir(s)).schema.simpleString() for s in ("sf0.001", "sf0.01", "odd")}
     assert len(schemas_seen) == 1, schemas_seen
+
+
+@pytest.mark.parametrize("name", ["token_dex_stats_all_tokens", "active_addresses_all_tokens", "active_addresses_approx",
+                                  "network_daily_activity", "wallet_daily_net_flows", "token_dex_usd_volume",
+                                  "pool_tvl_all_pools", "bucket_balance", "address_case_audit", "distinct_keys"])
+def test_aggregations_reduce_before_they_shuffle(spark, name):
+    text = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # A partial (map-side) aggregate below the exchange means a hot key sends
+    # at most one row per task and group to the shuffle.
+    assert re.search(r"HashAggregate\(keys=\[[^\]]+\], functions=\[partial_", text) or "ObjectHashAggregate" in text, name
