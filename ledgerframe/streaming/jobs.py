@@ -23,7 +23,7 @@ from ledgerframe.operators.dex import swap_legs
 from ledgerframe.sources.decoders import YIELD_RECORD
 from ledgerframe.sources.payloads import OK, parsed, typed
 from ledgerframe.sources.tables import address_list
-from ledgerframe.streaming.batch_log import compact, rollup, write_batch
+from ledgerframe.streaming.batch_log import compact, read_batches, rollup, write_batch
 
 LATENESS = "30 days"
 
@@ -216,6 +216,50 @@ def compact_active_addresses(spark: SparkSession, changes: str, compacted: str)
     return compact(spark, changes, compacted, ADDRESS_CHANGES, _ADDRESS_KEYS, ["new_addresses"])
 
 
+SKETCH_CHANGES = T.StructType(
+    [
+        T.StructField("network", T.StringType()),
+        T.StructField("contract_address", T.StringType()),
+        T.StructField("day", T.TimestampType()),
+        T.StructField("sketch", T.BinaryType()),
+    ]
+)
+
+
+def start_active_addresses_sketch(transfers: DataFrame, changes: str, checkpoint: str,
+                                  available_now: bool = False, lg_config_k: int = 12):
+    """Continuously maintain approximate daily distinct origin addresses, without state.
+
+    Each micro-batch writes one HyperLogLog sketch per (network, token, day)
+    to the change log; sketches merge at read time, so repeated rows and late
+    transfers of any age are absorbed and the query keeps no state.  With
+    ``lg_config_k=12`` the relative error is about 1.6%; small counts are exact.
+    """
+    addrs = transfers.select(
+        "network",
+        "contract_address",
+        F.date_trunc("day", "block_timestamp").alias("day"),
+        F.explode(F.array("origin_from_address", "origin_to_address")).alias("addr"),
+    ).where(F.col("addr").isNotNull())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sketches = batch.groupBy("network", "contract_address", "day").agg(
+            F.hll_sketch_agg("addr", lg_config_k).alias("sketch")
+        )
+        write_batch(sketches, changes, batch_id)
+
+    writer = addrs.writeStream.foreachBatch(add).outputMode("append")
+    return _start(writer, checkpoint, available_now)
+
+
+def daily_active_addresses_sketch(spark: SparkSession, changes: str) -> DataFrame:
+    """Approximate daily distinct origin addresses from the merged sketches."""
+    d = read_batches(spark, changes, SKETCH_CHANGES)
+    return d.groupBy("network", "contract_address", "day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("active_addresses")
+    )
+
+
 # -- pool yield responses --------------------------------------------------------
 
 def decode_pool_yield_stream(payloads: DataFrame) -> DataFrame:

@@ -149,3 +149,19 @@ def test_repartitioning_changes_nothing(spark):
     one = dex.token_dex_stats_all_tokens(s.repartition(1), "eth", START, AS_OF, "h").collect()
     many = dex.token_dex_stats_all_tokens(s.repartition(7, "token_in"), "eth", START, AS_OF, "h").collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def test_sketch_stream_counts_without_state(spark, scratch):
+    land, changes, ck = f"{scratch}/land", f"{scratch}/changes", f"{scratch}/ck"
+    row = dict(tx_hash=H, block_timestamp=ts("2024-01-01 01:00:00"), contract_address="0xt",
+               origin_from_address="a", origin_to_address="b")
+    _land(transfers(spark, [row, dict(row, event_index=1, origin_to_address="a")]), land, 0)
+    src = lambda: stream.read_stream(spark, land, _with_batch(schemas.TOKEN_TRANSFERS))
+    stream.start_active_addresses_sketch(src(), changes, ck, available_now=True).awaitTermination()
+    # A repeat, a new address, and a transfer 40 days late for the same day.
+    _land(transfers(spark, [row, dict(row, event_index=2, origin_from_address="c", origin_to_address=None),
+                            dict(row, event_index=3, origin_from_address="d", origin_to_address="a",
+                                 inserted_timestamp=ts("2024-02-10 00:00:00"))]), land, 1)
+    stream.start_active_addresses_sketch(src(), changes, ck, available_now=True).awaitTermination()
+    (r,) = stream.daily_active_addresses_sketch(spark, changes).collect()
+    assert (r.contract_address, r.day, r.active_addresses) == ("0xt", ts("2024-01-01 00:00:00"), 4)
