@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -23,24 +23,20 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (a local session, as in tests) does the library make a
-    folder of its own and register it as the checkpoint folder.
+    On a cluster this setting must name storage that every executor reaches: a
+    folder on the driver's own disk would leave each executor writing to its
+    own.  Only a local session (as in tests) gets a new temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerframe-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerframe-"))
+        root = sc.getCheckpointDir()
     return root
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "ledgerframe", job, uuid.uuid4().hex)
+    return f"{checkpoint_root(spark).rstrip('/')}/ledgerframe/{job}/{uuid.uuid4().hex}"
