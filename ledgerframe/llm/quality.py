@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.tokens import slices, text_bytes
+from ledgerframe.llm.tokens import MULTIPLIER, slices, text_bytes, word_hashes
 
 BUCKET_BITS = 18
 GRAMS = (3, 4)
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2^64
-INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -45,10 +43,7 @@ def features(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
             inside[across[(across >= 0) & (across < len(grams))]] = False
         count = np.concatenate([[0], np.cumsum(inside)])
         yield _bucket(grams[inside] + np.uint64(n)), count[np.minimum(starts, len(grams))]
-    ends = np.flatnonzero(data <= 32)
-    begins = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)
-    powers = np.cumprod(np.full(len(data), MULTIPLIER))
-    words = np.add.reduceat(wide * powers, begins) * np.cumprod(np.full(len(data), INVERSE))[begins] if len(data) else wide
+    begins, words = word_hashes(data)
     yield _bucket(words), np.searchsorted(begins, starts)
 
 

@@ -7,7 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerframe.llm.decontamination import find_leaks
+from ledgerframe.llm.embeddings import link_embeddings
+from ledgerframe.llm.language_model import score_texts
 from ledgerframe.llm.line_dedup import line_digests
+from ledgerframe.llm.near_duplicates import near_duplicate_groups
 from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality import score_quality
 from ledgerframe.llm.secrets import secret_digests
@@ -17,7 +21,8 @@ from ledgerframe.llm.url_filter import ALLOW, BLOCK, judge_urls
 from ledgerframe.session import new_work_dir
 
 
-def _vocabulary(folder: str | None) -> str:
+def vocabulary(folder: str | None = None) -> str:
+    """The content of the vocabulary file in ``folder``, or in the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
@@ -28,13 +33,13 @@ def removed_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
-    return pack_documents(table(spark, tables, "documents"), _vocabulary(tokenizers))
+    return pack_documents(table(spark, tables, "documents"), vocabulary(tokenizers))
 
 
 def token_files(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Writes the corpus as compressed token files and returns each document's place and checksum as read back."""
     folder = new_work_dir(spark, "token-files")
-    write_token_files(table(spark, tables, "documents"), _vocabulary(tokenizers), 2, folder)
+    write_token_files(table(spark, tables, "documents"), vocabulary(tokenizers), 2, folder)
     return token_file_digests(spark, folder)
 
 
@@ -51,3 +56,23 @@ def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     return judge_urls(table(spark, tables, "pages"), BLOCK, ALLOW)
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold benchmark questions, also reworded ones, with the share held."""
+    return find_leaks(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def linked_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """How many near copies each embedding has within its label, and their group."""
+    return link_embeddings(table(spark, tables, "embeddings"))
+
+
+def document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates that each document is in, and whether it is the one kept."""
+    return near_duplicate_groups(table(spark, tables, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely a language model learned from the corpus finds each document."""
+    return score_texts(table(spark, tables, "documents"))

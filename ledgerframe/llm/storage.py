@@ -17,7 +17,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     their values.  The folder's owner expires old tables.
     """
     folder = new_work_dir(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

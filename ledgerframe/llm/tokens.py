@@ -50,6 +50,31 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(ended.buffers()[2], np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2^64
+INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit numbers so that each bit depends on all bits."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        hashes = (hashes ^ (hashes >> np.uint64(shift))) * np.uint64(factor)
+    return hashes ^ (hashes >> np.uint64(31))
+
+
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins, and its hash; white space and control characters end words.
+
+    ``data`` ends with a line feed.  Words may be empty.
+    """
+    if not len(data):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    begins = np.concatenate([[0], np.flatnonzero(data <= 32)[:-1] + 1])
+    rising = np.cumprod(np.full(len(data), MULTIPLIER))
+    falling = np.cumprod(np.full(len(data), INVERSE))[begins]
+    signs = np.where(data <= 32, np.uint64(0), data.astype(np.uint64) + np.uint64(1)) * rising
+    return begins, np.add.reduceat(signs, begins) * falling
+
+
 def distinct_words(data: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Distinct words, each with the character that ends it, and the number of each word in turn."""
     bounds = np.concatenate([[0], ends]).astype(np.int64)
