@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -111,10 +112,25 @@ def discount_of(counts: np.ndarray) -> float:
 class Speller:
     """Chances of a byte after three others, of which the 31 most frequent are told apart.
 
-    ``chances[n]`` is for contexts of n bytes; so the model's size is fixed.
+    ``levels`` has, for contexts of none to three bytes, each context's share of
+    new tables, and the seen cells (context and byte) with the share of old ones.
     """
 
-    chances: list[np.ndarray]
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @cached_property
+    def chances(self) -> list[np.ndarray]:
+        """Chances of all cells by length of context, of fixed size whatever the corpus."""
+        found = [np.full(256, 1 / 256, np.float32)]
+        for new, cells, old in self.levels:
+            parents = np.tile(found[-1].reshape(-1, 256), (max(1, 256 * len(new) // len(found[-1])), 1))
+            chance = (new[:, None] * parents).ravel()
+            chance[cells] += old
+            found.append(chance)
+        return found[1:]
+
+    def __getstate__(self) -> dict:
+        return {"levels": self.levels}  # tasks get the small form
 
     @staticmethod
     def seated(cells: np.ndarray, counts: np.ndarray, before: Speller | None, rng: np.random.Generator) -> Speller:
@@ -129,16 +145,14 @@ class Speller:
             sent = np.bincount(parent, tables).astype(np.int64)
             cells = np.flatnonzero(sent)
             counts = sent[cells]
-        chances = [uniform]
+        shares = []
         for size, cells, counts, tables, discount in reversed(levels):
             context, contexts = cells >> 8, 1 << 5 * size
             total = np.bincount(context, counts, contexts) + STRENGTH
             new = (STRENGTH + discount * np.bincount(context, tables, contexts)) / total
-            parents = np.tile(chances[-1].reshape(-1, 256), (32 if size else 1, 1))
-            chance = (new[:, None].astype(np.float32) * parents.astype(np.float32)).ravel()
-            chance[cells] += (counts - discount * tables) / total[context]
-            chances.append(chance)
-        return Speller(chances[1:])
+            old = (counts - discount * tables) / total[context]
+            shares.append((new.astype(np.float32), cells.astype(np.int32), old.astype(np.float32)))
+        return Speller(shares)
 
 
 def spelled(words: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
