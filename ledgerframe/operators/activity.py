@@ -57,14 +57,13 @@ def active_addresses(transfers: DataFrame, token, start, as_of=None, freq: str =
 
 def active_addresses_all_tokens(transfers: DataFrame, network: str, start, as_of=None,
                                 freq: str = "h", approximate: bool = False,
-                                rsd: float = 0.01, align: bool = False) -> DataFrame:
+                                sketch: int = 12, align: bool = False) -> DataFrame:
     """Distinct origin addresses per period for every token of a network, zero-filled.
 
     Tokens are every distinct ``contract_address`` of the network's transfers.
-    With ``approximate=True`` each count is a HyperLogLog++ estimate with
-    relative standard deviation ``rsd``: one partial sketch per task and key is
-    merged after the shuffle, so no (period, address) pairs are shuffled.
-    Small counts are exact (the sketch starts in a sparse, exact mode).
+    With ``approximate=True`` each count is the estimate of a HyperLogLog sketch
+    with 2^``sketch`` buckets: one partial sketch per task and key is merged
+    after the shuffle, so no (period, address) pairs are shuffled.
     """
     start = resolve_start(start, freq, align)
     net = on_network(transfers, network)
@@ -74,7 +73,7 @@ def active_addresses_all_tokens(transfers: DataFrame, network: str, start, as_of
     )
     addrs = _origin_addresses(t, F.col("contract_address").alias("address"), "dt")
     if approximate:
-        measure = F.approx_count_distinct("addr", rsd).alias("active_addresses")
+        measure = F.hll_sketch_estimate(F.hll_sketch_agg("addr", F.lit(sketch))).alias("active_addresses")
     else:
         measure = F.count_distinct("addr").alias("active_addresses")
     agg = addrs.groupBy("address", "dt").agg(measure)

@@ -91,7 +91,7 @@ def active_addresses_approx(spark, tables_dir, *, network=NETWORK, start=START,
                             as_of=AS_OF, freq=FREQ) -> DataFrame:
     """Approximate daily distinct origin addresses of every token on a network."""
     (t,) = _tables(spark, tables_dir, "token_transfers")
-    return activity.active_addresses_all_tokens(t, network, start, as_of, freq, approximate=True, rsd=0.02)
+    return activity.active_addresses_all_tokens(t, network, start, as_of, freq, approximate=True)
 
 
 def transactions_overtime(spark, tables_dir, *, network=NETWORK, token=TOKEN, start=START,
@@ -146,6 +146,7 @@ def bucket_balance(spark, tables_dir, *, network=NETWORK, freq=FREQ) -> DataFram
 
 
 def _payloads(spark, tables_dir):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON; the last one counts
     (p,) = _tables(spark, tables_dir, "payloads")
     return p
 

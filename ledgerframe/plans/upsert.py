@@ -18,6 +18,10 @@ from ledgerframe.sources.snapshots import read_latest, write_version
 BALANCE_KEY = ["network", "user_address", "contract_address"]
 
 
+# The balance table also keeps the block time of each balance, so that changes merged again, or late, stay behind.
+BALANCE_TABLE = T.StructType([*schemas.CURRENT_BALANCES.fields, T.StructField("changed_at", T.TimestampType())])
+
+
 def latest_balances(balance_deltas: DataFrame) -> DataFrame:
     """The newest non-NULL balance per (network, holder, token); ties: the larger balance."""
     return (
@@ -25,7 +29,7 @@ def latest_balances(balance_deltas: DataFrame) -> DataFrame:
         .groupBy(*BALANCE_KEY)
         .agg(
             F.max_by(
-                F.struct("current_bal", "symbol", "decimals"),
+                F.struct("current_bal", "symbol", "decimals", F.col("block_timestamp").alias("changed_at")),
                 F.struct("block_timestamp", "current_bal"),
             ).alias("_n")
         )
@@ -35,21 +39,23 @@ def latest_balances(balance_deltas: DataFrame) -> DataFrame:
 def merge_current_balances(snapshot: DataFrame, balance_deltas: DataFrame) -> DataFrame:
     """The balance snapshot brought up to date with the newest balance changes.
 
-    For every key in ``balance_deltas`` its newest balance, symbol and
-    decimals replace the snapshot's (or insert a new key with a NULL
-    ``usd_value_now``); other keys keep their rows.
+    A key's newest balance, symbol and decimals replace the snapshot's unless
+    those come from a later block (or an equal one with a larger balance); new
+    keys get a NULL ``usd_value_now``; other keys keep their rows.  A snapshot
+    without ``changed_at`` is older than any change.
     """
-    new = latest_balances(balance_deltas)
-    merged = snapshot.join(new, BALANCE_KEY, "full_outer")
-    hit = F.col("_n").isNotNull()
+    if "changed_at" not in snapshot.columns:
+        snapshot = snapshot.withColumn("changed_at", F.lit(None).cast("timestamp"))
+    merged = snapshot.join(latest_balances(balance_deltas), BALANCE_KEY, "full_outer")
+    newer = F.struct(F.col("_n.changed_at"), F.col("_n.current_bal")) > F.struct("changed_at", "current_bal")
+    hit = F.col("_n").isNotNull() & (F.col("changed_at").isNull() | newer)
+
+    def pick(name: str):
+        return F.when(hit, F.col("_n")[name]).otherwise(F.col(name)).alias(name)
+
     return merged.select(
-        "user_address",
-        "contract_address",
-        F.when(hit, F.col("_n.symbol")).otherwise(F.col("symbol")).alias("symbol"),
-        F.when(hit, F.col("_n.current_bal")).otherwise(F.col("current_bal")).alias("current_bal"),
-        F.when(hit, F.col("_n.decimals")).otherwise(F.col("decimals")).alias("decimals"),
-        "usd_value_now",
-        "network",
+        "user_address", "contract_address", pick("symbol"), pick("current_bal"), pick("decimals"), "usd_value_now", "network",
+        pick("changed_at"),
     )
 
 
@@ -57,17 +63,14 @@ def upsert_current_balances(spark: SparkSession, root: str, balance_deltas: Data
                             initial: DataFrame | None = None) -> DataFrame:
     """Merge balance changes into the balance table at ``root`` and return the new version.
 
-    ``initial`` seeds a table that has no version yet.
+    ``initial`` seeds a table that has no version yet.  Changes may be merged
+    again or out of order.
     """
-    current = read_latest(spark, root, schemas.CURRENT_BALANCES)
+    current = read_latest(spark, root, BALANCE_TABLE)
     if current is None:
-        if initial is None:
-            current = spark.createDataFrame([], schemas.CURRENT_BALANCES)
-        else:
-            current = initial
-    merged = merge_current_balances(current, balance_deltas)
-    write_version(merged, root)
-    return read_latest(spark, root, schemas.CURRENT_BALANCES)
+        current = initial if initial is not None else spark.createDataFrame([], BALANCE_TABLE)
+    write_version(merge_current_balances(current, balance_deltas), root)
+    return read_latest(spark, root, BALANCE_TABLE).drop("changed_at")
 
 
 # Stored columns of the pool yield table; the last two order competing rows.
@@ -87,7 +90,9 @@ POOL_YIELD_TABLE = T.StructType(
 def upsert_pool_yields(spark: SparkSession, root: str, payloads: DataFrame) -> DataFrame:
     """Merge newly stored pool yield responses into the table at ``root``.
 
-    Returns the table's visible columns: ``pool, timestamp, apy, tvlUsd, fetched_at``.
+    The table keeps the rows of each request's latest answer, so a newer answer
+    takes back all that an older one said.  Returns the newest row for each pool
+    and time: ``pool, timestamp, apy, tvlUsd, fetched_at``.
     """
     fresh = (
         pool_yield_records(payloads)
@@ -96,8 +101,9 @@ def upsert_pool_yields(spark: SparkSession, root: str, payloads: DataFrame) -> D
     )
     current = read_latest(spark, root, POOL_YIELD_TABLE)
     rows = fresh if current is None else current.unionByName(fresh)
-    write_version(newest_pool_yields(rows), root)
-    table = read_latest(spark, root, POOL_YIELD_TABLE)
+    answers = rows.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
+    write_version(rows.join(answers, ["request_id", "fetched_at"], "left_semi").distinct(), root)
+    table = newest_pool_yields(read_latest(spark, root, POOL_YIELD_TABLE))
     return table.select("pool", "timestamp", "apy", "tvlUsd", "fetched_at")
 
 

@@ -8,12 +8,14 @@ from ledgerframe.sources.snapshots import read_latest, write_version
 
 # Spark CSV options: a header per file, fields with commas, quotes or line
 # breaks in double quotes with inner quotes doubled, NULL as an empty field.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Reading back: an unquoted empty field is NULL and a quoted one ("") is an
 # empty string; the reader's null marker is a character the writer never emits
 # unquoted, so only truly empty fields map to it.
 CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-                    "nullValue": "\u0000", "emptyValue": ""}
+                    "nullValue": "\u0000", "emptyValue": "",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, folder: str) -> str:

@@ -134,7 +134,7 @@ def token_spot_price(payloads: DataFrame) -> DataFrame:
     chosen = latest(
         p.select("request_id", "request", "fetched_at", "body"), ["request_id"], ["fetched_at", "body"]
     )
-    prices = F.from_json(F.col("body"), "map<string, map<string, double>>")
+    prices = F.from_json(F.col("body"), "map<string, map<string, string>>")  # other fields may hold text
     token = F.col("request")["token"]
     by_token = F.when(F.map_contains_key(prices, token), F.try_element_at(prices, token)).otherwise(
         F.try_element_at(prices, F.lower(token))
@@ -154,7 +154,7 @@ def token_spot_price(payloads: DataFrame) -> DataFrame:
         F.explode(currencies).alias("currency"),
     ).select(
         "request_id", "network", "token", "currency", "fetched_at",
-        F.try_element_at(F.col("_quotes"), F.col("currency")).alias("price"),
+        F.try_element_at(F.col("_quotes"), F.col("currency")).try_cast("double").alias("price"),
     )
 
 
@@ -170,15 +170,15 @@ def coin_price_records(payloads: DataFrame) -> DataFrame:
         F.col("request")["quote_currency"].alias("quote_currency"),
         "_items",
     )
-    chosen = latest(p, ["request_id"], ["fetched_at"])
+    chosen = latest(p, ["request_id"], ["fetched_at", "_items"])
     pairs = chosen.select("request_id", "fetched_at", "coin", "quote_currency", F.explode("_items").alias("_p"))
     return pairs.select(
         "request_id",
         "fetched_at",
         "coin",
         "quote_currency",
-        F.timestamp_millis(F.col("_p")[0].cast("bigint")).alias("timestamp"),
-        F.col("_p")[1].alias("price"),
+        F.timestamp_millis(F.get("_p", F.lit(0)).cast("bigint")).alias("timestamp"),
+        F.get("_p", F.lit(1)).alias("price"),
     )
 
 

@@ -35,8 +35,15 @@ OK = 200
 
 
 def parsed(col: str = "body") -> Column:
-    """The body as a variant, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(col))
+    """The body as a variant, NULL when it is not valid JSON.
+
+    The parser stops behind the first value, so text after an object or array
+    is told by the last character.
+    """
+    text = F.btrim(F.col(col), F.lit(" \t\r\n"))
+    first, last = F.left(text, F.lit(1)), F.right(text, F.lit(1))
+    whole = F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(True)
+    return F.when(whole, F.try_parse_json(F.col(col)))
 
 
 def typed(v: Column, path: str, type_ddl: str) -> Column:

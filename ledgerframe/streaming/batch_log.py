@@ -64,15 +64,18 @@ def last_batch(spark: SparkSession, root: str) -> int:
     return max((_batch_id(p.rstrip("/").split("/")[-2]) for p in paths), default=-1)
 
 
-def read_batches(spark: SparkSession, root: str, schema, after: int = -1) -> DataFrame:
-    """Complete micro-batch outputs with ids above ``after`` as one DataFrame (empty when none)."""
+def read_batches(spark: SparkSession, root: str, schema, after: int = -1, through: int | None = None) -> DataFrame:
+    """Complete micro-batch outputs with ids above ``after``, up to ``through``, as one DataFrame (empty when none)."""
     paths = complete_attempts(spark, root, after)
+    if through is not None:
+        paths = [p for p in paths if _batch_id(p.rstrip("/").split("/")[-2]) <= through]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def rollup(spark: SparkSession, changes: str, schema, keys, sums, compacted: str | None = None) -> DataFrame:
+def rollup(spark: SparkSession, changes: str, schema, keys, sums, compacted: str | None = None,
+           until: int | None = None) -> DataFrame:
     """The current totals of an additive change log, per key.
 
     With ``compacted``, the newest compacted snapshot (see :func:`compact`)
@@ -91,7 +94,7 @@ def rollup(spark: SparkSession, changes: str, schema, keys, sums, compacted: str
             row = snap.agg(F.max("_through")).first()
             through = row[0] if row and row[0] is not None else -1
             snap = snap.drop("_through")
-    rows = read_batches(spark, changes, schema, after=through)
+    rows = read_batches(spark, changes, schema, after=through, through=until)
     if snap is not None:
         rows = snap.unionByName(rows)
     return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
@@ -108,5 +111,6 @@ def compact(spark: SparkSession, changes: str, compacted: str, schema, keys, sum
     from ledgerframe.sources.snapshots import write_version
 
     through = last_batch(spark, changes)
-    totals = rollup(spark, changes, schema, keys, sums, compacted)
+    # A batch that lands meanwhile is left to later reads.
+    totals = rollup(spark, changes, schema, keys, sums, compacted, until=through)
     return write_version(totals.withColumn("_through", F.lit(through).cast("long")), compacted)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ledgerframe import schemas
 from ledgerframe.functions.time import time_bucket
 from ledgerframe.operators.dex import swap_legs
+from ledgerframe.operators.wallets import wallet_flows
 from ledgerframe.sources.decoders import YIELD_RECORD
 from ledgerframe.sources.payloads import OK, parsed, typed
 from ledgerframe.sources.tables import address_list
@@ -289,54 +290,29 @@ def start_payload_decode(payloads: DataFrame, output: str, checkpoint: str, avai
 
 # -- wallet flows ------------------------------------------------------------------
 
-def wallet_flows_stream(transfers: DataFrame, swaps: DataFrame, wallets, tokens, freq: str = "d",
-                        swap_delay: str = "1 hour", lateness: str = "1 day") -> DataFrame:
-    """Non-swap USD inflows and outflows of tracked wallets, as transfers and swaps arrive.
-
-    A transfer is emitted once no swap with its hash can still arrive: the
-    stream-stream left join keeps it in state until the watermark passes its
-    block time plus ``swap_delay`` (swaps share their transaction's block
-    time), and only unmatched transfers are kept.  Transfers more than
-    ``lateness`` behind the newest block are dropped as too late.
-    """
-    tracked = address_list(wallets)
-    listed = address_list(tokens)
-    t = transfers.where(F.col("amount_usd").isNotNull())
+def start_wallet_transfers(transfers: DataFrame, wallets, tokens, output: str, checkpoint: str,
+                           lateness: str = LATENESS, available_now: bool = False, state_partitions: int | None = None):
+    """Continuously append unique priced transfers of tracked wallets in listed tokens to ``output``."""
+    tracked, listed = address_list(wallets), address_list(tokens)
+    t = transfers.select(*schemas.TOKEN_TRANSFERS.fieldNames()).where(F.col("amount_usd").isNotNull())
     t = t.where(F.col("contract_address").isin(listed) if listed else F.lit(False))
     t = t.where(F.col("to_address").isin(tracked) | F.col("from_address").isin(tracked) if tracked else F.lit(False))
-    t = t.withWatermark("block_timestamp", lateness).alias("t")
-    s = (
-        swaps.select(F.col("tx_hash").alias("s_hash"), F.col("block_timestamp").alias("s_time"))
-        .withWatermark("s_time", lateness)
-        .alias("s")
-    )
-    cond = (F.col("t.tx_hash") == F.col("s.s_hash")) & F.col("s.s_time").between(
-        F.col("t.block_timestamp") - F.expr(f"INTERVAL {swap_delay}"),
-        F.col("t.block_timestamp") + F.expr(f"INTERVAL {swap_delay}"),
-    )
-    kept = t.join(s, cond, "left_outer").where(F.col("s.s_hash").isNull()).select("t.*")
-    legs = F.array(
-        F.struct(
-            F.when(F.col("to_address").isin(tracked), F.col("to_address")).alias("address"),
-            F.col("amount_usd").alias("amount_usd"),
-            F.lit("inflow").alias("transaction_type"),
-        ),
-        F.struct(
-            F.when(F.col("from_address").isin(tracked), F.col("from_address")).alias("address"),
-            (-F.col("amount_usd")).alias("amount_usd"),
-            F.lit("outflow").alias("transaction_type"),
-        ),
-    )
-    out = kept.select(
-        "tx_hash", "event_index", time_bucket("block_timestamp", freq).alias("dt"), "symbol", F.inline(legs)
-    ).where(F.col("address").isNotNull())
-    return out.select("address", "dt", "symbol", "amount_usd", "transaction_type", "tx_hash", "event_index")
-
-
-def start_wallet_flows(transfers: DataFrame, swaps: DataFrame, wallets, tokens, output: str,
-                       checkpoint: str, freq: str = "d", available_now: bool = False,
-                       state_partitions: int | None = None, **kw):
-    """Continuously append tracked wallets' non-swap flows to the table at ``output``."""
-    flows = wallet_flows_stream(transfers, swaps, wallets, tokens, freq, **kw)
-    writer = flows.writeStream.format("parquet").option("path", output).outputMode("append")
+    writer = unique_transfers(t, lateness).writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, available_now, transfers.sparkSession, state_partitions)
+
+
+def start_swap_hashes(swaps: DataFrame, output: str, checkpoint: str, available_now: bool = False):
+    """Continuously append the transaction hashes of swaps to the table at ``output``."""
+    writer = swaps.select("tx_hash", "network").writeStream.format("parquet").option("path", output)
+    return _start(writer.outputMode("append"), checkpoint, available_now)
+
+
+def streamed_wallet_flows(spark: SparkSession, transfers: str, swaps: str, wallets, tokens, freq: str = "d") -> DataFrame:
+    """Non-swap inflows and outflows of tracked wallets, from the two streamed tables.
+
+    Swaps are left out on reading, so a flow shows at once, and goes when its
+    swap arrives later.
+    """
+    t = spark.read.schema(schemas.TOKEN_TRANSFERS).parquet(transfers)
+    s = spark.read.schema("tx_hash string, network string").parquet(swaps)
+    return wallet_flows(t, s, address_list(wallets), tokens, freq, None, null_aware=False)

@@ -204,3 +204,24 @@ def test_round_trip_pool_snapshot(spark):
     )
     back = decoders.pool_snapshot(p).select(*cols)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_faulty_bodies(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerframe.sources.payloads import parsed
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    bodies = ['{"a":1} x', '{"a":1,"a":2}', '[1]', '{"a":', ' {"a":1} \n']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(parsed().isNotNull().alias("ok")).collect()
+    assert [r.ok for r in rows] == [False, True, True, False, True]
+
+
+def test_spot_price_beside_text(spark):
+    row = dict(source="spot_price", request_id="r", request={"token": "0xab", "quote_currency": "usd"}, body='{"0xab":{"note":"x","usd":2.0}}')
+    assert decoders.token_spot_price(payloads(spark, [row])).first().price == 2.0
+
+
+def test_short_price_pair(spark):
+    row = dict(source="coin_prices", request_id="r", request={"coin": "c", "quote_currency": "usd"}, body='{"prices":[[1000],[2000,3.0]]}')
+    assert sorted(r.price or 0 for r in decoders.coin_price_history(payloads(spark, [row])).collect()) == [0, 3.0]

@@ -55,6 +55,22 @@ def test_balance_merge_is_idempotent(spark, scratch):
     assert as_bag(spark_rows(twice)) == as_bag(spark_rows(once))
 
 
+def test_old_balance_changes_merged_again_change_nothing(spark, scratch):
+    change = lambda day, bal: frame(spark, schemas.BALANCE_DELTAS, [dict(
+        block_timestamp=ts(f"2024-01-0{day} 00:00:00"), user_address="u", contract_address="c", current_bal=bal, network="eth")])
+    for day, bal in ((1, 5.0), (2, 3.0), (1, 5.0)):
+        table = upsert.upsert_current_balances(spark, f"{scratch}/cb", change(day, bal))
+    assert table.first().current_bal == 3.0
+
+
+def test_newer_yield_answer_takes_back_older_rows(spark, scratch):
+    rec = lambda day: {"timestamp": f"2024-01-0{day}T00:00:00.000Z", "apy": 1.0, "tvlUsd": 1}
+    for n, days in enumerate(([1, 2], [2], [1, 2])):
+        answer = _yield_payload("a", (1, 2, 1)[n], [rec(d) for d in days])
+        table = upsert.upsert_pool_yields(spark, f"{scratch}/y", payloads(spark, [answer]))
+        assert table.count() == (2, 1, 1)[n]
+
+
 def _yield_payload(rid, minute, records):
     return dict(source="pool_yield", request_id=rid, request={"pool": "p"},
                 fetched_at=ts("2024-01-01 00:00:00") + dt.timedelta(minutes=minute),
@@ -82,7 +98,8 @@ def test_csv_export_round_trip(spark, scratch):
     # Made-up text with commas, quotes and line breaks.
     rows = [("q", "e", 1, dt.date(2024, 1, 1), "p, with comma", 1.5, 'row "0", quoted'),
             ("q", "e", 2, dt.date(2024, 1, 2), "line\nbreak", None, None),
-            ("q", "e", 3, None, "", 0.0, "plain")]
+            ("q", "e", 3, None, "", 0.0, "plain"),
+            ("q", "e", 4, None, " outer\t", 0.0, " ")]
     df = spark.createDataFrame(rows, schema)
     csv_sink.export_csv(df, f"{scratch}/out")
     csv_sink.export_csv(df, f"{scratch}/out")

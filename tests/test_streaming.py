@@ -2,6 +2,8 @@
 
 import json
 
+import datetime as dt
+
 from ledgerframe import schemas
 from ledgerframe.operators import dex
 from ledgerframe.streaming import jobs as stream
@@ -115,31 +117,51 @@ def test_compaction_keeps_totals_and_reads_only_new_batches(spark, scratch):
     assert tuple(c) == tuple(a)
 
 
-def test_wallet_flow_stream_waits_for_late_swaps(spark, scratch):
-    tl, sl, out, ck = f"{scratch}/t", f"{scratch}/s", f"{scratch}/out", f"{scratch}/ck"
-    W, T = "0xw", "0xt"
-    t0 = ts("2024-01-01 01:00:00")
-    first = transfers(spark, [
+def test_wallet_flows_follow_late_swaps(spark, scratch):
+    W, T, t0 = "0xw", "0xt", ts("2024-01-01 01:00:00")
+    moved = [
         dict(tx_hash="0xswap", to_address=W, from_address="a", contract_address=T, amount_usd=5.0, block_timestamp=t0),
         dict(tx_hash="0xplain", to_address="a", from_address=W, contract_address=T, amount_usd=3.0, block_timestamp=t0),
-    ])
-    _land(first, tl, 0)
-    _land(swaps(spark, [dict(tx_hash="0xother", block_timestamp=t0, token_in="x", token_out="y")]), sl, 0)
-    start = lambda: stream.start_wallet_flows(
-        stream.read_stream(spark, tl, _with_batch(schemas.TOKEN_TRANSFERS)),
-        stream.read_stream(spark, sl, _with_batch(schemas.DEX_SWAPS)),
-        [W], [T], out, ck, available_now=True, state_partitions=2)
-    start().awaitTermination()
-    # The swap of the first transfer arrives in a later batch, and time moves on by two days.
-    later = ts("2024-01-03 01:00:00")
-    _land(swaps(spark, [dict(tx_hash="0xswap", block_timestamp=t0, token_in="x", token_out="y"),
-                        dict(tx_hash="0xlate", block_timestamp=later, token_in="x", token_out="y")]), sl, 1)
-    _land(transfers(spark, [dict(tx_hash="0xnew", to_address=W, from_address="b", contract_address=T,
-                                 amount_usd=1.0, block_timestamp=later)]), tl, 1)
-    start().awaitTermination()
-    start().awaitTermination()
-    got = sorted((r.tx_hash, r.amount_usd, r.transaction_type) for r in spark.read.parquet(out).collect())
-    assert got == [("0xplain", -3.0, "outflow")]
+    ]
+
+    def flows(n, transfer_rows, swap_rows):
+        _land(transfers(spark, transfer_rows), f"{scratch}/t", n)
+        _land(swaps(spark, swap_rows), f"{scratch}/s", n)
+        stream.start_wallet_transfers(
+            stream.read_stream(spark, f"{scratch}/t", _with_batch(schemas.TOKEN_TRANSFERS)), [W], [T],
+            f"{scratch}/moved", f"{scratch}/ck1", available_now=True, state_partitions=2).awaitTermination()
+        stream.start_swap_hashes(
+            stream.read_stream(spark, f"{scratch}/s", _with_batch(schemas.DEX_SWAPS)),
+            f"{scratch}/hashes", f"{scratch}/ck2", available_now=True).awaitTermination()
+        read = stream.streamed_wallet_flows(spark, f"{scratch}/moved", f"{scratch}/hashes", [W], [T])
+        return sorted(r.amount_usd for r in read.collect())
+
+    swap = dict(block_timestamp=t0, token_in="x", token_out="y", network="eth")
+    assert flows(0, moved, [dict(swap, tx_hash="0xother")]) == [-3.0, 5.0]
+    # The first transfer's swap comes later, with a repeat of the other and one 20 days late.
+    late = dict(moved[1], tx_hash="0xlate", amount_usd=1.0, block_timestamp=t0 - dt.timedelta(days=20))
+    assert flows(1, [moved[1], late], [dict(swap, tx_hash="0xswap")]) == [-3.0, -1.0]
+
+
+def test_batch_landing_during_compaction_counts_once(spark, scratch, monkeypatch):
+    from ledgerframe.streaming import batch_log
+
+    log, schema = f"{scratch}/log", "k string, n long"
+    write = lambda n: batch_log.write_batch(spark.createDataFrame([("a", 1)], schema), log, n)
+    write(0)
+    last = batch_log.last_batch
+
+    def then_land(*args):
+        found = last(*args)
+        write(1)
+        return found
+
+    monkeypatch.setattr(batch_log, "last_batch", then_land)
+    from pyspark.sql import types as T
+
+    typed = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    batch_log.compact(spark, log, f"{scratch}/snap", typed, ["k"], ["n"])
+    assert batch_log.rollup(spark, log, typed, ["k"], ["n"], f"{scratch}/snap").first().n == 2
 
 
 def test_repartitioning_changes_nothing(spark):
