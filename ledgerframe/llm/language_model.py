@@ -53,12 +53,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
         for part in (part for batch in batches for part in slices(batch, most=BLOCK_BYTES)):
             data, starts = text_bytes(part["text"])
             data = FOLD[data]
-            data[starts[1:] - 1] = 0  # the end of a text, told apart from white space
-            ends = np.flatnonzero((data == 10) | (data == 0)) + 1
+            ends = np.flatnonzero(data == 10) + 1
             sizes = np.diff(ends, prepend=0) - 1
             last = np.zeros(len(ends), bool)
             last[np.searchsorted(ends, starts[1:])] = True
-            data[data == 0] = 10
             words, which = distinct_words(data, ends)
             empty = words.index(pa.scalar("\n", pa.large_string())).as_py()
             if empty < 0:

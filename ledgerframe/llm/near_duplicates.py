@@ -71,7 +71,7 @@ def dart_signatures(runs: np.ndarray, text: np.ndarray, texts: int, reach: float
     reach = reach or COORDINATES * (np.log(COORDINATES) + 3)
     weight = np.bincount(text, minlength=texts)
     best, hit = np.full(texts * COORDINATES, np.inf), np.zeros(texts * COORDINATES, np.uint64)
-    rank, dart = np.zeros(len(runs)), np.uint64(0)
+    rank, dart = np.zeros(len(runs)), np.zeros(1, np.uint64)
     at, most = np.arange(len(runs)), (reach / np.maximum(weight, 1))[text]
     while len(at):
         dart += np.uint64(1)

@@ -18,14 +18,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.tokens import mixed
+
 
 def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(F.lit(1), key)
 
 
 class Bloom:
-    def __init__(self, keys: np.ndarray, rate: float):
-        """``keys`` has two hashes in each row; ``rate`` is the share of other keys that may pass."""
+    def __init__(self, keys: np.ndarray, rate: float, level: int = 0):
+        """``keys`` has two hashes in each row; ``rate`` is the share of other keys that may pass.
+
+        Each level of a cascade places keys anew, so that two don't meet at all levels.
+        """
+        self.level = level
         self.probes = max(1, round(-np.log2(rate)))
         self.bits = np.zeros(max(64, int(len(keys) * self.probes * 1.45)), bool)
         for at in self._places(keys):
@@ -34,7 +40,7 @@ class Bloom:
     def _places(self, keys: np.ndarray):
         first, step = keys.astype(np.int64).view(np.uint64).T
         for i in range(self.probes):
-            yield (first + np.uint64(i) * (step | np.uint64(1))) % np.uint64(len(self.bits))
+            yield mixed(first + np.uint64(64 * self.level + i) * (step | np.uint64(1))) % np.uint64(len(self.bits))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         return np.logical_and.reduce([self.bits[at] for at in self._places(keys)])
@@ -69,7 +75,7 @@ def build_cascade(universe: DataFrame, size: int, listed: np.ndarray) -> list[Bl
     against = np.array([k for k in passed.tolist() if tuple(k) not in known], np.int64).reshape(-1, 2)
     held = listed
     while len(against):
-        levels.append(Bloom(against, 0.5))
+        levels.append(Bloom(against, 0.5, len(levels)))
         held, against = against, held[levels[-1].passes(held)]
     return levels
 
