@@ -94,7 +94,8 @@ def _price_key(key: str) -> str:
 
 def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: DataFrame,
              network: str, pool, start, as_of=None, freq: str = "h", *,
-             key: str = "symbol", seed: bool = False, align: bool = False) -> DataFrame:
+             key: str = "symbol", seed: bool = False, align: bool = False,
+             period_price: bool = False) -> DataFrame:
     """Balance and value locked of a pool's two largest holdings per period.
 
     1. The holdings are the pool's two rows of ``current_balances`` with the
@@ -108,7 +109,9 @@ def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: Dat
        mean of the last period before ``start`` that has one.
     4. Cells are kept where the network has a price for that hour and key
        (``hour = dt``, so a daily row takes the midnight price); with
-       ``key='symbol'`` several price rows multiply cells.
+       ``key='symbol'`` several price rows multiply cells.  With
+       ``period_price=True`` the price is instead the mean over the period of
+       the holdings' own contracts, so a missing midnight price loses no day.
     5. ``tvl = current_bal * price`` and ``total_tvl`` sums the non-NULL ``tvl``
        of the period.
 
@@ -121,7 +124,8 @@ def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: Dat
     start = resolve_start(start, freq, align)
     single = isinstance(pool, str)
     pools = pool if pool is None or isinstance(pool, DataFrame) else address_list(pool)
-    out = _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, as_of, freq, key, seed)
+    out = _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, as_of, freq, key, seed,
+                    period_price)
     if single:
         kc = _price_key(key)
         return out.select("dt", kc, "current_bal", "tvl", "total_tvl").orderBy(
@@ -131,7 +135,7 @@ def pool_tvl(current_balances: DataFrame, balance_deltas: DataFrame, prices: Dat
 
 
 def _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, as_of, freq,
-              key, seed):
+              key, seed, period_price):
     kc = _price_key(key)
     listed = pools is not None and not isinstance(pools, DataFrame)
     hold = top_holdings(current_balances, network, k=2, holders=pools).select(
@@ -196,17 +200,25 @@ def _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, a
         .select("address", kc, "dt", "current_bal")
     )
 
-    hi = F.greatest(to_ts(start), to_ts(as_of))
-    px = on_network(prices, network).where((F.col("hour") >= to_ts(start)) & (F.col("hour") <= hi))
-    if key == "symbol":
+    px = on_network(prices, network).where(scan_bounds("hour", start, as_of, freq))
+    on = ["dt", kc]
+    if period_price:
+        px = px.withColumn("dt", time_bucket("hour", freq)).withColumnRenamed("token_address", "contract_address")
+        sums = px.groupBy("contract_address", "symbol", "dt").agg(F.sum("price").alias("_s"), F.count("price").alias("_n"))
+        on = ["address", "dt", kc]
+        px = sums.join(contracts, "contract_address").groupBy(*on).agg(F.try_divide(F.sum("_s"), F.sum("_n")).alias("price"))
+        px = px.where(F.col("price").isNotNull())
+    elif key == "symbol":
         px = px.select(F.col("hour").alias("dt"), "symbol", "price")
     else:
         px = px.dropDuplicates(["hour", "token_address"]).select(
             F.col("hour").alias("dt"), F.col("token_address").alias("contract_address"), "price"
         )
+    if not period_price:
+        px = px.join(spine, "dt", "left_semi")  # a daily series needs one hour in 24
     if listed:
         px = px.join(F.broadcast(grid_keys.select(kc).distinct()), kc, "left_semi")
-    priced = filled.join(px, ["dt", kc], "inner").withColumn("tvl", F.col("current_bal") * F.col("price"))
+    priced = filled.join(px, on, "inner").withColumn("tvl", F.col("current_bal") * F.col("price"))
     total = F.sum("tvl").over(Window.partitionBy("address", "dt"))
     return priced.select("address", "dt", kc, "current_bal", "tvl", total.alias("total_tvl"))
 
@@ -269,6 +281,17 @@ WITH hold AS (
 SELECT dt, symbol, current_bal, tvl, sum(tvl) OVER (PARTITION BY dt) AS total_tvl FROM priced ORDER BY dt DESC
 """
 
+POOL_TVL_PERIOD_PRICE_SQL = POOL_TVL_SQL.split("priced AS (")[0] + """px AS (
+  SELECT date_trunc('$unit', hour AT TIME ZONE 'UTC') AS dt, symbol, avg(price) AS price
+  FROM prices_hourly
+  WHERE network = '$network' AND price IS NOT NULL AND token_address IN (SELECT contract_address FROM hold)
+  GROUP BY 1, 2
+)
+SELECT f.dt, f.symbol, f.current_bal, f.current_bal * px.price AS tvl,
+       sum(f.current_bal * px.price) OVER (PARTITION BY f.dt) AS total_tvl
+FROM filled f JOIN px ON px.dt = f.dt AND px.symbol = f.symbol ORDER BY f.dt DESC
+"""
+
 POOL_TVL_SEEDED_SQL = """
 WITH hold AS (
   SELECT contract_address, symbol FROM current_balances

@@ -14,7 +14,7 @@ TOP_K = 5
 
 def filter_pools(payloads: DataFrame, pool: str) -> DataFrame:
     """One pool's APY series out of the stored yield histories, oldest first."""
-    h = pool_yield_records(payloads).where(F.col("pool") == F.lit(pool))
+    h = pool_yield_records(payloads, [pool])
     return h.select("timestamp", "apy").orderBy(F.col("timestamp").asc_nulls_last())
 
 
@@ -49,7 +49,7 @@ def pool_screen(payloads: DataFrame, threshold: float = VOLUME_THRESHOLD, k: int
     s = pool_snapshot(payloads).where(
         (F.col("stablecoin") == F.lit(True)) & (F.col("volumeUsd7d") > F.lit(float(threshold)))
     )
-    w = Window.partitionBy("request_id").orderBy(F.col("apyPct7D").desc_nulls_last(), F.col("pool").asc())
+    w = Window.partitionBy("request_id", "fetched_at").orderBy(F.col("apyPct7D").desc_nulls_last(), F.col("pool").asc())
     return (
         s.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
@@ -61,14 +61,15 @@ def yield_research(payloads: DataFrame, threshold: float = VOLUME_THRESHOLD, k:
     """Daily yield history of the pools the latest snapshot's screen picks.
 
     Snapshot, screen and history form one plan: the latest parseable snapshot
-    is found with a scalar subquery, its screen (at most ``k`` pools, so a
-    bounded broadcast) is joined to the stacked yield histories.
+    is found with a scalar subquery, and its screen (at most ``k`` pools, so a
+    bounded broadcast) selects the yield histories before they are parsed.
     """
     snaps = of_source(payloads, "pool_snapshot").where(parsed().isNotNull())
-    newest = snaps.select(F.max_by("request_id", F.struct("fetched_at", "request_id"))).scalar()
-    screen = pool_screen(payloads, threshold, k).where(F.col("request_id") == newest)
+    response = F.struct("fetched_at", "request_id")
+    newest = snaps.select(F.max(response)).scalar()
+    screen = pool_screen(payloads.where(response == newest), threshold, k)
     picks = F.broadcast(screen.select(F.col("rank").alias("screen_rank"), "pool"))
-    history = pool_yield_records(payloads)
+    history = pool_yield_records(payloads, picks.select("pool"))
     return history.join(picks, "pool", "inner").select("screen_rank", "pool", "timestamp", "apy")
 
 

@@ -32,11 +32,15 @@ def _split(raw: DataFrame, reason: Column):
 
 
 def _earliest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the one loaded first (ties broken by the whole row)."""
+    """One row per key: the one loaded first (ties broken by the whole row).
+
+    Keys hardly repeat, so rows are shuffled first and sorted once after it.
+    """
     rest = [c for c in df.columns if c not in keys]
     order = F.struct(F.col("inserted_timestamp"), *[F.col(c) for c in rest])
     return (
-        df.groupBy(*keys)
+        df.repartition(*keys)
+        .groupBy(*keys)
         .agg(F.min_by(F.struct(*rest), order).alias("_r"))
         .select(*keys, *[F.col("_r")[c].alias(c) for c in rest])
         .select(*df.columns)
@@ -111,22 +115,17 @@ CLEAN = {
 }
 
 
-def ingest(spark: SparkSession, raw: DataFrame, table: str, clean_root: str, quarantine_root: str,
-           files: int | None = None) -> DataFrame:
+def ingest(spark: SparkSession, raw: DataFrame, table: str, clean_root: str, quarantine_root: str) -> DataFrame:
     """Clean ``raw`` rows of ``table``, write both outputs as new versions, return the clean table.
 
-    Rows are range-partitioned on the partition columns followed by the
-    in-folder order columns before the write.  Each task then holds one
-    contiguous slice and writes to one or two partition folders, so the file
-    count stays near ``files`` instead of tasks times folders, and a busy day
-    is still split across tasks by its later sort columns.  ``files``
-    defaults to ``spark.sql.shuffle.partitions``.
+    Before the write, rows are rebalanced on the partition columns: adaptive
+    execution joins small partition folders into one task and splits busy ones
+    by size, so files have a good size at any scale.
     """
     cleaner, schema, parts, order = CLEAN[table]
     good, bad = cleaner(raw)
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_version(bad, quarantine_root)
-    laid_out = good.select(*schema.fieldNames()).repartitionByRange(n, *parts, *order)
+    laid_out = good.select(*schema.fieldNames()).hint("rebalance", *map(F.col, parts)).sortWithinPartitions(*parts, *order)
     write_version(laid_out, clean_root, partition_by=parts)
     return read_latest(spark, clean_root, schema).select(*schema.fieldNames())
 

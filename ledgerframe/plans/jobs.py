@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import activity, audit, dex, pools, prices, tokens, wallets, yields
+from ledgerframe.operators import activity, audit, dex, pools, prices, tokens, valuation, wallets, yields
 from ledgerframe.plans import ingest, upsert
 from ledgerframe.session import new_work_dir, use_utc
 from ledgerframe.sources import csv_sink, decoders, payloads as plog
@@ -191,6 +191,16 @@ def coin_markets(spark, tables_dir) -> DataFrame:
     return decoders.coin_markets(_payloads(spark, tables_dir))
 
 
+def coin_market_latest(spark, tables_dir, *, ids=None, category=None) -> DataFrame:
+    """Newest market figures of each coin, of all coins unless ids or a category are given."""
+    return decoders.coin_market_latest(_payloads(spark, tables_dir), ids, category)
+
+
+def query_result_fields(spark, tables_dir) -> DataFrame:
+    """Every field of every stored query result."""
+    return decoders.query_result_fields(_payloads(spark, tables_dir))
+
+
 def coin_list(spark, tables_dir) -> DataFrame:
     """The stored coin directory."""
     return decoders.coin_list(_payloads(spark, tables_dir))
@@ -330,6 +340,38 @@ def pool_tvl_all_pools(spark, tables_dir, *, network=NETWORK, start=START, as_of
     return pools.pool_tvl(cb, bd, px, network, None, start, as_of, freq)
 
 
+def pool_tvl_period_price(spark, tables_dir, *, network=NETWORK, pool=POOL, start=START, as_of=AS_OF,
+                          freq=FREQ) -> DataFrame:
+    """Pool value locked at each day's mean price, so a missing midnight price loses no day."""
+    cb, bd, px = _pool_inputs(spark, tables_dir)
+    return pools.pool_tvl(cb, bd, px, network, pool, start, as_of, freq, period_price=True)
+
+
+def token_transfers_usd_backfill(spark, tables_dir) -> DataFrame:
+    """USD value of the transfers stored without one."""
+    t, a, px = _tables(spark, tables_dir, "token_transfers", "transfer_amounts", "prices_hourly")
+    return valuation.unpriced_transfer_values(t, a, px)
+
+
+def dex_implied_prices(spark, tables_dir) -> DataFrame:
+    """Hourly price of every traded token as its swaps imply it."""
+    s, px = _tables(spark, tables_dir, "dex_swaps", "prices_hourly")
+    return valuation.swap_implied_prices(s, px)
+
+
+def token_daily_metrics(spark, tables_dir, *, output: str | None = None) -> DataFrame:
+    """Price, volume, transfers and active addresses of every token and day.
+
+    Written as a new version of the table at ``output`` (default: a fresh
+    folder under the shared checkpoint folder) and read back.
+    """
+    t, s, px = _tables(spark, tables_dir, "token_transfers", "dex_swaps", "prices_hourly")
+    daily = valuation.token_daily_metrics(t, s, px)
+    root = output or new_work_dir(spark, "token_daily_metrics")
+    write_version(daily, root)
+    return read_latest(spark, root, daily.schema)
+
+
 def top_holdings(spark, tables_dir, *, network=NETWORK, k=2) -> DataFrame:
     """Each holder's largest holdings by USD value."""
     (cb,) = _tables(spark, tables_dir, "current_balances")
@@ -484,6 +526,10 @@ REFERENCE_SQL = {
     "bucket_balance": (pools.BUCKET_BALANCE_SQL, {}),
     "balance_forward_fill": (pools.BALANCE_FORWARD_FILL_SQL, {}),
     "pool_tvl": (pools.POOL_TVL_SQL, {}),
+    "pool_tvl_period_price": (pools.POOL_TVL_PERIOD_PRICE_SQL, {}),
+    "token_transfers_usd_backfill": (valuation.UNPRICED_TRANSFER_VALUES_SQL, {}),
+    "dex_implied_prices": (valuation.SWAP_IMPLIED_PRICES_SQL, {}),
+    "token_daily_metrics": (valuation.TOKEN_DAILY_METRICS_SQL, {}),
     "pool_tvl_seeded": (pools.POOL_TVL_SEEDED_SQL, {"start": "2024-02-01 00:00:00"}),
     "pool_tvl_by_contract": (pools.POOL_TVL_BY_CONTRACT_SQL, {}),
     "pool_tvl_all_pools": (pools.POOL_TVL_ALL_POOLS_SQL, {}),

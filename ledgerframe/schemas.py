@@ -56,6 +56,13 @@ BALANCE_DELTAS = _struct(
     ("network", _S),
 )
 
+TRANSFER_AMOUNTS = _struct(
+    ("tx_hash", _S),
+    ("event_index", _I),
+    ("amount", _D),
+    ("network", _S),
+)
+
 CURRENT_BALANCES = _struct(
     ("user_address", _S),
     ("contract_address", _S),
@@ -88,4 +95,4 @@ CHAIN_TABLES = {
 }
 
 # Every table the library reads, by name.
-TABLES = {**CHAIN_TABLES, "payloads": PAYLOADS, "chain_map": CHAIN_MAP}
+TABLES = {**CHAIN_TABLES, "transfer_amounts": TRANSFER_AMOUNTS, "payloads": PAYLOADS, "chain_map": CHAIN_MAP}

@@ -84,14 +84,20 @@ def pool_snapshot(payloads: DataFrame) -> DataFrame:
     )
 
 
-def pool_yield_records(payloads: DataFrame) -> DataFrame:
+def pool_yield_records(payloads: DataFrame, pools=None) -> DataFrame:
     """Yield records of each pool request's latest successful parseable attempt.
 
     Columns: ``request_id, fetched_at, pool, pos, timestamp, apy, tvlUsd``;
     ``pool`` comes from the request and overrides any pool in the record, and
-    ``pos`` is the record's position in its response.
+    ``pos`` is the record's position in its response.  ``pools`` is a list or a
+    one-column DataFrame of pools; other responses are not parsed.
     """
-    p = _records(_parsing(of_source(payloads, "pool_yield")), "$.data", YIELD_RECORD)
+    p, asked = of_source(payloads, "pool_yield"), F.col("request")["pool"]
+    if isinstance(pools, DataFrame):
+        p = p.join(pools.toDF("_pool"), asked == F.col("_pool"), "left_semi")
+    elif pools is not None:
+        p = p.where(asked.isin(list(pools)))
+    p = _records(_parsing(p), "$.data", YIELD_RECORD)
     p = p.select("request_id", "fetched_at", F.col("request")["pool"].alias("pool"), "_items")
     chosen = latest(p, ["request_id"], ["fetched_at"])
     rows = chosen.select("request_id", "fetched_at", "pool", F.posexplode("_items").alias("pos", "r"))
@@ -201,6 +207,70 @@ def coin_price_daily_close(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _market_pages(payloads: DataFrame) -> DataFrame:
+    """Pages of each market listing up to the first unusable one, with their rows in ``_items``."""
+    p = of_source(payloads, "coin_markets")
+    chosen = latest(p.select("request_id", "page", "request", "fetched_at", "body"), ["request_id", "page"], ["fetched_at", "body"])
+    chosen = chosen.withColumn("_v", parsed()).withColumn("_items", typed(F.col("_v"), "$", f"array<{MARKET_ROW}>"))
+    return contiguous_pages(chosen.where(F.size("_items") > 0), 1)
+
+
+def coin_market_latest(payloads: DataFrame, ids=None, category: str | None = None) -> DataFrame:
+    """Newest market figures of each coin over all stored listings.
+
+    ``ids`` keeps the listed coins, from any listing; ``category`` keeps the
+    listings requested for it.  The page fetched last counts (ties: greatest
+    ``request_id``, highest page, last row), with its NULLs.
+    """
+    if ids is not None and category is not None:
+        raise ValueError("give ids or a category, not both")
+    if category is not None:
+        payloads = payloads.where(F.col("request")["category"] == F.lit(category))
+    rows = _market_pages(payloads).select("request_id", "page", "fetched_at", F.posexplode("_items").alias("pos", "r"))
+    rows = rows.select(F.col("r.id").alias("id"), "*").where(F.col("id").isNotNull())
+    if ids is not None:
+        rows = rows.where(F.col("id").isin(list(ids)))
+    return latest(rows, ["id"], ["fetched_at", "request_id", "page", "pos"]).select(
+        "id", "r.symbol", "r.current_price", "r.market_cap", "r.fully_diluted_valuation", "r.total_volume", "fetched_at"
+    )
+
+
+def query_result_fields(payloads: DataFrame) -> DataFrame:
+    """Every field of every stored warehouse and saved query result, whatever columns the query returned.
+
+    Warehouse results take the pages that :func:`query_result_rows` counts,
+    saved queries the execution that :func:`saved_query_latest` picks.  A field
+    is one row with its name as stored, its JSON type, and its value as ``text``
+    (strings, booleans, and the JSON of objects and arrays) or ``number``.
+    """
+
+    def pages(source: str, argument: str) -> DataFrame:
+        p = _parsing(of_source(payloads, source)).withColumn("_items", typed(F.col("_v"), "$.result.rows", "array<variant>"))
+        return p.where(F.col("_items").isNotNull()).select(
+            "source", "request_id", F.col("request")[argument].alias("query"), "page", "fetched_at", "_items"
+        )
+
+    warehouse = latest(pages("warehouse_query", "query_run_id"), ["request_id", "page"], ["fetched_at"])
+    saved = latest(pages("saved_query", "query_num"), ["query"], ["fetched_at", "request_id"])
+    counted = contiguous_pages(warehouse.where(F.size("_items") > 0), 1).unionByName(saved)
+    rows = counted.select("source", "request_id", "query", "page", F.posexplode("_items").alias("_pos", "_row"))
+    fields = rows.select(
+        "source", "request_id", "query", "page", (F.col("_pos") + 1).alias("row_number"),
+        F.explode(typed(F.col("_row"), "$", "map<string, variant>")).alias("field", "_value"),
+    )
+    stored = F.regexp_extract(F.schema_of_variant("_value"), "^[A-Z]+", 0)
+    kind = (
+        F.when(F.col("_value").isNull() | (stored == "VOID"), "null")
+        .when(stored.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(stored))
+        .otherwise("number")
+    )
+    return fields.withColumn("type", kind).select(
+        "source", "request_id", "query", "page", "row_number", "field", "type",
+        F.when(~F.col("type").isin("null", "number"), typed(F.col("_value"), "$", "string")).alias("text"),
+        F.when(F.col("type") == "number", typed(F.col("_value"), "$", "double")).alias("number"),
+    )
+
+
 def coin_markets(payloads: DataFrame) -> DataFrame:
     """USD market rows of every stored market listing, page by page.
 
@@ -209,16 +279,12 @@ def coin_markets(payloads: DataFrame) -> DataFrame:
     is ``all`` for a request without arguments, ``ids`` for an id list and
     ``category`` otherwise.  No valuation is computed.
     """
-    p = of_source(payloads, "coin_markets")
-    chosen = latest(p.select("request_id", "page", "request", "fetched_at", "body"), ["request_id", "page"], ["fetched_at", "body"])
-    chosen = chosen.withColumn("_v", parsed()).withColumn("_items", typed(F.col("_v"), "$", f"array<{MARKET_ROW}>"))
-    counted = contiguous_pages(chosen.where(F.size("_items") > 0), 1)
     mode = (
         F.when(F.map_contains_key("request", F.lit("ids")), F.lit("ids"))
         .when(F.size("request") == 0, F.lit("all"))
         .otherwise(F.lit("category"))
     )
-    return counted.select("request_id", mode.alias("mode"), "page", F.inline("_items")).select(
+    return _market_pages(payloads).select("request_id", mode.alias("mode"), "page", F.inline("_items")).select(
         "request_id", "mode", "page", "id", "symbol", "current_price", "market_cap",
         "fully_diluted_valuation", "total_volume",
     )
