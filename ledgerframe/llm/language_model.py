@@ -1,8 +1,8 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
 The model is a tree of Chinese restaurants.  At the top, words sit in one
-restaurant; each new table there brings a word that only held-out texts have, or
-orders one from a speller, which writes it byte by byte.  The speller has a restaurant for each context of three bytes, which
+restaurant; each new table there orders one from a speller, which writes it byte
+by byte.  The speller has a restaurant for each context of three bytes, which
 shares the parent of two bytes with others, and so on up to the uniform choice.
 Gibbs sweeps seat all customers anew given everybody else, and a word's
 probability is the average over the later sweeps.
@@ -191,15 +191,12 @@ class Sample:
     customers: int
     tables: int
     discount: float
-    unlearned: int
 
     def words(self, words: pa.Array, counts: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Tables of each word, sampled, and its probability."""
         cells, starts = spelled(words, self.classes)
         spelling = np.exp(np.add.reduceat(np.log(self.speller.chances[-1][cells]), starts, dtype=np.float64))
-        # Half of all new tables bring a word of the corpus that wasn't learned, the others spell one.
-        unlearned = np.where(counts == 0, 1 / max(self.unlearned, 1), 0)
-        new = (STRENGTH + self.discount * self.tables) * (spelling + unlearned) / 2
+        new = (STRENGTH + self.discount * self.tables) * spelling
         tables = seat(counts, new, self.discount, rng)
         return tables, (counts - self.discount * tables + new) / (STRENGTH + self.customers)
 
@@ -236,15 +233,15 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
     blocks = staged(_blocks(docs), "word-blocks")
     words = blocks.where("word IS NOT NULL").select("block", "code", "word", "n")
     types = staged(words.groupBy("word").agg(F.sum("n").alias("c")), "words")
-    stats = types.agg(F.sum("c"), *[F.count_if(F.col("c") == n) for n in (1, 2)], F.count_if(F.col("c") > 0), F.count("*")).first()
-    total, once, twice, known, distinct = (int(x or 0) for x in stats)
+    stats = types.agg(F.sum("c"), *[F.count_if(F.col("c") == n) for n in (1, 2)], F.count_if(F.col("c") > 0)).first()
+    total, once, twice, known = (int(x or 0) for x in stats)
     discount = min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
 
-    rng, classes, samples = np.random.default_rng(seed), byte_classes(types), []
+    rng, classes, samples = np.random.default_rng(seed), byte_classes(types.where("c > 0")), []
     for sweep in range(SWEEPS):
         last = samples[-1] if samples else None
         cells, counts, tables = _sweep(types, classes, last, seed + sweep)
-        samples = [*samples[1 - KEPT :], Sample(classes, Speller.seated(cells, counts, last and last.speller, rng), total, tables, discount, distinct - known)]
+        samples = [*samples[1 - KEPT :], Sample(classes, Speller.seated(cells, counts, last and last.speller, rng), total, tables, discount)]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng([seed, SWEEPS, TaskContext.get().partitionId()])

@@ -176,6 +176,15 @@ def test_language_model_beats_single_words_on_held_out_texts(spark):
     assert held_out.score > held_out.base
 
 
+def test_language_model_spells_words_that_only_held_out_texts_have(spark):
+    rng = random.Random(5)
+    held = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    unseen = "qxzjwqxzjwqxzjwqxzjw"  # made up for the test
+    rows = [(i, unseen if i == held[0] else sentence(rng, 50)) for i in range(200)]
+    got = {r.doc_id: r for r in language_model.score_texts(frame(spark, rows)).collect()}
+    assert got[held[0]].n_known == 1 and got[held[0]].score < -20
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
