@@ -1,14 +1,17 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
-The model is a tree of Chinese restaurants.  At the top, words sit in one
-restaurant; each new table there orders one from a speller, which writes it byte
-by byte.  The speller has a restaurant for each context of three bytes, which
-shares the parent of two bytes with others, and so on up to the uniform choice.
-Gibbs sweeps seat all customers anew given everybody else, and a word's
-probability is the average over the later sweeps.
-
-Texts are read once.  A block of texts keeps its distinct words apart from their
-order, so that only one row for each word and block meets the corpus counts.
+The model is a tree of Chinese restaurants.  Each two words in a row have one for
+the words that follow them; each table there sends a customer to the restaurant
+of the later word alone, and that one to the restaurant of all words.  Each new
+table there orders a word from a speller, which writes it byte by byte.  The
+speller has a restaurant for each context of three bytes, which shares the
+parent of two bytes with others, and so on up to the uniform choice.  Gibbs
+sweeps seat all customers anew given everybody else, and a word's probability
+behind the words before it is the average over the later sweeps.
+
+Texts are read once.  A block of texts keeps its distinct runs of words apart
+from their order, so that only one row for each run and block meets the corpus
+counts.  Runs that occur once always have one table, so sweeps leave them out.
 """
 
 from __future__ import annotations
@@ -21,13 +24,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.storage import staged
-from ledgerframe.llm.tokens import distinct_words, slices, text_bytes
+from ledgerframe.llm.tokens import MULTIPLIER, distinct_words, mixed, slices, text_bytes, word_hashes
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+LONGEST = 3  # words in a run: one and its context
 SWEEPS, KEPT = 4, 2
 STRENGTH = 1.0
 
@@ -43,10 +47,16 @@ def held_out(doc_id="doc_id"):
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Rows of two kinds: a text with the numbers of its words, or a block's word with its training count.
+    """Rows of two kinds: a text with the numbers of its longest runs, or a block's run with its training count.
 
-    A text's end is the empty word.
+    A run of ``size`` words is named by a hash, ``run``, and consists of its
+    ``context``, the run without the last word, and its ``parent``, the run without
+    the first.  A text's end is the empty word; ends also stand before a text.
     """
+    schema = "block string, doc_id long, codes binary, size int, code int, context long, parent long, run long, word string, n long"
+
+    types = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = pa.schema([(name, types[kind]) for name, kind in (column.split() for column in schema.split(", "))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, turn = TaskContext.get().partitionId(), 0
@@ -67,22 +77,41 @@ def _blocks(docs: DataFrame) -> DataFrame:
             codes = np.where(final, empty, which[place]).astype(np.int32)
             bounds = np.searchsorted(place, np.concatenate([[0], np.flatnonzero(last) + 1]))
             learned = np.repeat(~part["held"].to_numpy(zero_copy_only=False), np.diff(bounds))
-            counts = np.bincount(codes[learned], minlength=len(words))
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(part), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(codes)])
             block = f"{task}-{turn}"
             turn += 1
-            schema = pa.schema([("block", pa.string()), ("doc_id", pa.int64()), ("codes", pa.binary()), ("code", pa.int32()), ("word", pa.string()), ("n", pa.int64())])
 
-            def rows(number: int, **columns: pa.Array) -> pa.RecordBatch:
+            def rows(number: int, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+                columns = {name: pa.array(c.view(np.int64)) if isinstance(c, np.ndarray) else c for name, c in columns.items()}
                 columns["block"] = pa.array([block] * number)
-                return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(number, f.type)) for f in schema], schema=schema)
+                return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(number, f.type)) for f in fields], schema=fields)
 
-            yield rows(len(part), doc_id=part["doc_id"], codes=packed)
             text = pc.binary_slice(words.cast(pa.large_binary()), 0, -1).cast(pa.string())
-            yield rows(len(words), code=pa.array(np.arange(len(words), dtype=np.int32)), word=text, n=pa.array(counts))
+            letters = text_bytes(text)[0]
+            names = mixed(word_hashes(np.where(letters == 10, 0, letters + np.uint16(33)))[1])
+            yield rows(len(words), size=pa.array([1] * len(words), pa.int32()), run=names, word=text, n=np.bincount(codes[learned], minlength=len(words)))
+
+            run = names[codes]
+            for size in range(2, LONGEST + 1):
+                # The hash of the end is 0, and so is that of ends in a row.
+                context, parent = np.roll(run, 1), run
+                context[bounds[:-1]] = 0
+                run = mixed(context) * MULTIPLIER + parent
+                found = pa.array(run.view(np.int64)).dictionary_encode()
+                which, number = found.indices.to_numpy(), len(found.dictionary)
+                at = np.zeros(number, np.int64)
+                at[which] = np.arange(len(which))
+                code = pa.array(np.arange(number, dtype=np.int32)) if size == LONGEST else pa.nulls(number, pa.int32())
+                counts = np.bincount(which[learned], minlength=number)
+                # Nothing refers to the longest runs by name.
+                name = {} if size == LONGEST else {"run": run[at]}
+                yield rows(number, size=pa.array([size] * number, pa.int32()), code=code, context=context[at], parent=parent[at], n=counts, **name)
+            packed = pa.BinaryArray.from_buffers(
+                pa.binary(), len(part), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(which.astype(np.int32))]
+            )
+            yield rows(len(part), doc_id=part["doc_id"], codes=packed)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(held_out(), F.lit(False)).alias("held"))
-    return texts.mapInArrow(read, "block string, doc_id long, codes binary, code int, word string, n long")
+    return texts.mapInArrow(read, schema)
 
 
 def seat(customers: np.ndarray, urge: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -100,9 +129,8 @@ def seat(customers: np.ndarray, urge: np.ndarray, discount: float, rng: np.rando
     return tables
 
 
-def discount_of(counts: np.ndarray) -> float:
+def discount_of(once: int, twice: int) -> float:
     """A discount that suits how many dishes have one customer and how many two."""
-    once, twice = int((counts == 1).sum()), int((counts == 2).sum())
     return min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
 
 
@@ -136,7 +164,7 @@ class Speller:
         uniform, levels = np.full(256, 1 / 256), []
         for size in (3, 2, 1, 0):
             context, parent = cells >> 8, cells & ((1 << (5 * max(size - 1, 0) + 8)) - 1)
-            discount, dishes = discount_of(counts), np.bincount(context, minlength=1 << 5 * size)
+            discount, dishes = discount_of(int((counts == 1).sum()), int((counts == 2).sum())), np.bincount(context, minlength=1 << 5 * size)
             guess = uniform[cells & 255] if not (before and size) else before.chances[size - 1][parent]
             tables = seat(counts, (STRENGTH + discount * dishes[context]) * guess, discount, rng)
             levels.append((size, cells, counts, tables, discount))
@@ -182,44 +210,116 @@ def byte_classes(types: DataFrame) -> np.ndarray:
     return classes
 
 
-@dataclass
-class Sample:
-    """What one sweep leaves: the speller and the word restaurant's customers, tables and discount."""
+def spelling(words: pa.Array, classes: np.ndarray, speller: Speller) -> np.ndarray:
+    """The speller's probability of each word."""
+    cells, starts = spelled(words, classes)
+    return np.exp(np.add.reduceat(np.log(speller.chances[-1][cells]), starts, dtype=np.float64))
+
+
+def _spelled_chances(words: DataFrame, classes: np.ndarray, spellers: dict[int, Speller]) -> DataFrame:
+    """The words with a column ``p`` and number for each speller's probability."""
 
-    classes: np.ndarray
-    speller: Speller
-    customers: int
-    tables: int
-    discount: float
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = [pa.array(spelling(batch["word"], classes, speller)) for speller in spellers.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *chances], names=[*batch.schema.names, *(f"p{s}" for s in spellers)])
 
-    def words(self, words: pa.Array, counts: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Tables of each word, sampled, and its probability."""
-        cells, starts = spelled(words, self.classes)
-        spelling = np.exp(np.add.reduceat(np.log(self.speller.chances[-1][cells]), starts, dtype=np.float64))
-        new = (STRENGTH + self.discount * self.tables) * spelling
-        tables = seat(counts, new, self.discount, rng)
-        return tables, (counts - self.discount * tables + new) / (STRENGTH + self.customers)
+    return words.mapInArrow(read, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in words.schema), *(f"p{s} double" for s in spellers)]))
 
 
-def _sweep(types: DataFrame, classes: np.ndarray, sample: Sample | None, seed: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Seats all words anew and gives the speller's customers and the number of tables."""
+def _speller_customers(words: DataFrame, tables: str, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often the words' tables order each byte behind three others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        total, all_tables = np.zeros(1 << 23, np.int64), 0
+        total = np.zeros(1 << 23, np.int64)
         for batch in batches:
-            counts = batch["c"].to_numpy()
-            tables = np.minimum(counts, 1) if sample is None else sample.words(batch["word"], counts, rng)[0]
             cells, starts = spelled(batch["word"], classes)
-            np.add.at(total, cells, np.repeat(tables, np.diff(np.append(starts, len(cells)))))
-            all_tables += int(tables.sum())
+            np.add.at(total, cells, np.repeat(batch[tables].to_numpy(), np.diff(np.append(starts, len(cells)))))
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], all_tables))], names=["cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["cell", "n"])
 
     # At most 2^23 rows, however large the corpus; texts use about a hundredth.
-    rows = types.where("c > 0").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
-    cells, counts = rows["cell"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    return cells[cells >= 0], counts[cells >= 0], int(counts[cells < 0].sum())
+    rows = words.select("word", tables).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toPandas()
+    return rows["cell"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+
+
+def _seated(rows: DataFrame, sweep: int, discount: float, seed: int) -> DataFrame:
+    """Adds the tables ``t`` of this sweep to rows with customers ``c`` and, after the first, the ``urge`` for a new table."""
+    c, t = f"c{sweep}", f"t{sweep}"
+    if sweep == 0:
+        return rows.withColumn(t, F.lit(1).cast("long"))
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([seed, sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            tables = seat(batch[c].to_numpy(), batch["urge"].to_numpy(), discount, rng)
+            yield batch.drop_columns(["urge"]).append_column(t, pa.array(tables))
+
+    kept = rows.drop("urge").schema
+    return rows.select(*kept.names, "urge").mapInArrow(take, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), f"{t} long"]))
+
+
+def _chance(sweep: int, discount: float, customers: Column, tables: Column) -> Column:
+    """Probability of a dish with ``c`` customers at ``t`` tables, of which the parent restaurant thinks ``p``."""
+    c, t, p = (F.col(f"{x}{sweep}") for x in "ctp")
+    return (c - discount * t + (STRENGTH + discount * tables) * p) / (STRENGTH + customers)
+
+
+class Restaurants:
+    """All restaurants whose contexts have ``size - 1`` words.
+
+    ``runs`` has each run with its training count; ``seats`` those that occur
+    repeatedly, with customers and tables of each sweep.
+    """
+
+    def __init__(self, blocks: DataFrame, size: int, longer: Restaurants | None):
+        counted = blocks.where(F.col("size") == size).groupBy("context", "parent", "run").agg(F.sum("n").alias("n"))
+        self.size, self.longer, self.discount = size, longer, 0.5
+        self.runs = staged(counted, f"runs-of-{size}")
+        self.once = self.runs.where("n = 1")
+        lone = self.once.groupBy("context").agg(F.count("*").alias("lone"))
+        seats = self.runs.where("n > 1").join(lone, "context", "left").fillna(0, "lone")
+        if longer:
+            seats = seats.join(longer.lone_customers(), "run", "left").fillna(0, "sent")
+        else:
+            seats = seats.withColumn("sent", F.col("n"))
+        self.seats = staged(seats, f"repeated-runs-of-{size}")
+
+    def lone_customers(self) -> DataFrame:
+        """Customers that runs which occur once send to their parents."""
+        return self.once.groupBy(F.col("parent").alias("run")).agg(F.count("*").alias("sent"))
+
+    def customers(self, sweep: int) -> DataFrame:
+        """Customers that the other runs send in a sweep."""
+        return self.seats.groupBy(F.col("parent").alias("run")).agg(F.sum(f"t{sweep}").alias("more"))
+
+    def sweep(self, sweep: int, parents: DataFrame | None, seed: int) -> None:
+        """Seats all customers anew; ``parents`` has the last sweep's probabilities of the shorter runs."""
+        rows, last = self.seats, sweep - 1
+        more = F.lit(0)
+        if self.longer:
+            rows, more = rows.join(self.longer.customers(sweep), "run", "left"), F.coalesce("more", F.lit(0))
+        rows = rows.withColumn(f"c{sweep}", (F.col("sent") + more).cast("long")).drop("more")
+        if parents is not None:
+            tables = self.seats.groupBy("context").agg(F.sum(f"t{last}").alias("tables"))
+            rows = rows.join(tables, "context").join(parents.select(F.col("run").alias("parent"), F.col(f"p{last}").alias("p")), "parent")
+            rows = rows.withColumn("urge", (STRENGTH + self.discount * (F.col("tables") + F.col("lone"))) * F.col("p")).drop("tables", "p")
+        self.seats = staged(_seated(rows, sweep, self.discount, seed + self.size), f"seats-{self.size}")
+        if sweep == 0:
+            once, twice = self.seats.agg(*[F.count_if(F.col("c0") == n) for n in (1, 2)]).first()
+            self.discount = discount_of(once + self.once.count(), twice)
+
+    def chances(self, parents: DataFrame, sweeps: list[int], everything: bool) -> DataFrame:
+        """Probabilities of the repeated runs, or of all, also those only in held-out texts."""
+        state = [f"{x}{s}" for s in sweeps for x in "ct"]
+        rows = self.seats.select("context", "parent", "run", *state)
+        totals = self.seats.groupBy("context").agg(F.first("lone").alias("lone"), *[F.sum(x).alias(f"all_{x}") for x in state])
+        if everything:
+            rows = rows.unionByName(self.runs.where("n < 2").select("context", "parent", "run", *[F.col("n").alias(x) for x in state]))
+            totals = rows.where(f"{state[0]} > 0").groupBy("context").agg(F.lit(0).alias("lone"), *[F.sum(x).alias(f"all_{x}") for x in state])
+        rows = rows.join(totals, "context", "left").fillna(0).join(parents.withColumnRenamed("run", "parent"), "parent")
+        chances = [_chance(s, self.discount, F.col(f"all_c{s}") + F.col("lone"), F.col(f"all_t{s}") + F.col("lone")).alias(f"p{s}") for s in sweeps]
+        return rows.select("context", "parent", "run", "known", *chances)
 
 
 def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
@@ -230,33 +330,56 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
     n_known and train_tokens.  A null text counts as empty: its end is its only
     token.  A row that is there twice counts, and returns, twice.
     """
-    blocks = staged(_blocks(docs), "word-blocks")
-    words = blocks.where("word IS NOT NULL").select("block", "code", "word", "n")
-    types = staged(words.groupBy("word").agg(F.sum("n").alias("c")), "words")
-    stats = types.agg(F.sum("c"), *[F.count_if(F.col("c") == n) for n in (1, 2)], F.count_if(F.col("c") > 0)).first()
-    total, once, twice, known = (int(x or 0) for x in stats)
-    discount = min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
-
-    rng, classes, samples = np.random.default_rng(seed), byte_classes(types.where("c > 0")), []
-    for sweep in range(SWEEPS):
-        last = samples[-1] if samples else None
-        cells, counts, tables = _sweep(types, classes, last, seed + sweep)
-        samples = [*samples[1 - KEPT :], Sample(classes, Speller.seated(cells, counts, last and last.speller, rng), total, tables, discount)]
+    blocks = staged(_blocks(docs), "run-blocks")
+    words = staged(blocks.where("size = 1").groupBy("run", "word").agg(F.sum("n").alias("known")), "words")
+    total, known = (int(x or 0) for x in words.agg(F.sum("known"), F.count_if(F.col("known") > 0)).first())
+    classes = byte_classes(words.where("known > 0"))
+    levels: list[Restaurants] = []
+    for size in range(LONGEST, 1, -1):
+        levels.append(Restaurants(blocks, size, levels[-1] if levels else None))
+    shortest = levels[-1]
+
+    learned = staged(words.where("known > 0").join(shortest.lone_customers(), "run", "left").fillna(0, "sent"), "learned-words")
+    rng, spellers, rooms, discount = np.random.default_rng(seed), {}, {}, 0.5
+
+    def word_chances(rows: DataFrame, sweeps: list[int]) -> DataFrame:
+        rows = _spelled_chances(rows, classes, {s: spellers[s] for s in sweeps})
+        return rows.select("run", "known", *[_chance(s, discount, *map(F.lit, rooms[s])).alias(f"p{s}") for s in sweeps])
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng([seed, SWEEPS, TaskContext.get().partitionId()])
-        for batch in batches:
-            counts = batch["c"].to_numpy()
-            chance = sum(s.words(batch["word"], counts, rng)[1] for s in samples) / len(samples)
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["c"], pa.array(np.log10(np.maximum(chance, 1e-300)))], names=["word", "c", "score"])
-
-    judged = types.mapInArrow(judge, "word string, c long, score double")
-    met = words.select("block", "code", "word").join(judged, "word").select("block", "code", "c", "score")
+    for sweep in range(SWEEPS):
+        last = sweep - 1
+        # What shorter runs thought in the last sweep, the shortest first.
+        thought = [word_chances(learned, [last])] if sweep else [None] * len(levels)
+        for level in reversed(levels[1:] if sweep else []):
+            thought.append(level.chances(thought[-1], [last], everything=False).select("run", "known", f"p{last}"))
+        thought = [staged(t, "chances") if t is not None else None for t in thought]
+        for level, parents in zip(levels, reversed(thought), strict=True):
+            level.sweep(sweep, parents, seed)
+        rows = learned.join(shortest.customers(sweep), "run", "left")
+        rows = rows.withColumn(f"c{sweep}", F.col("sent") + F.coalesce("more", F.lit(0))).drop("more")
+        if sweep:
+            rows = _spelled_chances(rows, classes, {last: spellers[last]})
+            rows = rows.withColumn("urge", (STRENGTH + discount * rooms[last][1]) * F.col(f"p{last}")).drop(f"p{last}")
+        learned = staged(_seated(rows, sweep, discount, seed), "seats-1")
+        customers, tables, once, twice = learned.agg(F.sum(f"c{sweep}"), F.sum(f"t{sweep}"), *[F.count_if(F.col(f"c{sweep}") == n) for n in (1, 2)]).first()
+        rooms[sweep] = int(customers or 0), int(tables or 0)
+        discount = discount if sweep else discount_of(once, twice)
+        spellers[sweep] = Speller.seated(*_speller_customers(learned, f"t{sweep}", classes), spellers.get(last), rng)
+
+    kept = list(range(SWEEPS - KEPT, SWEEPS))
+    state = [f"{x}{s}" for s in kept for x in "ct"]
+    unlearned = words.where("known = 0").select("run", "word", "known", *[F.lit(0).cast("long").alias(x) for x in state])
+    judged = word_chances(learned.select("run", "word", "known", *state).unionByName(unlearned), kept)
+    for level in reversed(levels):
+        judged = level.chances(judged.select("run", "known", *[f"p{s}" for s in kept]), kept, everything=True)
+    score = F.log10(F.greatest(sum(F.col(f"p{s}") for s in kept) / KEPT, F.lit(1e-300)))
+    judged = judged.select("context", "parent", F.col("known").alias("c"), score.alias("score"))
+    met = blocks.where(F.col("size") == LONGEST).select("block", "code", "context", "parent").join(judged, ["context", "parent"]).select("block", "code", "c", "score")
 
     def add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words["code"].to_numpy())
-        counts, scores = words["c"].to_numpy()[order], words["score"].to_numpy()[order]
-        per_word = np.column_stack([np.ones(len(order)), counts > 0, np.log10((counts + 1) / (total + known + 1)), scores])
+        codes, counts = words["code"].to_numpy(), words["c"].to_numpy()
+        per_word = np.zeros((codes.max() + 1, 4))
+        per_word[codes] = np.column_stack([np.ones(len(codes)), counts > 0, np.log10((counts + 1) / (total + known + 1)), words["score"].to_numpy()])
         sums = [per_word[np.frombuffer(row.as_buffer(), np.int32)].sum(axis=0) for row in texts["codes"]]
         n, n_known, base, score = np.array(sums).reshape(-1, 4).T
         return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array(n.astype(np.int64)), "n_known": pa.array(n_known.astype(np.int64)), "base_score": base, "score": score})

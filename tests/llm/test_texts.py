@@ -185,6 +185,24 @@ def test_language_model_spells_words_that_only_held_out_texts_have(spark):
     assert got[held[0]].n_known == 1 and got[held[0]].score < -20
 
 
+def test_language_model_minds_the_order_of_words(spark):
+    rng = random.Random(6)
+    follows = {w: rng.sample(WORDS, 2) for w in WORDS}
+
+    def chain(n):
+        words = [rng.choice(WORDS)]
+        while len(words) < n:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+
+    held = [i for i in range(300) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows = {i: chain(60) for i in range(300)}
+    rows[held[1]] = rng.sample(rows[held[0]], 60)
+    got = {r.doc_id: r for r in language_model.score_texts(frame(spark, [(i, " ".join(ws)) for i, ws in rows.items()])).collect()}
+    assert got[held[0]].base_score == pytest.approx(got[held[1]].base_score)
+    assert got[held[0]].score > got[held[1]].score + 20 and got[held[0]].perplexity < 4
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
