@@ -5,6 +5,9 @@ into placeholders of their type, other words into a hash.  Windows of template
 tokens are joined with those of the benchmark.  A match counts if its
 placeholders are filled consistently: where the question repeats a value, the
 document repeats one too, and different values stay different.
+
+Capitals don't tell names in a text that is all in upper or lower case, so windows
+of lower-cased words, names included, are joined too.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ def _words(text: Column) -> Column:
 
 
 def _template(words: Column) -> Column:
+    """Tokens with placeholders for numbers, units and names."""
+
     def token(word: Column) -> Column:
         first = F.substring(word, 1, 1)
         return (
@@ -44,35 +49,54 @@ def _template(words: Column) -> Column:
     return F.transform(words, token)
 
 
+def _lowered(words: Column) -> Column:
+    """Tokens of lower-cased words, with placeholders for numbers and units alone."""
+
+    def token(word: Column) -> Column:
+        return F.when((word >= "0") & (word < ":"), NUMBER).when(word.isin(UNITS), UNIT).otherwise(F.xxhash64(word))
+
+    return F.transform(F.transform(words, F.lower), token)
+
+
 def _bound(value: Column, use) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _windows(text: Column) -> Column:
-    def hashes(tokens: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(tokens) - WINDOW + 1)
-        return F.when(F.size(tokens) >= WINDOW, F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, WINDOW))))
+    """For each place, the hashes of its two windows: of template tokens and of lower-cased ones."""
 
-    return _bound(_template(_words(text)), hashes)
+    def hashes(kinds: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(kinds[0]) - WINDOW + 1)
+        both = F.transform(starts, lambda i: F.array(*[F.xxhash64(F.slice(kinds[k], i, WINDOW)) for k in (0, 1)]))
+        return F.when(F.size(kinds[0]) >= WINDOW, both)
+
+    return _bound(_kinds(text), hashes)
+
+
+def _kinds(text: Column) -> Column:
+    return _bound(_words(text), lambda words: F.array(_template(words), _lowered(words)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """(doc_id, item_id, share) for each benchmark item of which a document holds at least ``least``.
 
-    ``share`` is the part of the item's windows that the document has with
-    consistent values.  Windows with more placeholders than words say too little
+    ``share`` is the part of the item's places whose window, of either kind, the
+    document has with consistent values.  It is taken of all places and of those
+    with a template window, and the larger one counts.  Windows with more placeholders than words say too little
     and are left out, as are items shorter than a window.  Rows that share a
     doc_id count as one document.
     """
     items = benchmark.select("item_id", F.col("text").alias("item")).where("item IS NOT NULL").distinct()
-    tokens = items.select("item_id", "item", _template(_words(F.col("item"))).alias("tokens"), F.posexplode(_windows(F.col("item"))).alias("at", "window"))
-    literal = F.size(F.filter(F.slice("tokens", F.col("at") + 1, WINDOW), lambda t: ~t.isin(NUMBER, UNIT, NAME)))
-    windows = tokens.where(2 * literal >= WINDOW).select("item_id", "at", "window")
+    places = items.select("item_id", _kinds(F.col("item")).alias("kinds"), F.posexplode(_windows(F.col("item"))).alias("at", "both"))
+    tokens = places.select("item_id", "kinds", "at", F.posexplode("both").alias("kind", "window"))
+    literal = F.size(F.filter(F.slice(F.col("kinds")[F.col("kind")], F.col("at") + 1, WINDOW), lambda t: ~t.isin(NUMBER, UNIT, NAME)))
+    windows = tokens.where(2 * literal >= WINDOW).select("item_id", "at", "kind", "window")
     if windows.count() <= MOST_BROADCAST:
         windows = F.broadcast(windows)
 
-    found = docs.select("doc_id", F.posexplode(_windows(F.col("text"))).alias("place", "window")).join(windows, "window")
+    found = docs.select("doc_id", F.posexplode(_windows(F.col("text"))).alias("place", "both"))
+    found = found.select("doc_id", "place", F.explode("both").alias("window")).join(windows, "window")
     aligned = found.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift"))
     aligned = aligned.agg(F.sort_array(F.collect_set("at")).alias("held"))
 
@@ -85,16 +109,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> Dat
         F.slice("words", first + F.col("shift") + 1, last - first).alias("says"),
     )
 
-    def consistent(pairs: Column) -> Column:
+    def one_to_one(pairs: Column) -> Column:
         return (F.size(pairs) == F.size(F.array_distinct(pairs["asks"]))) & (F.size(pairs) == F.size(F.array_distinct(pairs["says"])))
 
+    def consistent(pairs: Column) -> Column:
+        """Whether values correspond as written, or without regard to case."""
+        lowered = F.transform(pairs, lambda p: F.struct(F.lower(p["asks"]).alias("asks"), F.lower(p["says"]).alias("says")))
+        return one_to_one(pairs) | _bound(F.array_distinct(lowered), one_to_one)
+
     def slot(pair: Column) -> Column:
         """Whether both sides are values of a placeholder."""
         ask, say = F.substring(pair["asks"], 1, 1), F.substring(pair["says"], 1, 1)
         return ((ask != F.lower(ask)) & (say != F.lower(say))) | (ask.between("0", "9") & say.between("0", "9"))
 
     kept = both.where((F.col("shift") + first >= 0) & _bound(F.array_distinct(F.filter(pairs, slot)), consistent))
-    covered = kept.select("doc_id", "item_id", F.explode("held").alias("at")).distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("n"))
-    sizes = windows.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    share = (F.col("n") / F.col("windows")).alias("share")
-    return covered.join(sizes, "item_id").select("doc_id", "item_id", share).where(F.col("share") >= least)
+    covered = kept.select("doc_id", "item_id", F.explode("held").alias("at")).groupBy("doc_id", "item_id").agg(F.collect_set("at").alias("held"))
+    asked = windows.groupBy("item_id").agg(F.collect_set("at").alias("all"), F.collect_set(F.when(F.col("kind") == 0, F.col("at"))).alias("worded"))
+    worded = F.size(F.array_intersect("held", "worded")) / F.nullif(F.size("worded"), F.lit(0))
+    share = F.greatest(worded, F.size("held") / F.size("all")).alias("share")
+    return covered.join(asked, "item_id").select("doc_id", "item_id", share).where(F.col("share") >= least)

@@ -149,6 +149,14 @@ def test_leaks_with_other_values(spark):
     assert {r.doc_id for r in find_leaks(frame(spark, texts.items()), benchmark).collect()} == {0, 1}
 
 
+def test_leaks_in_other_case(spark):
+    item = "If Anna drives 60 km every day and then Boris rests, how far does Anna drive in 5 days altogether?"
+    texts = {0: f"BEFORE {item.upper()} AFTER", 1: item.lower(), 2: item.upper().replace("60", "75"), 3: item.upper()[:40], 4: sentence(random.Random(7), 40).upper()}
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: r.share for r in find_leaks(frame(spark, texts.items()), benchmark).collect()}
+    assert got == {0: 1, 1: 1, 2: 1}
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, 60) if i % 3 else " ".join(w + "$$$" for w in sentence(rng, 60).split())) for i in range(400)]
