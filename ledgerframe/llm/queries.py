@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerframe.llm.decontamination import find_leaks
 from ledgerframe.llm.embeddings import link_embeddings
+from ledgerframe.llm.infilling import infilling_digests
 from ledgerframe.llm.language_model import score_texts
 from ledgerframe.llm.line_dedup import line_digests
 from ledgerframe.llm.near_duplicates import near_duplicate_groups
 from ledgerframe.llm.packing import pack_documents
 from ledgerframe.llm.quality import score_quality
+from ledgerframe.llm.quality_rules import judged, rule_ledger
 from ledgerframe.llm.secrets import secret_digests
-from ledgerframe.llm.storage import table
+from ledgerframe.llm.storage import staged, table
 from ledgerframe.llm.token_files import token_file_digests, write_token_files
 from ledgerframe.llm.url_filter import ALLOW, BLOCK, judge_urls
+from ledgerframe.llm.whitening import whiten
 from ledgerframe.session import new_work_dir
 
 
@@ -76,3 +79,18 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """How likely a language model learned from the corpus finds each document."""
     return score_texts(table(spark, tables, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document measures, which quality rules it fails, and whether the current policy keeps it."""
+    return judged(staged(rule_ledger(table(spark, tables, "documents")), "rule-ledger"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's place along the four main directions of all embeddings, in standard deviations."""
+    return whiten(table(spark, tables, "embeddings"))
+
+
+def infilling_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document becomes a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    return infilling_digests(table(spark, tables, "documents"))
