@@ -115,7 +115,8 @@ def test_secrets(spark):
     assert found[4].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
-def test_near_duplicates_like_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 1500])  # whole buckets, or a dozen texts in a task
+def test_near_duplicates_like_all_pairs(spark, block):
     rng = random.Random(2)
     base = [sentence(rng, 120).split() for _ in range(6)]
     rows = [(0, None), (1, ""), (2, "two words"), (3, "two  words\n"), (4, None)]
@@ -135,8 +136,19 @@ def test_near_duplicates_like_all_pairs(spark):
             if bags[a] and 10 * (bags[a] & bags[b]).total() >= 8 * (bags[a] | bags[b]).total():
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
+    got = near_duplicates.near_duplicate_groups(frame(spark, rows), block).collect()
+    assert len(got) == len(rows) and {r.doc_id: r.group_id for r in got} == dict(enumerate(group))
+
+
+def test_near_duplicates_of_repeated_rows_and_long_texts(spark):
+    rng = random.Random(8)
+    one, two, long = sentence(rng, 50), sentence(rng, 50), sentence(rng, 40_000)
+    rows = [(1, one), (1, one), (2, two), (3, one), (3, two), (4, long), (5, long + " end"), (6, None), (None, one), (7, sentence(rng, 50))]
     got = near_duplicates.near_duplicate_groups(frame(spark, rows)).collect()
-    assert {r.doc_id: r.group_id for r in got} == dict(enumerate(group))
+    assert sorted((r.doc_id, r.group_id, r.kept) for r in got) == [
+        (1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True), (5, 4, False), (6, 6, True), (7, 7, True),
+    ]
+    assert near_duplicates.near_duplicate_groups(frame(spark, [])).count() == 0
 
 
 def test_leaks_with_other_values(spark):
