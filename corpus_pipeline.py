@@ -32,7 +32,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that other documents keep."""
-    lines = dedup_lines(docs).drop("n_lines", "n_dropped")
+    own = {name: f"__{name}" for name in ("n_lines", "n_dropped") if name in docs.columns}
+    lines = dedup_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    lines = lines.withColumnsRenamed({ours: name for name, ours in own.items()})
     if "n_chars" in docs.columns:
         lines = lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return lines.select(docs.columns)
