@@ -151,14 +151,52 @@ def test_near_duplicates_of_repeated_rows_and_long_texts(spark):
     assert near_duplicates.near_duplicate_groups(frame(spark, [])).count() == 0
 
 
+def found_leaks(spark, texts, items):
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.share for r in find_leaks(frame(spark, texts.items()), benchmark).collect()}
+
+
 def test_leaks_with_other_values(spark):
     item = "If Anna drives 60 km every day and then rests, how far does Anna drive in 5 days altogether?"
+    other = "after lunch Anna walks along 60 km of road and then Anna rests for 5 days at home"
+    reworded = other.replace("60", "75").replace("5", "8")
     texts = {
         0: f"before {item} after", 1: item.replace("Anna", "Boris").replace("60", "75").replace("km", "miles"),
-        2: item.replace("Anna", "Boris", 1), 3: "nothing of the kind is asked here, nor anywhere else in this text", 4: None,
+        2: item.replace("Anna", "Boris", 1), 3: "nothing of the kind is asked here, nor anywhere else in this text", 4: None, 5: "",
+        6: reworded.replace("Anna", "Boris"), 7: sentence(random.Random(9), 50_000) + " " + item,
+        8: reworded.replace("Anna", "Boris", 1).replace("Anna", "Clara"),
     }
-    benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
-    assert {r.doc_id for r in find_leaks(frame(spark, texts.items()), benchmark).collect()} == {0, 1}
+    got = found_leaks(spark, texts, {7: item, 8: None, 9: "too short", 10: other})
+    # Text 2 has one value changed; text 8 has all changed, with two names for one.
+    assert set(got) == {(0, 7), (1, 7), (2, 7), (6, 10), (7, 7)}
+
+
+def test_leaks_with_a_few_changes_in_a_long_question(spark):
+    rng = random.Random(10)
+    item = " ".join([sentence(rng, 30), "Anna has 5 of 12 km", sentence(rng, 30), "and Anna needs 5 more km", sentence(rng, 20)])
+    texts = {0: item, 1: item.replace("5", "6", 1), 2: item.replace("Anna", "Maria", 1), 3: item.replace("km", "miles", 1), 4: item.replace("km", "miles")}
+    got = found_leaks(spark, texts, {1: item})
+    assert {doc for doc, _ in got} == set(texts) and got[0, 1] == got[4, 1] == 1 and min(got.values()) > 0.8
+
+
+def test_leaks_need_consistent_units(spark):
+    item = "take 3 km there then 4 km back or walk 5 km more"
+    texts = {0: item.replace("km", "miles"), 1: item.replace("km", "miles", 1).replace("km", "yards", 1).replace("km", "feet")}
+    assert {doc for doc, _ in found_leaks(spark, texts, {1: item})} == {0}
+
+
+@pytest.mark.parametrize("n", [2, 5, 7, 9, 13, 15, 22])
+def test_leaks_of_short_questions(spark, n):
+    words = random.Random(n).sample(WORDS, n)
+    changed = words[: n // 2] + ["changed"] + words[n // 2 + 1 :]
+    texts = {0: " ".join(["so", *words, "and"]), 1: " ".join(changed), 2: " ".join(words[::-1])}
+    assert {doc for doc, _ in found_leaks(spark, texts, {1: " ".join(words)})} == ({0, 1} if n > 6 else {0})
+
+
+def test_leaks_of_empty_tables(spark):
+    assert not found_leaks(spark, {}, {1: "a b c d e f g h"})
+    one = spark.createDataFrame([(1, "a b c d e f g h")], "item_id long, text string")
+    assert find_leaks(frame(spark, [(1, "a b")]), one.limit(0)).count() == 0
 
 
 def test_leaks_in_other_case(spark):
