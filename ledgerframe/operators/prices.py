@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.time import period_unit, time_bucket, to_ts
+from ledgerframe.operators.valuation import listed_prices
 from ledgerframe.sources.tables import on_network, restrict
 
 START_FORMAT = "%Y-%m-%d %H:%M:%S"
@@ -96,6 +97,29 @@ def symbol_price_grid(prices: DataFrame, network: str, symbols, start, end) -> D
     )
 
 
+def price_outliers(prices: DataFrame, k: float = 5.0, hours: int = 12) -> DataFrame:
+    """Each token's hourly price beside the median of the prices up to ``hours`` before and after it.
+
+    ``spread`` is the median distance of those prices from their median; a price
+    further away than ``k`` spreads is an outlier.  Hours are told by time, so
+    missing ones make a frame smaller and never wider.
+    """
+    listed = listed_prices(prices)
+    seconds = F.unix_seconds("hour")
+    around = Window.partitionBy("network", "token").orderBy(seconds).rangeBetween(-3600 * hours, 3600 * hours)
+
+    def median(values: Column) -> Column:
+        ordered, n = F.sort_array(values), F.size(values)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+    framed = listed.withColumn("frame", F.collect_list("price").over(around)).withColumn("median_price", median(F.col("frame")))
+    framed = framed.withColumn("spread", median(F.transform("frame", lambda p: F.abs(p - F.col("median_price")))))
+    outlier = F.abs(F.col("price") - F.col("median_price")) > F.lit(float(k)) * F.col("spread")
+    return framed.select(
+        "network", "token", "hour", "price", "median_price", "spread", F.size("frame").cast("long").alias("prices"), outlier.alias("outlier")
+    )
+
+
 # DuckDB statements of the price operators, for testing them.
 TOKEN_PRICES_SQL = """
 SELECT date_trunc('$unit', hour AT TIME ZONE 'UTC') AS time_period, symbol, avg(price) AS median_price
@@ -125,3 +149,16 @@ WITH grid AS (
 SELECT g.hour, g.symbol, p.price, coalesce(p.n, 0)::BIGINT AS rows
 FROM grid g LEFT JOIN p ON p.hour = g.hour AND p.symbol = g.symbol
 """
+
+PRICE_OUTLIERS_SQL = """
+WITH p AS (
+  SELECT network, lower(token_address) AS token, hour::TIMESTAMP AS hour, avg(DISTINCT price) AS price
+  FROM prices_hourly WHERE price IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT *, median(price) OVER w AS median_price, list(price) OVER w AS frame FROM p
+  WINDOW w AS (PARTITION BY network, token ORDER BY hour RANGE BETWEEN INTERVAL 12 HOUR PRECEDING AND INTERVAL 12 HOUR FOLLOWING)
+), s AS (
+  SELECT *, list_median(list_transform(frame, lambda x: abs(x - median_price))) AS spread FROM m
+)
+SELECT network, token, hour, price, median_price, spread, len(frame) AS prices, abs(price - median_price) > 5 * spread AS outlier FROM s
+"""

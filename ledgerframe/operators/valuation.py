@@ -130,6 +130,26 @@ def token_daily_metrics(transfers: DataFrame, swaps: DataFrame, prices: DataFram
     )
 
 
+def transfer_size_summaries(transfers: DataFrame, accuracy: int = 800) -> DataFrame:
+    """One mergeable summary of USD sizes for each network, token and UTC day: their number and a quantile sketch.
+
+    With an ``accuracy`` of 800, ranks read from a sketch are off by about 0.4% of
+    its transfers, also after merging.
+    """
+    valued = transfers.where(F.col("amount_usd").isNotNull()).dropDuplicates(["tx_hash", "event_index"])
+    days = valued.groupBy("network", F.lower("contract_address").alias("token"), F.date_trunc("day", "block_timestamp").alias("day"))
+    return days.agg(F.count("*").alias("transfers"), F.kll_sketch_agg_double("amount_usd", F.lit(accuracy)).alias("sizes"))
+
+
+def transfer_size_quantiles(summaries: DataFrame, unit: str = "week", accuracy: int = 800) -> DataFrame:
+    """Number and percentiles of USD sizes for each network, token and longer period, from stored summaries alone."""
+    merged = summaries.groupBy("network", "token", F.date_trunc(unit, "day").alias(unit)).agg(
+        F.sum("transfers").alias("transfers"), F.kll_merge_agg_double("sizes", F.lit(accuracy)).alias("sizes")
+    )
+    points = [F.kll_sketch_get_quantile_double("sizes", F.lit(p / 100)).alias(f"p{p}") for p in (50, 90, 99)]
+    return merged.select("network", "token", unit, "transfers", *points)
+
+
 # DuckDB statements of these operators, for testing them.
 _LISTED = """listed AS (
   SELECT network, lower(token_address) AS token, hour, avg(DISTINCT price) AS price

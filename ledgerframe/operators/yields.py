@@ -73,6 +73,23 @@ def yield_research(payloads: DataFrame, threshold: float = VOLUME_THRESHOLD, k:
     return history.join(picks, "pool", "inner").select("screen_rank", "pool", "timestamp", "apy")
 
 
+def yield_over_rate(yields: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each pool yield beside the interest rate that held on its day, and what it pays above it.
+
+    ``yields`` has pool, timestamp and apy; ``rates`` one row a date with date and
+    rate.  A rate holds until the next one, so only a day's own or an earlier rate
+    counts.  Days before the first rate have none.
+    """
+    day = F.date_trunc("day", "timestamp")
+    last = yields.agg(F.max(day).alias("last")).scalar()
+    following = F.lead("date").over(Window.partitionBy(F.lit(0)).orderBy("date")) - F.expr("INTERVAL 1 DAY")
+    held = rates.withColumn("until", F.greatest("date", F.coalesce(following, last)))
+    # One row a day of a single series, a few thousand at most.
+    by_day = held.select(F.explode(F.sequence("date", "until", F.expr("INTERVAL 1 DAY"))).alias("day"), F.col("date").alias("rate_date"), "rate")
+    valued = yields.withColumn("day", day).join(F.broadcast(by_day), "day", "left")
+    return valued.select("pool", "timestamp", "apy", "rate_date", "rate", (F.col("apy") - F.col("rate")).alias("excess_apy"))
+
+
 # DuckDB statements of the screens, for testing them.
 POOL_SCREEN_SQL = """
 WITH p AS (
@@ -149,3 +166,34 @@ SELECT d.pool, min(ts) AS first_day, max(ts) AS last_day, count(*) AS days, avg(
        min(apy) AS apy_min, max(apy) AS apy_max, any_value(l.tvl) AS last_tvl_usd
 FROM d JOIN lastday l ON l.pool = d.pool GROUP BY d.pool
 """
+
+POOL_YIELD_OVER_RATE_SQL = """
+WITH chosen AS (
+  SELECT * FROM payloads WHERE source IN ('pool_yield', 'macro_series') AND status = 200 AND json_valid(body)
+    AND (source = 'pool_yield' OR json_type(json_extract(body, '$.observations')) = 'ARRAY')
+  QUALIFY row_number() OVER (PARTITION BY source, request_id ORDER BY fetched_at DESC) = 1
+), e AS (
+  SELECT request, request_id, fetched_at, unnest(json_extract(body, '$.data[*]')) AS r, generate_subscripts(json_extract(body, '$.data[*]'), 1) AS pos
+  FROM chosen WHERE source = 'pool_yield' AND json_type(json_extract(body, '$.data')) = 'ARRAY'
+), y AS (
+  SELECT request['pool'] AS pool, TRY_CAST(r->>'timestamp' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS timestamp,
+         TRY_CAST(r->>'apy' AS DOUBLE) AS apy
+  FROM e WHERE timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pool, timestamp ORDER BY fetched_at DESC, request_id DESC, pos DESC) = 1
+), o AS (
+  SELECT request, request_id, fetched_at, unnest(json_extract(body, '$.observations[*]')) AS r,
+         generate_subscripts(json_extract(body, '$.observations[*]'), 1) AS pos
+  FROM chosen WHERE source = 'macro_series' AND request['series'] = '$series'
+), v AS (
+  SELECT *, TRY_CAST(r->>'date' AS DATE) AS day,
+         CASE WHEN regexp_full_match(trim(r->>'value'), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(trim(r->>'value') AS DOUBLE) END AS rate
+  FROM o
+), rates AS (
+  SELECT day::TIMESTAMP AS rate_date, rate FROM v
+  WHERE day IS NOT NULL AND rate IS NOT NULL
+    AND (request['start_date'] IS NULL OR request['end_date'] IS NULL OR day BETWEEN request['start_date']::DATE AND request['end_date']::DATE)
+  QUALIFY row_number() OVER (PARTITION BY day ORDER BY fetched_at DESC, request_id DESC, pos DESC) = 1
+)
+SELECT pool, timestamp, apy, rate_date, rate, apy - rate AS excess_apy
+FROM y ASOF LEFT JOIN rates ON rates.rate_date <= date_trunc('day', y.timestamp)
+"""

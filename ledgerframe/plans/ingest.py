@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerframe import schemas
 from ledgerframe.sources.snapshots import read_latest, write_version
 
-TX_HASH = r"^0x[0-9a-f]{64}$"
+TX_HASH = r"^0x[0-9a-f]{64}\z"
 
 
 def _reasons(*checks: tuple[Column, str]) -> Column:

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import activity, audit, dex, pools, prices, tokens, valuation, wallets, yields
+from ledgerframe.operators import activity, audit, conduct, dex, holdings, pools, prices, tokens, valuation, wallets, yields
 from ledgerframe.plans import ingest, upsert
-from ledgerframe.session import new_work_dir, use_utc
-from ledgerframe.sources import csv_sink, decoders, payloads as plog
+from ledgerframe.session import allow_repeated_keys, new_work_dir, use_utc
+from ledgerframe.sources import csv_sink, decoders, payloads as plog, series
 from ledgerframe.sources.snapshots import read_latest, write_version
 from ledgerframe.sources.tables import CHAIN_TABLE_SCAN_SQL
 from ledgerframe.sources.tables import chain_table_scan as _scan
@@ -35,6 +35,7 @@ WALLET = "0x0bfd4ffac938af1bdf85f6ca13de37be21b2d358"
 SYMBOLS = ("USDC", "WETH", "DAI")
 YIELD_POOL = "0d3fa3fd-e446-be3e-7345-fb7b60e7c8c3"
 SAVED_QUERY = "3000001"
+RATE_SERIES = "RATE_A"
 START = "2024-01-01 00:00:00"
 AS_OF = "2024-04-01 00:00:00"
 FREQ = "d"
@@ -146,7 +147,11 @@ def bucket_balance(spark, tables_dir, *, network=NETWORK, freq=FREQ) -> DataFram
 
 
 def _payloads(spark, tables_dir):
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON; the last one counts
+    """The response log, in a session that takes JSON with repeated keys; the last one counts.
+
+    The setting stays in the session.
+    """
+    allow_repeated_keys(spark)
     (p,) = _tables(spark, tables_dir, "payloads")
     return p
 
@@ -268,14 +273,14 @@ def yield_research(spark, tables_dir, *, threshold=yields.VOLUME_THRESHOLD, k=yi
 
 def token_contracts(spark, tables_dir) -> DataFrame:
     """Each coin's contract address per mapped network."""
-    p, cm = _tables(spark, tables_dir, "payloads", "chain_map")
-    return tokens.token_contracts(p, cm)
+    (cm,) = _tables(spark, tables_dir, "chain_map")
+    return tokens.token_contracts(_payloads(spark, tables_dir), cm)
 
 
 def token_decimals(spark, tables_dir) -> DataFrame:
     """Each coin's token decimals per mapped network."""
-    p, cm = _tables(spark, tables_dir, "payloads", "chain_map")
-    return tokens.token_decimals(p, cm)
+    (cm,) = _tables(spark, tables_dir, "chain_map")
+    return tokens.token_decimals(_payloads(spark, tables_dir), cm)
 
 
 def token_usd_price(spark, tables_dir) -> DataFrame:
@@ -285,8 +290,8 @@ def token_usd_price(spark, tables_dir) -> DataFrame:
 
 def coin_list_contracts(spark, tables_dir) -> DataFrame:
     """Contract addresses per mapped network from the coin directory."""
-    p, cm = _tables(spark, tables_dir, "payloads", "chain_map")
-    return tokens.coin_list_contracts(p, cm)
+    (cm,) = _tables(spark, tables_dir, "chain_map")
+    return tokens.coin_list_contracts(_payloads(spark, tables_dir), cm)
 
 
 def token_prices(spark, tables_dir, *, network=NETWORK, token_list=TOKENS, start=START, freq=FREQ) -> DataFrame:
@@ -458,14 +463,79 @@ def pool_yield_upsert(spark, tables_dir) -> DataFrame:
     return upsert.upsert_pool_yields(spark, root, p)
 
 
-def csv_export(spark, tables_dir, *, query_num=SAVED_QUERY) -> DataFrame:
-    """Write a saved query's latest rows as CSV and return the rows written."""
+def csv_export(spark, tables_dir, *, query_num=SAVED_QUERY, output: str | None = None) -> DataFrame:
+    """Write a saved query's latest rows as CSV and return the rows written.
+
+    ``output`` is the export's folder (default: a fresh one under the shared
+    checkpoint folder); each run adds a complete version there.
+    """
     rows = decoders.saved_query_latest(_payloads(spark, tables_dir)).where(F.col("query_num") == F.lit(query_num))
-    folder = new_work_dir(spark, "csv_export")
+    folder = output or new_work_dir(spark, "csv_export")
     csv_sink.export_csv(rows, folder)
     return csv_sink.read_csv(spark, folder, rows.schema)
 
 
+def record_series(spark, tables_dir, *, source="macro_series", container="observations", date_field="date",
+                  value_field="value") -> DataFrame:
+    """Dated values of one source's stored responses, with the fields that hold them named by the caller."""
+    return series.record_series(_payloads(spark, tables_dir), source, container, date_field, value_field)
+
+
+def record_series_rejects(spark, tables_dir, *, source="macro_series", container="observations", date_field="date") -> DataFrame:
+    """Elements that the record series leaves out, with the reason."""
+    return series.record_series_rejects(_payloads(spark, tables_dir), source, container, date_field)
+
+
+def pool_yield_over_rate(spark, tables_dir, *, rate_series=RATE_SERIES, pool_list=None) -> DataFrame:
+    """Daily APY of all or the listed pools beside an interest rate."""
+    p = _payloads(spark, tables_dir)
+    apy = decoders.newest_pool_yields(decoders.pool_yield_records(p, pool_list).where("timestamp IS NOT NULL"))
+    return yields.yield_over_rate(apy.select("pool", "timestamp", "apy"), decoders.macro_rates(p, rate_series))
+
+
+def wallet_portfolio_value(spark, tables_dir) -> DataFrame:
+    """Daily USD value of everything each wallet or pool holds."""
+    b, p = _tables(spark, tables_dir, "balance_deltas", "prices_hourly")
+    return holdings.wallet_portfolio_value(b, p)
+
+
+def wallet_cost_basis(spark, tables_dir) -> DataFrame:
+    """Profit each wallet realises on tokens it sends or sells, first in first out."""
+    t, a, s = _tables(spark, tables_dir, "token_transfers", "transfer_amounts", "dex_swaps")
+    return holdings.wallet_cost_basis(t, a, s)
+
+
+def wallet_sessions(spark, tables_dir, *, minutes=30) -> DataFrame:
+    """Bursts of activity of each wallet, split at pauses."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return conduct.wallet_sessions(t, minutes)
+
+
+def round_trip_swaps(spark, tables_dir, *, minutes=60) -> DataFrame:
+    """Swaps that the same sender reverses within an hour."""
+    s, t = _tables(spark, tables_dir, "dex_swaps", "token_transfers")
+    return conduct.round_trip_swaps(s, t, minutes)
+
+
+def price_outliers(spark, tables_dir, *, k=5.0) -> DataFrame:
+    """Each hourly token price beside the median of the day around it."""
+    (p,) = _tables(spark, tables_dir, "prices_hourly")
+    return prices.price_outliers(p, k)
+
+
+def transfer_size_quantiles(spark, tables_dir, *, output: str | None = None) -> DataFrame:
+    """Weekly spread of transfer sizes per token, from daily summaries.
+
+    The summaries are written as a new version of the table at ``output``
+    (default: a fresh folder under the shared checkpoint folder).
+    """
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    daily = valuation.transfer_size_summaries(t)
+    root = output or new_work_dir(spark, "transfer_sizes")
+    write_version(daily, root)
+    return valuation.transfer_size_quantiles(read_latest(spark, root, daily.schema))
+
+
 # DuckDB interval of one period per truncation unit, for the reference statements.
 _DUCKDB_STEPS = {
     "hour": "INTERVAL 1 HOUR",
@@ -501,6 +571,7 @@ def _sql_params(overrides: dict) -> dict:
         "threshold": repr(float(yields.VOLUME_THRESHOLD)),
         "yield_pool": YIELD_POOL,
         "saved_query": SAVED_QUERY,
+        "series": RATE_SERIES,
     }
     params.update({k: v for k, v in overrides.items() if k != "freq"})
     return params
@@ -571,6 +642,11 @@ REFERENCE_SQL = {
     "coin_list_contracts": (tokens.COIN_LIST_CONTRACTS_SQL, {}),
     "token_decimals": (tokens.TOKEN_DECIMALS_SQL, {}),
     "macro_series_rejects": (decoders.MACRO_SERIES_REJECTS_SQL, {}),
+    "pool_yield_over_rate": (yields.POOL_YIELD_OVER_RATE_SQL, {}),
+    "wallet_portfolio_value": (holdings.WALLET_PORTFOLIO_VALUE_SQL, {}),
+    "wallet_sessions": (conduct.WALLET_SESSIONS_SQL, {}),
+    "round_trip_swaps": (conduct.ROUND_TRIP_SWAPS_SQL, {}),
+    "price_outliers": (prices.PRICE_OUTLIERS_SQL, {}),
 }
 
 

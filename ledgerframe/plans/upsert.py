@@ -91,19 +91,16 @@ def upsert_pool_yields(spark: SparkSession, root: str, payloads: DataFrame) -> D
     """Merge newly stored pool yield responses into the table at ``root``.
 
     The table keeps the rows of each request's latest answer, so a newer answer
-    takes back all that an older one said.  Returns the newest row for each pool
-    and time: ``pool, timestamp, apy, tvlUsd, fetched_at``.
+    takes back all that an older one said.  An answer without yields is kept as a
+    row without a time.  Returns the newest row for each pool and time:
+    ``pool, timestamp, apy, tvlUsd, fetched_at``.
     """
-    fresh = (
-        pool_yield_records(payloads)
-        .where(F.col("timestamp").isNotNull())
-        .select(*POOL_YIELD_TABLE.fieldNames())
-    )
+    fresh = pool_yield_records(payloads, answers=True).select(*POOL_YIELD_TABLE.fieldNames())
     current = read_latest(spark, root, POOL_YIELD_TABLE)
     rows = fresh if current is None else current.unionByName(fresh)
     answers = rows.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
     write_version(rows.join(answers, ["request_id", "fetched_at"], "left_semi").distinct(), root)
-    table = newest_pool_yields(read_latest(spark, root, POOL_YIELD_TABLE))
+    table = newest_pool_yields(read_latest(spark, root, POOL_YIELD_TABLE).where("timestamp IS NOT NULL"))
     return table.select("pool", "timestamp", "apy", "tvlUsd", "fetched_at")
 
 

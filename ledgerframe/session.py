@@ -20,6 +20,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def allow_repeated_keys(spark: SparkSession) -> SparkSession:
+    """Parse JSON objects that repeat a key, which is valid; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -84,13 +84,14 @@ def pool_snapshot(payloads: DataFrame) -> DataFrame:
     )
 
 
-def pool_yield_records(payloads: DataFrame, pools=None) -> DataFrame:
+def pool_yield_records(payloads: DataFrame, pools=None, answers: bool = False) -> DataFrame:
     """Yield records of each pool request's latest successful parseable attempt.
 
     Columns: ``request_id, fetched_at, pool, pos, timestamp, apy, tvlUsd``;
     ``pool`` comes from the request and overrides any pool in the record, and
     ``pos`` is the record's position in its response.  ``pools`` is a list or a
-    one-column DataFrame of pools; other responses are not parsed.
+    one-column DataFrame of pools; other responses are not parsed.  With
+    ``answers``, a response without records gives one row without a position.
     """
     p, asked = of_source(payloads, "pool_yield"), F.col("request")["pool"]
     if isinstance(pools, DataFrame):
@@ -100,7 +101,8 @@ def pool_yield_records(payloads: DataFrame, pools=None) -> DataFrame:
     p = _records(_parsing(p), "$.data", YIELD_RECORD)
     p = p.select("request_id", "fetched_at", F.col("request")["pool"].alias("pool"), "_items")
     chosen = latest(p, ["request_id"], ["fetched_at"])
-    rows = chosen.select("request_id", "fetched_at", "pool", F.posexplode("_items").alias("pos", "r"))
+    every = F.posexplode_outer if answers else F.posexplode
+    rows = chosen.select("request_id", "fetched_at", "pool", every("_items").alias("pos", "r"))
     return rows.select(
         "request_id",
         "fetched_at",
@@ -386,12 +388,15 @@ def _observations(payloads: DataFrame) -> DataFrame:
         parse_date(req["start_date"]).alias("_lo"),
         parse_date(req["end_date"]).alias("_hi"),
         (F.map_contains_key(req, F.lit("start_date")) & F.map_contains_key(req, F.lit("end_date"))).alias("_ranged"),
-        F.explode("_items").alias("o"),
+        "fetched_at",
+        F.posexplode("_items").alias("pos", "o"),
     )
     d = parse_date(F.col("o.date"))
     in_range = F.coalesce(d.between(F.col("_lo"), F.col("_hi")), F.lit(False))
     return obs.select(
         "request_id",
+        "fetched_at",
+        "pos",
         "series",
         F.col("o.date").alias("date"),
         F.col("o.value").alias("value"),
@@ -421,6 +426,17 @@ def macro_series(payloads: DataFrame) -> DataFrame:
     return o.select("series", F.col("_date").alias("date"), lenient_number("value").alias("value"))
 
 
+def macro_rates(payloads: DataFrame, series: str) -> DataFrame:
+    """(date, rate): one macro series without missing values, one row a date.
+
+    The newest response counts, then the greatest ``request_id``, then the last observation.
+    """
+    value = lenient_number("value")
+    o = _observations(payloads).where((F.col("series") == F.lit(series)) & F.col("_kept") & F.col("_date").isNotNull() & value.isNotNull())
+    newest = F.max_by(value, F.struct("fetched_at", "request_id", "pos"))
+    return o.groupBy(F.col("_date").alias("date")).agg(newest.alias("rate"))
+
+
 def macro_series_rejects(payloads: DataFrame) -> DataFrame:
     """Observations :func:`macro_series` drops, with the reason (``bad_date`` or ``out_of_range``)."""
     o = _observations(payloads)

@@ -11,7 +11,7 @@ the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # JSON path of the list each source delivers its records in ("$" is the body itself).
@@ -32,6 +32,7 @@ CONTAINERS = {
 FIRST_PAGE = {"warehouse_query": 1, "coin_markets": 1, "vault_apy": 0}
 
 OK = 200
+LARGE = 16 << 20  # bytes from which a valid body may be more than a variant holds
 
 
 def parsed(col: str = "body") -> Column:
@@ -102,41 +103,43 @@ def latest_attempts(payloads: DataFrame) -> DataFrame:
 
 
 def _container_missing(v: Column, source: Column) -> Column:
-    conds = None
-    for src, path in CONTAINERS.items():
-        if path == "$":
-            continue
+    """Whether the source's list is absent or null; False for sources whose body is the list."""
+    paths = {source: path for source, path in CONTAINERS.items() if path != "$"}
+    missing = F.lit(False)
+    for path in sorted(set(paths.values())):
         got = typed(v, path, "variant")
-        missing = got.isNull() | F.is_variant_null(got)
-        c = F.when(source == F.lit(src), missing)
-        conds = c if conds is None else F.coalesce(conds, c)
-    return F.coalesce(conds, F.lit(False))
+        of_path = source.isin([name for name in paths if paths[name] == path])
+        missing = F.when(of_path, got.isNull() | F.is_variant_null(got)).otherwise(missing)
+    return missing
 
 
 def rejects(payloads: DataFrame) -> DataFrame:
     """Every stored response that yields no data, with the reason.
 
-    Reasons, in order: ``status`` (not 200), ``unparseable`` (not valid JSON),
-    ``error`` (the body carries an ``error`` object), ``missing_key`` (the
-    source's container is absent or null) and ``empty`` (a ``{}`` spot price).
-    An empty array is not a reject.
+    Reasons, in order: ``status`` (not 200), ``too_large`` (valid JSON, but more
+    than a variant holds, 128 MB), ``unparseable`` (not valid JSON), ``error``
+    (the body carries an ``error`` object), ``missing_key`` (the source's
+    container is absent or null) and ``empty`` (a ``{}`` spot price).  An empty
+    array is not a reject.
     """
-    v = F.col("_v")
     src = F.col("source")
-    error_obj = typed(v, "$.error", "map<string,variant>").isNotNull()
-    empty_obj = (src == F.lit("spot_price")) & (F.size(typed(v, "$", "map<string,variant>")) == 0)
-    reason = (
-        F.when(F.col("status") != F.lit(OK), F.lit("status"))
-        .when(v.isNull(), F.lit("unparseable"))
-        .when(error_obj, F.lit("error"))
-        .when(_container_missing(v, src), F.lit("missing_key"))
-        .when(empty_obj, F.lit("empty"))
-    )
-    return (
-        payloads.withColumn("_v", parsed())
-        .select("source", "request_id", "page", "status", "fetched_at", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    too_large = (F.octet_length("body") >= F.lit(LARGE)) & F.get_json_object("body", "$").isNotNull()
+
+    def reason(v: Column) -> Column:
+        error_obj = typed(v, "$.error", "map<string,variant>").isNotNull()
+        empty_obj = (src == F.lit("spot_price")) & (F.size(typed(v, "$", "map<string,variant>")) == 0)
+        return (
+            F.when(F.col("status") != F.lit(OK), F.lit("status"))
+            .when(v.isNull() & too_large, F.lit("too_large"))
+            .when(v.isNull(), F.lit("unparseable"))
+            .when(error_obj, F.lit("error"))
+            .when(_container_missing(v, src), F.lit("missing_key"))
+            .when(empty_obj, F.lit("empty"))
+        )
+
+    # An array of one body hands it to all conditions, so it is parsed once.
+    reasons = F.array_compact(F.transform(F.array(parsed()), reason))
+    return payloads.select("source", "request_id", "page", "status", "fetched_at", F.explode(reasons).alias("reason"))
 
 
 def contiguous_pages(pages: DataFrame, first, terminal: str | None = None) -> DataFrame:
@@ -146,28 +149,18 @@ def contiguous_pages(pages: DataFrame, first, terminal: str | None = None) -> Da
     optionally a boolean ``terminal`` column).  Pages count from ``first`` (a
     number, or the name of a column holding each request's first page) up
     to, but excluding, the first page number that is absent; with
-    ``terminal``, counting also stops after the first terminal page.  Gaps are
-    found by an anti join of each page's successor against the pages, so no
-    request's page list is ever gathered into one task.
+    ``terminal``, counting also stops after the first terminal page.  Until a
+    page is absent, a page's number tells its place among the request's pages.
     """
     first_col = F.col(first) if isinstance(first, str) else F.lit(first)
-    g = pages.where(F.col("page") >= first_col)
-    present = g.select("request_id", "page")
-    gaps = (
-        present.select("request_id", (F.col("page") + 1).alias("page"))
-        .join(present, ["request_id", "page"], "left_anti")
-        .groupBy("request_id")
-        .agg(F.min("page").alias("_gap"))
-    )
-    aggs = [F.min("page").alias("_lo"), F.min(first_col).alias("_begin")]
-    if terminal:
-        aggs.append(F.min(F.when(F.col(terminal), F.col("page"))).alias("_term"))
-    bounds = g.groupBy("request_id").agg(*aggs).join(gaps, "request_id")
-    stop = F.when(F.col("_lo") > F.col("_begin"), F.col("_begin")).otherwise(F.col("_gap"))
-    keep = F.col("page") < stop
+    in_turn = Window.partitionBy("request_id").orderBy("page")
+    counted = pages.where(F.col("page") >= first_col).withColumn("_place", F.row_number().over(in_turn) - 1 + first_col)
+    keep = F.col("page") == F.col("_place")
     if terminal:
-        keep = keep & (F.col("_term").isNull() | (F.col("page") <= F.col("_term")))
-    return g.join(bounds, "request_id").where(keep).drop("_lo", "_gap", "_term", "_begin")
+        before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+        counted = counted.withColumn("_over", F.coalesce(F.bool_or(terminal).over(before), F.lit(False)))
+        keep = keep & ~F.col("_over")
+    return counted.where(keep).drop("_place", "_over")
 
 
 def concat_pages(payloads: DataFrame) -> DataFrame:
@@ -181,30 +174,28 @@ def concat_pages(payloads: DataFrame) -> DataFrame:
     All three sources go through one pass, with each source's first page and
     stopping flags as columns.
     """
-    la = latest_attempts(payloads.where(F.col("source").isin(list(FIRST_PAGE)))).withColumn("_v", parsed())
-    v, src = F.col("_v"), F.col("source")
-    items = None
-    for source in FIRST_PAGE:
-        got = typed(v, CONTAINERS[source], "array<variant>")
-        items = F.when(src == F.lit(source), got) if items is None else items.when(src == F.lit(source), got)
-    elements = F.coalesce(F.size(items), F.lit(0)).cast("bigint")
+    la = latest_attempts(payloads.where(F.col("source").isin(list(FIRST_PAGE))))
+    src = F.col("source")
     vault = src == F.lit("vault_apy")
-    nxt = typed(v, "$.next_page", "bigint")
     first = F.when(vault, F.lit(FIRST_PAGE["vault_apy"])).otherwise(F.lit(FIRST_PAGE["warehouse_query"]))
-    pages = la.select(
-        "source",
-        "request_id",
-        "page",
-        elements.alias("elements"),
-        first.alias("_first"),
-        F.when(vault, v.isNotNull()).otherwise(elements > 0).alias("_usable"),
-        (vault & (nxt.isNull() | (nxt == F.lit(0)))).alias("_terminal"),
-    )
+
+    def facts(v: Column) -> Column:
+        items = None
+        for source in FIRST_PAGE:
+            got = typed(v, CONTAINERS[source], "array<variant>")
+            items = F.when(src == F.lit(source), got) if items is None else items.when(src == F.lit(source), got)
+        elements, nxt = F.coalesce(F.size(items), F.lit(0)).cast("bigint"), typed(v, "$.next_page", "bigint")
+        return F.struct(
+            elements.alias("elements"),
+            F.when(vault, v.isNotNull()).otherwise(elements > 0).alias("_usable"),
+            (vault & (nxt.isNull() | (nxt == F.lit(0)))).alias("_terminal"),
+        )
+
+    # An array of one body hands it to all facts, so it is parsed once.
+    pages = la.select("source", "request_id", "page", first.alias("_first"), F.inline(F.transform(F.array(parsed()), facts)))
     counted = contiguous_pages(pages.where("_usable"), "_first", terminal="_terminal")
-    totals = counted.groupBy("request_id").agg(F.sum("elements").alias("request_elements"))
-    return counted.join(totals, "request_id").select(
-        "source", "request_id", "page", "elements", "request_elements"
-    )
+    total = F.sum("elements").over(Window.partitionBy("request_id"))
+    return counted.select("source", "request_id", "page", "elements", total.alias("request_elements"))
 
 
 # DuckDB statements of the response-log checks, for testing them.

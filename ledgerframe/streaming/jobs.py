@@ -21,6 +21,7 @@ from ledgerframe import schemas
 from ledgerframe.functions.time import time_bucket
 from ledgerframe.operators.dex import swap_legs
 from ledgerframe.operators.wallets import wallet_flows
+from ledgerframe.session import allow_repeated_keys
 from ledgerframe.sources.decoders import YIELD_RECORD
 from ledgerframe.sources.payloads import OK, parsed, typed
 from ledgerframe.sources.tables import address_list
@@ -283,7 +284,11 @@ def decode_pool_yield_stream(payloads: DataFrame) -> DataFrame:
 
 
 def start_payload_decode(payloads: DataFrame, output: str, checkpoint: str, available_now: bool = False):
-    """Continuously decode arriving pool yield responses into the table at ``output``."""
+    """Continuously decode arriving pool yield responses into the table at ``output``.
+
+    The session takes JSON with repeated keys from here on.
+    """
+    allow_repeated_keys(payloads.sparkSession)
     writer = decode_pool_yield_stream(payloads).writeStream.format("parquet").option("path", output)
     return _start(writer.outputMode("append"), checkpoint, available_now)
 
