@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerframe.llm.components import components
 from ledgerframe.llm.storage import staged
 
-SHARD, BLOCK = 1000, 10_000  # vectors in a graph, and queries that a task puts to it
+SHARD, BLOCK = 16 << 20, 64 << 20  # bytes of the vectors in a graph, and of the queries that a task puts to it
 NEIGHBOURS = 12
 AUDITED = 0.1
 
@@ -138,13 +138,15 @@ def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return kept
 
 
-def link_embeddings(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
+def link_embeddings(embeddings: DataFrame, least: float = 0.98, shard: int = SHARD, block: int = BLOCK) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each vector.
 
     ``n_links`` counts other vectors of the same label with a cosine of at least
     ``least``; ``component_id`` is the smallest vec_id reachable by links.  Vectors
     without label, null, zero, or with null or non-finite components link with
-    nothing.  Rows that share a vec_id return one row each.
+    nothing.  Rows that share a vec_id return one row each.  A label whose vectors
+    fit in ``shard`` bytes is one graph, built once; larger ones have several, and
+    each is built anew for every ``block`` bytes of queries.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("label").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -154,7 +156,7 @@ def link_embeddings(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
     vectors = staged(copies, "vectors")
     totals = vectors.groupBy("label", "size").agg(F.count("*").alias("n"))
     dealt = vectors.join(totals, ["label", "size"])
-    shards, blocks = F.ceil(F.col("n") / SHARD).cast("int"), F.ceil(F.col("n") / BLOCK).cast("int")
+    shards, blocks = (F.ceil(8 * F.col("size") * F.col("n") / most).cast("int") for most in (shard, block))
     place = F.xxhash64("id")
     key = ["label", "size", "shard", "block"]
     stored = dealt.withColumn("shard", F.pmod(place, shards)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -165,9 +167,9 @@ def link_embeddings(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
         flat = flat / np.abs(flat).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
         return flat / np.sqrt((flat * flat).sum(axis=1, keepdims=True))
 
-    def ask(shard: pa.Table, queries: pa.Table) -> pa.Table:
-        ids, weights, asked = (t.to_numpy() for t in (shard["id"], shard["weight"], queries["id"]))
-        found = similar(unit(shard), unit(queries), least) if len(ids) and len(asked) else [np.zeros(0, int)] * len(asked)
+    def ask(stored: pa.Table, queries: pa.Table) -> pa.Table:
+        ids, weights, asked = (t.to_numpy() for t in (stored["id"], stored["weight"], queries["id"]))
+        found = similar(unit(stored), unit(queries), least) if len(ids) and len(asked) else [np.zeros(0, int)] * len(asked)
         number = [int(weights[f].sum()) for f in found]
         forest = _forest(np.repeat(asked, [len(f) for f in found]), ids[np.concatenate([*found, np.zeros(0, int)]).astype(int)])
         a, b = np.array(forest, np.int64).reshape(-1, 2).T
