@@ -119,7 +119,8 @@ def judge_urls(pages: DataFrame, block: list[str], allow: list[str], otherwise:
 
     held = keyed
     for i, shape in enumerate(shapes):
-        held = held.withColumn(f"side{i}", judge(*_hashes(key(*shape))))
+        # A url too short for such a rule has no key, and its hash means nothing.
+        held = held.withColumn(f"side{i}", F.when(key(*shape).isNotNull(), judge(*_hashes(key(*shape)))).otherwise(0))
     # The longest of the rules that hold, with its side.
     found = [F.when(F.col(f"side{i}") != 0, F.struct(F.length(k := key(*s)).alias("length"), k.alias("rule"), F.col(f"side{i}").alias("side"))) for i, s in enumerate(shapes)]
     best = F.array_max(F.array(*found)) if found else F.lit(None).cast("struct<length: int, rule: string, side: int>")

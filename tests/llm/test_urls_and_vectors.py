@@ -1,7 +1,12 @@
 """Url rules against SQL, and embedding links against all pairs."""
 
+import random
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ledgerframe.llm import embeddings, url_filter
 from tests.helpers import duckdb_rows
@@ -25,7 +30,34 @@ def test_cascade_is_exact(spark):
     assert (url_filter.in_cascade(levels, keys) == (np.arange(5000) < 300)).all() and len(levels) > 1
 
 
-def test_links_like_all_pairs(spark):
+def plain_verdict(url, block, allow):
+    rest = url.split("://", 1)[1] if url and "://" in url else ""
+    host = re.split("[/?#]", rest)[0].translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    path = re.split("[?#]", rest[len(host) :])[0]
+    fits = []
+    for rule in {*block, *allow}:
+        of, start = rule.split("/", 1)
+        if (host == of or host.endswith("." + of)) and path.startswith("/" + start):
+            fits.append((len(rule), rule))
+    rule = max(fits)[1] if fits else None
+    return rule, "block" if rule in block else "allow"
+
+
+def test_urls_like_plain_rules(spark):
+    """Many rules, so that urls without a key for a rule would pass some filter by chance."""
+    rng = random.Random(3)
+    hosts = [f"h{i}.{top}" for i in range(40) for top in ("x", "y.z")]
+    block = [f"{h}/" for h in hosts[:60:2]] + ["r4.b4.c/", "z4.y/"]
+    allow = [f"{h}/a{i % 3}/" for i, h in enumerate(hosts[:60:3])]
+    urls = [None, "http://x", "http://", "http://c/", "https://r4.b4.c", "http://w.Z4.y/a?b"]
+    urls += [f"http://{rng.choice(['', 'sub.'])}{rng.choice(hosts)}/{rng.choice(['', 'a0/', 'a1/b', 'a2'])}" for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, block, allow).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in got} == {i: plain_verdict(url, block, allow) for i, url in enumerate(urls)}
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard": 500 * 128, "block": 700 * 128}])  # one graph for each label, or several
+def test_links_like_all_pairs(spark, sizes):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
     vectors = centres[rng.integers(0, 40, 1500)] + rng.normal(size=(1500, 16)) * 0.12
@@ -34,7 +66,7 @@ def test_links_like_all_pairs(spark):
     rows = [(i, v.tolist(), int(label)) for i, (v, label) in enumerate(zip(vectors, labels))]
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16]
     rows += [(1500 + i, v, 1) for i, v in enumerate(odd)] + [(1505, vectors[0].tolist(), None)]
-    got = {r.vec_id: r for r in embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    got = {r.vec_id: r for r in embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), **sizes).collect()}
 
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = (np.einsum("id,jd->ij", unit, unit) >= 0.98) & (labels[:, None] == labels)
