@@ -49,12 +49,12 @@ class Graph:
         """The nearest first, but none that lies nearer to one already taken than to the node."""
         near = near[np.argsort(-(self.vectors[near] @ self.vectors[node]), kind="stable")]
         to_node, among = self.vectors[near] @ self.vectors[node], self.vectors[near] @ self.vectors[near].T
-        taken: list[int] = []
-        for i in range(len(near)):
-            if len(taken) < most and (among[i, taken] <= to_node[i]).all():
-                taken.append(i)
-        rest = [i for i in range(len(near)) if i not in taken]
-        return near[(taken + rest)[:most]]
+        free, taken = np.ones(len(near), bool), []
+        while len(taken) < most and free.any():
+            taken.append(int(free.argmax()))
+            free &= among[:, taken[-1]] <= to_node
+            free[taken[-1]] = False
+        return np.append(near[taken], np.delete(near, taken))[:most]
 
     def _link(self, node: int, near: np.ndarray) -> None:
         layer = self.layers[-1]
@@ -110,13 +110,17 @@ class Graph:
 def similar(vectors: np.ndarray, queries: np.ndarray, least: float) -> list[np.ndarray]:
     """For each query, the vectors of a shard whose cosine with it is at least ``least``; all have length 1."""
     graph, beam = Graph(vectors), 16
-    audited = np.random.default_rng(2).permutation(len(queries))[: max(50, int(AUDITED * len(queries)))]
-    truth = [int((vectors @ queries[i] >= least).sum()) for i in audited]
+    audited = queries[np.random.default_rng(2).permutation(len(queries))[: max(50, int(AUDITED * len(queries)))]]
+    truth = [int((vectors @ query >= least).sum()) for query in audited]
+
+    def found(asked: np.ndarray) -> list[np.ndarray]:
+        near = np.vstack([graph.search(asked[i : i + 1000], beam) for i in range(0, len(asked), 1000)])
+        return [graph.within(q, n[n >= 0], least) for q, n in zip(asked, near)]
+
+    # The audited queries alone find the beam, so that all others search once.
     while beam < len(vectors):
-        near = np.vstack([graph.search(queries[i : i + 1000], beam) for i in range(0, len(queries), 1000)])
-        found = [graph.within(q, n[n >= 0], least) for q, n in zip(queries, near)]
-        if all(len(found[i]) == n for i, n in zip(audited, truth)):
-            return found
+        if [len(f) for f in found(audited)] == truth:
+            return found(queries)
         beam *= 2
     return [np.flatnonzero(vectors @ q >= least) for q in queries]  # a beam as wide as the shard sees all of it
 
