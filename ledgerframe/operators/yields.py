@@ -76,13 +76,13 @@ def yield_research(payloads: DataFrame, threshold: float = VOLUME_THRESHOLD, k:
 def yield_over_rate(yields: DataFrame, rates: DataFrame) -> DataFrame:
     """Each pool yield beside the interest rate that held on its day, and what it pays above it.
 
-    ``yields`` has pool, timestamp and apy; ``rates`` one row a date with date and
-    rate.  A rate holds until the next one, so only a day's own or an earlier rate
+    ``yields`` has pool, timestamp and apy; ``rates`` one row a date of one series,
+    with series, date and rate.  A rate holds until the next one, so only a day's own or an earlier rate
     counts.  Days before the first rate have none.
     """
     day = F.date_trunc("day", "timestamp")
     last = yields.agg(F.max(day).alias("last")).scalar()
-    following = F.lead("date").over(Window.partitionBy(F.lit(0)).orderBy("date")) - F.expr("INTERVAL 1 DAY")
+    following = F.lead("date").over(Window.partitionBy("series").orderBy("date")) - F.expr("INTERVAL 1 DAY")
     held = rates.withColumn("until", F.greatest("date", F.coalesce(following, last)))
     # One row a day of a single series, a few thousand at most.
     by_day = held.select(F.explode(F.sequence("date", "until", F.expr("INTERVAL 1 DAY"))).alias("day"), F.col("date").alias("rate_date"), "rate")

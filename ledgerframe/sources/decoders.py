@@ -427,14 +427,14 @@ def macro_series(payloads: DataFrame) -> DataFrame:
 
 
 def macro_rates(payloads: DataFrame, series: str) -> DataFrame:
-    """(date, rate): one macro series without missing values, one row a date.
+    """(series, date, rate): one macro series without missing values, one row a date.
 
     The newest response counts, then the greatest ``request_id``, then the last observation.
     """
     value = lenient_number("value")
     o = _observations(payloads).where((F.col("series") == F.lit(series)) & F.col("_kept") & F.col("_date").isNotNull() & value.isNotNull())
     newest = F.max_by(value, F.struct("fetched_at", "request_id", "pos"))
-    return o.groupBy(F.col("_date").alias("date")).agg(newest.alias("rate"))
+    return o.groupBy("series", F.col("_date").alias("date")).agg(newest.alias("rate"))
 
 
 def macro_series_rejects(payloads: DataFrame) -> DataFrame:

@@ -158,7 +158,7 @@ def test_record_series_of_stored_responses(spark, source, container, date, value
 def test_yields_beside_earlier_rates(spark):
     day = lambda d: ts(f"2024-01-{d:02} 09:00:00")
     apy = spark.createDataFrame([("p", day(4), 5.0), ("p", day(7), 5.0), ("q", day(7), None), ("p", day(20), 6.0), ("p", day(8), 6.0)], "pool string, timestamp timestamp, apy double")
-    rates = spark.createDataFrame([(ts("2024-01-05 00:00:00"), 4.0), (ts("2024-01-08 00:00:00"), 3.0)], "date timestamp, rate double")
+    rates = spark.createDataFrame([("M", ts("2024-01-05 00:00:00"), 4.0), ("M", ts("2024-01-08 00:00:00"), 3.0)], "series string, date timestamp, rate double")
     got = {(r.pool, r.timestamp.day): (r.rate_date and r.rate_date.day, r.rate, r.excess_apy) for r in yields.yield_over_rate(apy, rates).collect()}
     assert got == {("p", 4): (None, None, None), ("p", 7): (5, 4.0, 1.0), ("q", 7): (5, 4.0, None), ("p", 8): (8, 3.0, 3.0), ("p", 20): (8, 3.0, 3.0)}
     assert yields.yield_over_rate(apy, rates.limit(0)).where("rate IS NULL").count() == 5
