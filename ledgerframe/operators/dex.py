@@ -159,6 +159,28 @@ def token_dex_usd_volume(swaps: DataFrame, prices: DataFrame, network: str) -> D
     )
 
 
+def pair_candles(swaps: DataFrame, freq: str = "h") -> DataFrame:
+    """Open, high, low and close price and volume of every traded token pair and period, on all networks.
+
+    Of a pair's addresses the smaller is ``base`` and the other ``quote``; a price is
+    quote units for one base unit, whichever was sold.  Swaps of a token for itself
+    or without both amounts don't count, and repeated ones count once.
+    """
+    period = time_bucket("block_timestamp", freq)
+    sold, bought = F.lower("token_in"), F.lower("token_out")
+    traded = swaps.where((sold != bought) & (F.col("amount_in") > 0) & (F.col("amount_out") > 0)).dropDuplicates(["ez_dex_swaps_id"])
+    trades = traded.select(
+        "network", F.least(sold, bought).alias("base"), F.greatest(sold, bought).alias("quote"), period.alias("dt"),
+        F.when(sold < bought, F.col("amount_in")).otherwise(F.col("amount_out")).alias("base_amount"),
+        F.when(sold < bought, F.col("amount_out")).otherwise(F.col("amount_in")).alias("quote_amount"),
+        F.struct("block_timestamp", "ez_dex_swaps_id").alias("turn"),
+    ).withColumn("price", F.col("quote_amount") / F.col("base_amount"))
+    return trades.groupBy("network", "base", "quote", "dt").agg(
+        F.min_by("price", "turn").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", "turn").alias("close"),
+        F.sum("base_amount").alias("base_volume"), F.sum("quote_amount").alias("quote_volume"), F.count("*").alias("swaps"),
+    )
+
+
 # DuckDB statement of the single-token series, for testing the operator.
 TOKEN_DEX_STATS_SQL = """
 WITH swaps AS (
@@ -241,3 +263,16 @@ SELECT token, day,
        (count(*) - count(usd))::BIGINT AS unpriced_legs
 FROM valued GROUP BY token, day
 """
+
+PAIR_CANDLES_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (ez_dex_swaps_id) *, lower(token_in) AS i, lower(token_out) AS o FROM dex_swaps
+), t AS (
+  SELECT network, least(i, o) AS base, greatest(i, o) AS quote, date_trunc('hour', block_timestamp::TIMESTAMP) AS dt, block_timestamp AS time,
+         ez_dex_swaps_id AS id, CASE WHEN i < o THEN amount_in ELSE amount_out END AS b, CASE WHEN i < o THEN amount_out ELSE amount_in END AS q
+  FROM s WHERE i <> o AND amount_in > 0 AND amount_out > 0
+)
+SELECT network, base, quote, dt, first(q / b ORDER BY time, id) AS open, max(q / b) AS high, min(q / b) AS low,
+       last(q / b ORDER BY time, id) AS close, sum(b) AS base_volume, sum(q) AS quote_volume, count(*) AS swaps
+FROM t GROUP BY network, base, quote, dt
+"""

@@ -120,6 +120,33 @@ def price_outliers(prices: DataFrame, k: float = 5.0, hours: int = 12) -> DataFr
     )
 
 
+def token_risk_metrics(prices: DataFrame, network: str, benchmark: str) -> DataFrame:
+    """Volatility, largest loss and dependence on a benchmark token of every priced token, from daily closes.
+
+    A day's close is its latest price above 0.  A return needs the close of the day
+    before.  ``beta`` and ``correlation`` compare the days on which the token and
+    the benchmark, a token of ``network``, both have a return; they are NULL below
+    two such days and where a series never moves.
+    """
+    days = prices.where("price > 0").groupBy("network", F.lower("token_address").alias("token"), F.date_trunc("day", "hour").alias("day"))
+    closes = days.agg(F.max(F.struct("hour", "price"))["price"].alias("close"))
+    in_turn = Window.partitionBy("network", "token").orderBy("day")
+    before = F.lag(F.struct("day", "close")).over(in_turn)
+    gain = F.when(before["day"] + F.expr("INTERVAL 1 DAY") == F.col("day"), F.col("close") / before["close"] - 1)
+    moves = closes.select("network", "token", "day", gain.alias("gain"), (1 - F.col("close") / F.max("close").over(in_turn)).alias("loss"))
+
+    market = moves.where((F.col("network") == network) & (F.col("token") == benchmark.lower())).select("day", F.col("gain").alias("market"))
+    # The benchmark has one row a day: a few thousand at most.
+    paired = moves.join(F.broadcast(market), "day", "left")
+    both = F.col("gain").isNotNull() & F.col("market").isNotNull()
+    own, other = F.var_pop(F.when(both, F.col("gain"))), F.var_pop(F.when(both, F.col("market")))
+    together = F.when(F.count_if(both) > 1, F.covar_pop("gain", "market"))
+    return paired.groupBy("network", "token").agg(
+        F.count("gain").alias("returns"), F.stddev_samp("gain").alias("volatility"), F.max("loss").alias("max_drawdown"),
+        F.try_divide(together, other).alias("beta"), F.try_divide(together, F.sqrt(own) * F.sqrt(other)).alias("correlation"),
+    )
+
+
 # DuckDB statements of the price operators, for testing them.
 TOKEN_PRICES_SQL = """
 SELECT date_trunc('$unit', hour AT TIME ZONE 'UTC') AS time_period, symbol, avg(price) AS median_price
@@ -162,3 +189,23 @@ WITH p AS (
 )
 SELECT network, token, hour, price, median_price, spread, len(frame) AS prices, abs(price - median_price) > 5 * spread AS outlier FROM s
 """
+
+TOKEN_RISK_METRICS_SQL = """
+WITH c AS (
+  SELECT network, lower(token_address) AS token, hour::TIMESTAMP::DATE AS day, arg_max(price, (hour, price)) AS close
+  FROM prices_hourly WHERE price > 0 GROUP BY ALL
+), r AS (
+  SELECT c.*, c.close / p.close - 1 AS gain,
+         1 - c.close / max(c.close) OVER (PARTITION BY c.network, c.token ORDER BY c.day) AS loss
+  FROM c LEFT JOIN c p ON p.network = c.network AND p.token = c.token AND p.day = c.day - 1
+), m AS (SELECT day, gain AS market FROM r WHERE network = '$network' AND token = '$benchmark'),
+g AS (
+  SELECT network, token, count(gain) AS returns, stddev_samp(gain) AS volatility, max(loss) AS max_drawdown,
+         count(gain + market) AS n, covar_pop(gain, market) AS cv,
+         var_pop(gain) FILTER (WHERE market IS NOT NULL) AS own, var_pop(market) FILTER (WHERE gain IS NOT NULL) AS other
+  FROM r LEFT JOIN m USING (day) GROUP BY network, token
+)
+SELECT network, token, returns, volatility, max_drawdown, CASE WHEN n > 1 THEN cv / nullif(other, 0) END AS beta,
+       CASE WHEN n > 1 THEN cv / nullif(sqrt(own * other), 0) END AS correlation
+FROM g
+"""

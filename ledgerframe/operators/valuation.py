@@ -215,3 +215,12 @@ SELECT k.network, k.token, k.day AT TIME ZONE 'UTC' AS day, mean_price, coalesce
 FROM k LEFT JOIN p USING (network, token, day) LEFT JOIN b USING (network, token, day) LEFT JOIN c USING (network, token, day)
 LEFT JOIN m USING (network, token, day) LEFT JOIN a USING (network, token, day)
 """
+
+TOKEN_METRICS_REFRESH_SQL = f"""
+WITH late AS (
+  SELECT block_timestamp AS time FROM token_transfers WHERE inserted_timestamp::TIMESTAMP > '$loaded_until'
+  UNION ALL SELECT block_timestamp FROM dex_swaps WHERE inserted_timestamp::TIMESTAMP > '$loaded_until'
+  UNION ALL SELECT hour FROM prices_hourly WHERE hour::TIMESTAMP > '$loaded_until' AND price IS NOT NULL
+)
+SELECT *, day IN (SELECT date_trunc('day', time::TIMESTAMP) FROM late) AS refreshed FROM ({TOKEN_DAILY_METRICS_SQL})
+"""

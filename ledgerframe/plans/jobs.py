@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.operators import activity, audit, conduct, dex, holdings, pools, prices, tokens, valuation, wallets, yields
-from ledgerframe.plans import ingest, upsert
+from ledgerframe.operators import activity, audit, conduct, dex, holdings, pools, prices, tokens, tracing, valuation, wallets, yields
+from ledgerframe.plans import ingest, refresh, upsert
 from ledgerframe.session import allow_repeated_keys, new_work_dir, use_utc
 from ledgerframe.sources import csv_sink, decoders, payloads as plog, series
-from ledgerframe.sources.snapshots import read_latest, write_version
+from ledgerframe.sources.snapshots import latest_version, read_latest, write_version
 from ledgerframe.sources.tables import CHAIN_TABLE_SCAN_SQL
 from ledgerframe.sources.tables import chain_table_scan as _scan
 from ledgerframe.sources.tables import read_table
@@ -36,6 +36,8 @@ SYMBOLS = ("USDC", "WETH", "DAI")
 YIELD_POOL = "0d3fa3fd-e446-be3e-7345-fb7b60e7c8c3"
 SAVED_QUERY = "3000001"
 RATE_SERIES = "RATE_A"
+BENCHMARK = "0x8d023ecf1c20e5a4e612aee0334c6a86b2fbfd9b"
+LOADED_UNTIL = "2024-03-15 00:00:00"
 START = "2024-01-01 00:00:00"
 AS_OF = "2024-04-01 00:00:00"
 FREQ = "d"
@@ -536,6 +538,40 @@ def transfer_size_quantiles(spark, tables_dir, *, output: str | None = None) ->
     return valuation.transfer_size_quantiles(read_latest(spark, root, daily.schema))
 
 
+def pair_candles(spark, tables_dir, *, freq="h") -> DataFrame:
+    """Hourly open, high, low and close price with volume of every traded token pair."""
+    (s,) = _tables(spark, tables_dir, "dex_swaps")
+    return dex.pair_candles(s, freq)
+
+
+def token_risk_metrics(spark, tables_dir, *, network=NETWORK, benchmark=BENCHMARK) -> DataFrame:
+    """Volatility, largest loss and dependence on a benchmark of every priced token."""
+    (p,) = _tables(spark, tables_dir, "prices_hourly")
+    return prices.token_risk_metrics(p, network, benchmark)
+
+
+def funds_trace(spark, tables_dir, *, network=NETWORK, wallet=WALLET, start=START, stop=()) -> DataFrame:
+    """Every address that money from one wallet can have reached, when and how much."""
+    (t,) = _tables(spark, tables_dir, "token_transfers")
+    return tracing.funds_trace(t, network, wallet, start, stop)
+
+
+def token_metrics_refresh(spark, tables_dir, *, loaded_until=LOADED_UNTIL, output: str | None = None) -> DataFrame:
+    """The daily token table, brought up to date with rows loaded after ``loaded_until``.
+
+    Only the days that those rows touch are computed and written; they are marked
+    ``refreshed``.  ``output`` is the table's folder (default: a fresh one under the
+    shared checkpoint folder); a new table is first written from the earlier rows.
+    """
+    inputs = _tables(spark, tables_dir, "token_transfers", "dex_swaps", "prices_hourly")
+    root = output or new_work_dir(spark, "token_daily_metrics")
+    if latest_version(spark, root) is None:
+        refresh.write_loaded_until(root, *inputs, loaded_until)
+    written = refresh.refresh_daily_metrics(root, *inputs, loaded_until)
+    daily = refresh.read_daily_metrics(spark, root, valuation.token_daily_metrics(*inputs).schema)
+    return daily.withColumn("refreshed", F.lit(written).endswith(F.col("version"))).drop("version")
+
+
 # DuckDB interval of one period per truncation unit, for the reference statements.
 _DUCKDB_STEPS = {
     "hour": "INTERVAL 1 HOUR",
@@ -572,6 +608,8 @@ def _sql_params(overrides: dict) -> dict:
         "yield_pool": YIELD_POOL,
         "saved_query": SAVED_QUERY,
         "series": RATE_SERIES,
+        "benchmark": BENCHMARK,
+        "loaded_until": LOADED_UNTIL,
     }
     params.update({k: v for k, v in overrides.items() if k != "freq"})
     return params
@@ -647,6 +685,9 @@ REFERENCE_SQL = {
     "wallet_sessions": (conduct.WALLET_SESSIONS_SQL, {}),
     "round_trip_swaps": (conduct.ROUND_TRIP_SWAPS_SQL, {}),
     "price_outliers": (prices.PRICE_OUTLIERS_SQL, {}),
+    "pair_candles": (dex.PAIR_CANDLES_SQL, {}),
+    "token_risk_metrics": (prices.TOKEN_RISK_METRICS_SQL, {}),
+    "token_metrics_refresh": (valuation.TOKEN_METRICS_REFRESH_SQL, {}),
 }
 
 
