@@ -35,7 +35,8 @@ KINDS = ["assign", "access", "hex", "entropy"]
 
 def random_spans(text: str, window: int, least: float) -> Iterator[tuple[int, int]]:
     """Maximal stretches of ``text`` whose windows all reach ``least`` bits, from counts kept step by step."""
-    terms = [0.0] + [n * log2(n) for n in range(1, window + 1)]
+    # A character joins before the oldest leaves, so one may be there window + 1 times.
+    terms = [0.0] + [n * log2(n) for n in range(1, window + 2)]
     counts: dict[str, int] = {}
     total, begin = 0.0, None
     for end, char in enumerate(text, 1):
