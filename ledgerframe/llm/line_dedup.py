@@ -86,10 +86,18 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Data
         F.col("doc_id").alias("__doc"), F.col("version").alias("__version"), F.col("runs").alias("__runs")
     )
     joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("__doc")) & (_version(docs["text"]) == F.col("__version")), "left")
-    kept = F.filter(
-        _lines(docs["text"]),
-        lambda _, i: ~F.exists("__runs", lambda run: (i >= run["first"]) & (i < run["first"] + run["length"])),
-    )
+
+    def outside(lines: Column) -> Column:
+        """The lines between one dropped run and the next, and at both ends."""
+        edge = lambda first: F.array(F.struct(first.alias("first"), F.lit(0).alias("length")))
+        between = F.zip_with(
+            F.concat(edge(F.lit(0)), "__runs"), F.concat("__runs", edge(F.size(lines))),
+            lambda run, after: F.slice(lines, run["first"] + run["length"] + 1, after["first"] - run["first"] - run["length"]),
+        )
+        return F.flatten(between)
+
+    # An array of one text's lines hands them to all runs, so they are split once.
+    kept = F.transform(F.array(_lines(docs["text"])), outside)[0]
     columns = [docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     return joined.select(
         *columns,
