@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerframe.llm.storage import staged
 from ledgerframe.llm.tokens import encoder, slices
@@ -105,7 +106,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
 
     ``vocabulary`` is the content of a ``tokenizers`` file.  A null text counts as
     empty.  Rows that share a doc_id all stay, in the order of their ids' checksum.
+    Files hold ids up to 65,535; a vocabulary with larger ones raises ValueError.
     """
+    largest = max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values())
+    if largest >= 1 << 16:
+        raise ValueError(f"token id {largest} is over 65535")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):

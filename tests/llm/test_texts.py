@@ -11,6 +11,7 @@ from math import log10
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from ledgerframe.llm import language_model, line_dedup, near_duplicates, packing, quality, queries, secrets, token_files
 from ledgerframe.llm.decontamination import find_leaks
@@ -53,6 +54,31 @@ def test_line_held_by_most_documents(spark):
     assert {r.doc_id: r.text for r in kept} == {i: str(i) if i < 699 else f"{line}\n699\n{line}" for i in range(700)}
 
 
+def plain_lines(rows):
+    """(doc_id, lines, dropped lines, digest of the rest) by the plain rule."""
+    key = lambda line: "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\x0b\f\r"))
+    holders = {}
+    for i, text in rows:
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    for i, text in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if len(key(x)) < 40 or len(holders[key(x)]) < 5 or i == max(holders[key(x)])]
+        yield i, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()
+
+
+def test_lines_like_a_plain_version(spark):
+    rng = random.Random(3)
+    shared = [f"{word} \u00c4\U0001f600 " * 9 for word in "abcdef"]
+    lines = [*shared, *(f"\t{x.upper()} " for x in shared), "short", "", "z" * 39, " " * 50]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(12)))) for i in range(60)] + [(60, None), (61, ""), (62, "\n\n")]
+    rows.append((63, "\n".join(f"{shared[n % 6]}\n{n}" for n in range(20_000))))  # a dropped run on every other line
+    rows += [(i, "\n".join(shared)) for i in range(64, 70)]
+    rows += rows[:3]
+    extra = frame(spark, rows).selectExpr("*", "1 AS n_dropped", "2 AS runs", "3 AS __lines")
+    assert sorted(map(tuple, line_dedup.line_digests(extra).collect())) == sorted(plain_lines(rows))
+
+
 def _ids(texts, end):
     tokenizer = Tokenizer.from_str(queries.vocabulary())
     return {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for i, t in texts}
@@ -95,6 +121,13 @@ def test_token_files_round_trip(spark, texts, scratch):
         at += r.n_tokens
 
 
+def test_token_files_refuse_ids_they_cannot_hold(spark, scratch):
+    wide = Tokenizer(WordLevel({"a": 1 << 16}, unk_token="a")).to_str()
+    for vocabulary, end in [(queries.vocabulary(), 1 << 16), (wide, 2)]:
+        with pytest.raises(ValueError):
+            token_files.write_token_files(frame(spark, [(1, "a")]), vocabulary, end, f"{scratch}/files")
+
+
 @pytest.mark.parametrize("counts", [[0], [0, 7], [1, 1], [1 << i for i in range(40)], [5] * 3000])
 def test_codes_are_limited_and_complete(counts):
     bits = token_files.code_lengths(np.array(counts))
@@ -115,6 +148,28 @@ def test_secrets(spark):
     assert found[4].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def plain_secrets(text):
+    """Spans of assignments, access keys and hex keys, straight from their definitions."""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted(found)
+
+
+def test_secrets_like_a_plain_version(spark):
+    """All credentials here are random and made up for the test."""
+    rng = random.Random(5)
+    parts = ["password", "PassWD", "secret", "token", "api_key", "APIKEY", '"', "'", " ", "  ", ":", "=", "\n", "\u00e9", "AKIA", "AKIA" + "Q7" * 8, "0a" * 12, "f" * 23, "abc", "x1y2z3", "-", "."]
+    rows = [(i, "".join(rng.choices(parts, k=rng.randrange(60)))) for i in range(2000)] + [(2000, None), (2001, "ab " * 300_000 + "token=abc123")]
+    got = {r.doc_id: r for r in secrets.secret_digests(frame(spark, rows)).collect()}
+    for i, text in rows:
+        found = plain_secrets(text or "")
+        listed = ",".join(f"{('assign', 'access', 'hex')[kind]}:{a}:{b}" for a, kind, b in found)
+        numbers = tuple(sum(kind == k for _, k, _ in found) for kind in range(3))
+        assert (got[i].n_assign, got[i].n_access, got[i].n_hex, got[i].base_sha256) == (*numbers, hashlib.sha256(listed.encode()).hexdigest())
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 1500])  # whole buckets, or a dozen texts in a task
 def test_near_duplicates_like_all_pairs(spark, block):
     rng = random.Random(2)
