@@ -21,6 +21,8 @@ from ledgerframe.functions.time import (
 )
 from ledgerframe.sources.tables import address_list, on_network, restrict
 
+SLICES = 16  # tasks that share one token's holders when prices meet them
+
 
 def top_holdings(balances: DataFrame, network: str | None = None, k: int = 2,
                  holders=None) -> DataFrame:
@@ -218,6 +220,11 @@ def _pool_tvl(current_balances, balance_deltas, prices, network, pools, start, a
         px = px.join(spine, "dt", "left_semi")  # a daily series needs one hour in 24
     if listed:
         px = px.join(F.broadcast(grid_keys.select(kc).distinct()), kc, "left_semi")
+    elif not period_price:
+        # Most holders may have the same token: its prices meet them in many tasks.
+        filled = filled.withColumn("_slice", F.pmod(F.hash("address"), F.lit(SLICES)))
+        px = px.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+        on = [*on, "_slice"]
     priced = filled.join(px, on, "inner").withColumn("tvl", F.col("current_bal") * F.col("price"))
     total = F.sum("tvl").over(Window.partitionBy("address", "dt"))
     return priced.select("address", "dt", kc, "current_bal", "tvl", total.alias("total_tvl"))
