@@ -4,9 +4,12 @@ import array
 import hashlib
 import random
 import re
+import tempfile
 import zlib
 from collections import Counter
 from math import log10
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -316,6 +319,57 @@ def test_language_model_minds_the_order_of_words(spark):
     assert got[held[0]].score > got[held[1]].score + 20 and got[held[0]].perplexity < 4
 
 
+def test_language_model_stages_few_bytes_a_word(spark, monkeypatch):
+    # Small limits deal the words over many parts, and the frequent ones over several restaurants.
+    monkeypatch.setattr(language_model, "PART_WORDS", 30_000)
+    monkeypatch.setattr(language_model, "FREQUENT", 5_000)
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(f"w{n}" for n in rng.zipf(1.3, 1000) % 50_000)) for i in range(200)]
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerframe-test-"))
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    try:
+        got = language_model.score_texts(frame(spark, rows)).collect()
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+    assert len(got) == 200 and all(r.n_tokens == 1001 and r.score > r.base_score for r in got if not r.held_out)
+    assert sum(f.stat().st_size for f in Path(folder).rglob("*.parquet")) < 15 * 200 * 1001
+
+
+def test_language_model_of_few_texts(spark):
+    assert language_model.score_texts(frame(spark, [(1, "a")]).limit(0)).count() == 0
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2)
+    row = language_model.score_texts(frame(spark, [(held, "a b")])).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score < 0
+
+
+@pytest.mark.parametrize("ids", [np.arange(40) * 7, np.arange(1 << 21) * 3])
+def test_runs_of_words_and_their_restaurants(ids):
+    rng = np.random.default_rng(9)
+    sizes = rng.integers(1, 9, 300)
+    codes = rng.integers(1, 40, sizes.sum())
+    codes[np.cumsum(sizes) - 1] = 0  # ends
+    runs = language_model.Runs.of(ids, codes, sizes, {int(ids[5]): 4}, 11)
+    expected = [([0, 0, *text][i + 1], [0, 0, *text][i], w) for text in np.split(codes, np.cumsum(sizes)[:-1]) for i, w in enumerate(text)]
+    middle, first, last = runs.words
+    assert [tuple(x) for x in np.stack([middle, first, last], 1)[runs.which]] == [tuple(ids[list(x)]) for x in expected]
+    homes = {(m, f): set() for m, f in zip(middle, first, strict=True)}
+    for m, f, part in zip(middle, first, runs.part, strict=True):
+        homes[m, f].add(part)
+    assert all(len(parts) == 1 for parts in homes.values()) and np.all(np.diff(runs.part) >= 0)
+    assert {len({p for (m, _), ps in homes.items() if m == word for p in ps}) > 1 for word in ids[1:40] if word != ids[5]} == {False}
+    assert len({p for (m, _), ps in homes.items() if m == ids[5] for p in ps}) > 1
+
+
+def test_chances_behind_each_word_sum_to_one():
+    rng = np.random.default_rng(10)
+    room, parents = np.repeat(np.arange(5), 20), np.tile(rng.dirichlet(np.ones(20)), 5)
+    customers = rng.integers(0, 30, 100)
+    tables = language_model.seated(customers, np.minimum(customers, 1), room, parents, 0.4, rng)
+    assert np.all((np.minimum(customers, 1) <= tables) & (tables <= customers))
+    assert np.bincount(room, language_model.chances(customers, tables, room, parents, 0.4)) == pytest.approx(np.ones(5))
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
